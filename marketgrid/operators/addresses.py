@@ -101,13 +101,13 @@ def resolve_by_gazetteer(cleaned: DataFrame, gazetteer: DataFrame) -> DataFrame:
     (one per token count the gazetteer uses), never to the whole gazetteer.
     """
     gaz = (gazetteer
-           .select(F.filter(F.split(F.trim(F.col("prefix")), r"\s+"), lambda t: t != "").alias("_t"),
+           .select(F.filter(F.split(F.col("prefix"), r"\p{IsWhite_Space}+"), lambda t: t != "").alias("_t"),
                    "district_code")
            .select(F.size("_t").alias("_k"), F.array_join("_t", " ").alias("_prefix"), "district_code")
            .where(F.col("_k") > 0)
            .distinct())
     max_k = gaz.agg(F.max("_k")).first()[0] or 0
-    tokens = F.filter(F.split(F.col("clean"), r"\s+"), lambda t: t != "")
+    tokens = F.filter(F.split(F.col("clean"), r"\p{IsWhite_Space}+"), lambda t: t != "")
     candidates = (cleaned.select("addr", tokens.alias("_t"))
                   .select("addr", "_t", F.explode(F.sequence(F.lit(1), F.least(F.size("_t"), F.lit(max_k))))
                           .alias("_k"))

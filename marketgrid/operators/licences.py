@@ -136,6 +136,48 @@ def prepare_intervals(latest: DataFrame, categories: DataFrame, period: Period,
             .select(*LICENCE_KEY, *CATEGORY, "road_addr", "lot_addr", *INTERVAL_COLUMNS))
 
 
+def monthly_run_intervals(latest: DataFrame, categories: DataFrame, period: Period,
+                          suspension: str = CODED) -> DataFrame:
+    """Intervals equal to the union of one-month runs over every month of the period.
+
+    A run for the single month m keeps a licence in m when its permit month is
+    not after m and its last month is not before m; the period bounds are then
+    m itself and always valid. Over a range, this is every valid month from the
+    first valid month at or after max(permit, start) to the last valid month at
+    or before min(last, end). Computing those two bounds once lets a backfill of
+    many months run as one job instead of one job per month. Gap rules are those
+    of :func:`operating_intervals`.
+    """
+    _check_suspension(suspension)
+    classified = classify(with_months(latest, suspension), categories)
+    wide = operating_intervals(classified, Period(_MIN_MONTH, _MAX_MONTH), suspension)
+    lo = _valid_at_or_after(F.greatest(F.col("permit_ym"), F.lit(period.start)))
+    hi = _valid_at_or_before(F.least(F.col("_last_raw"), F.lit(period.end)))
+    return (wide.withColumn("_last_raw", F.col("last_ym"))
+            .withColumn("first_ym", lo)
+            .withColumn("last_ym", hi)
+            .where(F.col("first_ym") <= F.col("last_ym"))
+            .select(*LICENCE_KEY, *CATEGORY, "road_addr", "lot_addr", *INTERVAL_COLUMNS))
+
+
+# Bounds wide enough that no stored month is clipped by them.
+_MIN_MONTH, _MAX_MONTH = 100001, 999912
+
+
+def _valid_at_or_after(c: Column) -> Column:
+    month = c % 100
+    return (F.when(month == 0, c + 1)
+            .when(month > 12, (F.floor(c / 100) + 1) * 100 + 1)
+            .otherwise(c)).cast("int")
+
+
+def _valid_at_or_before(c: Column) -> Column:
+    month = c % 100
+    return (F.when(month == 0, (F.floor(c / 100) - 1) * 100 + 12)
+            .when(month > 12, F.floor(c / 100) * 100 + 12)
+            .otherwise(c)).cast("int")
+
+
 def interval_is_expandable(first: Column, last: Column, gap_start: Column, gap_end: Column) -> Column:
     """Bounds with a month part outside 1..12 yield no months at all."""
     gap_ok = (gap_start.isNull() | gap_end.isNull()

@@ -30,7 +30,7 @@ def densify_district_month(facts: DataFrame, districts: DataFrame, period: Perio
     grid = district_month_grid(districts, period)
     cols = list(measures)
     joined = grid.join(facts.select(*DISTRICT_MONTH, *cols), DISTRICT_MONTH, "left")
-    return joined.fillna({c: v for c, v in measures.items()})
+    return joined.fillna({c: v for c, v in measures.items()}).select(*grid.columns, *cols)
 
 
 def densify_category_month(counts: DataFrame, districts: DataFrame, categories: DataFrame,
@@ -39,7 +39,7 @@ def densify_category_month(counts: DataFrame, districts: DataFrame, categories:
     grid = district_category_month_grid(districts, categories, period, with_district_count)
     keys = ["ym", "district_code", *CATEGORY_COLUMNS]
     joined = grid.join(counts.select(*keys, "establishments"), keys, "left")
-    return joined.fillna({"establishments": 0})
+    return joined.fillna({"establishments": 0}).select(*grid.columns, "establishments")
 
 
 def densify_category_quarter(counts: DataFrame, districts: DataFrame, categories: DataFrame,

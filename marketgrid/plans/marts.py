@@ -141,7 +141,7 @@ def build_all_marts(reg: Registers, store: Store, period: Period, latest: DataFr
     for name, job in (("count", lambda: build_count_mart(reg, store, period, latest=latest)),
                       ("resident", lambda: build_resident_mart(reg, store, period)),
                       ("wage", lambda: build_wage_mart(reg, store, period))):
-        step = f"mart:{name}"
+        step = f"mart.{name}"
         if step in skip:
             continue
         job()
@@ -151,12 +151,32 @@ def build_all_marts(reg: Registers, store: Store, period: Period, latest: DataFr
 
 
 def backfill_marts(reg: Registers, store: Store, period: Period) -> DataFrame:
-    """Build the marts one month at a time, as monthly scheduled runs would,
-    each run replacing only its month and reading the cache earlier runs left.
-
-    The newest licence versions do not depend on the month, so they are
-    computed once and checkpointed for all monthly runs.
+    """Backfill the marts of every month in the period with the result of
+    monthly scheduled runs, each replacing only its month, in one job.
+
+    One-month runs differ from a run over the whole range only in how the
+    period clips licence intervals (see :func:`licences.monthly_run_intervals`).
+    The cache needs no ordering: an address is resolved once, when first seen,
+    and cached addresses are never resolved again, so a single refresh over the
+    range leaves the same cache as the sequence of monthly refreshes.
     """
+    store.init_cache(reg.address_cache)
+    latest = newest_food_versions(reg)
+    trimmed = checkpointed(addresses.trim_addresses(
+        licences.monthly_run_intervals(latest, reg.categories, period)))
+    refresh_cache(store, trimmed, lookup_resolver(reg.lookup_hits))
+    store.replace_mart("count", establishment_counts(trimmed, store.read_cache()), period)
+    store.replace_mart("resident", district_residents(reg.residents, period), period)
+    store.replace_mart("wage", wage_mart(reg.workplaces, period), period)
+    for month in period.months():
+        for name in ("count", "resident", "wage"):
+            store.record(f"mart.{name}", Period(month, month))
+    return marts_long(store.read_mart("count", period), store.read_mart("resident", period),
+                      store.read_mart("wage", period))
+
+
+def backfill_marts_sequential(reg: Registers, store: Store, period: Period) -> DataFrame:
+    """The same backfill as literal monthly runs, one after another (slow; for checks)."""
     latest = checkpointed(newest_food_versions(reg))
     for month in period.months():
         build_all_marts(reg, store, Period(month, month), latest=latest)

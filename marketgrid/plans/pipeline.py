@@ -65,14 +65,14 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
     rows = monthly_index_rows(reg, store, period)
     written = []
     for table in MONTHLY_INDICES:
-        step = f"score:{table}"
+        step = f"score.{table}"
         if step not in skip:
             indices.publish(store, table, rows[table], reg.baselines, period)
             store.record(step, period)
         written.append(indices.scores_long(table, store.read_scores(table, period)))
     if period.ends_quarter():
         quarter = period.last_quarter()
-        step = f"score:{BALANCE}"
+        step = f"score.{BALANCE}"
         if step not in skip:
             indices.publish(store, BALANCE, balance_rows(reg, store, quarter), reg.baselines, quarter)
             store.record(step, period)

@@ -17,8 +17,6 @@ table. ``append`` is the plain append of the original score writer.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,9 +55,7 @@ class Store:
         return f"{self.root}/ledger"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs = self._fs(path)
         return fs.exists(hpath)
 
     # -- generic partitioned tables ----------------------------------------
@@ -73,10 +69,9 @@ class Store:
 
     def _replace(self, df: DataFrame, path: str, schema: StructType, month_col: str, period: Period) -> None:
         rows = checkpointed(df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        outside = rows.where(~F.col(month_col).between(period.start, period.end)).limit(1).count()
-        if outside:
-            raise ValueError(f"rows outside {period.start}-{period.end} cannot replace that period")
         present = {r[0] for r in rows.select(month_col).distinct().collect()}
+        if any(m is None or not period.start <= m <= period.end for m in present):
+            raise ValueError(f"rows outside {period.start}-{period.end} cannot replace that period")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(month_col).parquet(path))
         empty = self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name != month_col]))
@@ -122,15 +117,26 @@ class Store:
         rows.select("addr", "district_code").write.mode("append").parquet(self.cache_path)
 
     # -- ledger of completed writes --------------------------------------------
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def record(self, step: str, period: Period) -> None:
-        entry = json.dumps({"step": step, "start": period.start, "end": period.end})
-        self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("append").text(self.ledger_path)
+        """Mark a write as complete with an empty marker file named after it."""
+        hpath, fs = self._fs(f"{self.ledger_path}/{step}.{period.start}-{period.end}")
+        fs.create(hpath, True).close()
 
     def completed(self) -> set[tuple[str, int, int]]:
-        if not self._exists(self.ledger_path):
+        """(step, start, end) of every write marked complete."""
+        hpath, fs = self._fs(self.ledger_path)
+        if not fs.exists(hpath):
             return set()
         out = set()
-        for row in self.spark.read.text(self.ledger_path).collect():
-            d = json.loads(row.value)
-            out.add((d["step"], d["start"], d["end"]))
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            step, _, months = name.rpartition(".")
+            start, _, end = months.partition("-")
+            if start.isdigit() and end.isdigit():
+                out.add((step, int(start), int(end)))
         return out
