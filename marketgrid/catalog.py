@@ -12,19 +12,27 @@ the quarterly balance steps.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgrid import schemas
 from marketgrid.functions.months import Period
 from marketgrid.operators import addresses as addr_ops
 from marketgrid.operators import approx, balance, licences, panel, quality, registers, scaling
 from marketgrid.operators.licences import CATEGORY, DOCUMENTED, LICENCE_KEY
 from marketgrid.plans import indices, marts, pipeline
 from marketgrid.session import run_folder
+from marketgrid.streaming.addresses import run_address_stream
+from marketgrid.streaming.licence_state import LicenceStateTable, run_licence_state_stream
+from marketgrid.streaming.wage_mart import run_wage_mart_stream
+from marketgrid.sources.jdbc import read_jdbc, write_jdbc
 from marketgrid.sources.registers import Registers
 from marketgrid.sources.store import Store
 
 PERIOD = Period(201901, 202012)
+REGISTER_SPAN = Period(201601, 202112)
 HISTORY = Period(201801, 202012)
 QUARTER = Period(202010, 202012)
 SCALED_INDEX = scaling.ACTIVITY
@@ -426,6 +434,39 @@ def build_everything(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.build_everything(reg, store, PERIOD)
 
 
+class RunStopped(RuntimeError):
+    """Raised by :class:`_StoppingStore` to cut a run short."""
+
+
+class _StoppingStore(Store):
+    """A store whose run stops after a given number of table writes, as a crash would."""
+
+    def __init__(self, store: Store, writes: int):
+        super().__init__(store.spark, store.root)
+        self.remaining = writes
+
+    def _replace(self, df, path, schema, month_col, period):
+        if self.remaining <= 0:
+            raise RunStopped(f"run stopped before writing {path}")
+        self.remaining -= 1
+        super()._replace(df, path, schema, month_col, period)
+
+
+def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A 2019-2020 end-to-end run stopped after four table writes, then resumed.
+
+    The resumed run skips the writes its ledger records as complete and redoes
+    the rest; the cache refresh of the stopped run is not repeated because its
+    addresses are already cached.
+    """
+    reg, store = _setup(spark, folder, "resume_interrupted_run")
+    try:
+        pipeline.build_everything(reg, _StoppingStore(store, 4), PERIOD)
+    except RunStopped:
+        pass
+    return pipeline.build_everything(reg, store, PERIOD, resume=True)
+
+
 def backfill_marts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Marts built month by month over 2018-2020."""
     reg, store = _setup(spark, folder, "backfill_marts_by_month")
@@ -516,3 +557,42 @@ def write_scores_append(spark: SparkSession, folder: str) -> DataFrame:
     store.append_scores(scaling.ACTIVITY, rows)
     store.append_scores(scaling.ACTIVITY, rows)
     return store.read_scores(scaling.ACTIVITY)
+
+
+# -- streams -----------------------------------------------------------------------
+
+def licence_change_feed_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence register streamed into a stored current-state table."""
+    root = run_folder(spark, "licence_change_feed_current_state")
+    table = LicenceStateTable(spark, f"{root}/licence_state")
+    return run_licence_state_stream(spark, folder, table, f"{root}/_stream",
+                                    file_glob="licence_versions.parquet")
+
+
+def wage_mart_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The pension register streamed into the stored wage mart (2016-2021)."""
+    reg, store = _setup(spark, folder, "wage_mart_stream")
+    return run_wage_mart_stream(spark, folder, store, f"{store.root}/_stream", REGISTER_SPAN,
+                                file_glob="pension_workplaces.parquet")
+
+
+def address_resolution_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence register streamed through address resolution into the stored cache."""
+    reg, store = _setup(spark, folder, "address_resolution_stream")
+    store.init_cache(reg.address_cache)
+    return run_address_stream(spark, folder, store, reg.categories, marts.lookup_resolver(reg.lookup_hits),
+                              f"{store.root}/_stream", file_glob="licence_versions.parquet")
+
+
+# -- database access ---------------------------------------------------------------
+
+# An embedded database living in this JVM only (no server, no port).
+EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def scan_registers_jdbc(spark: SparkSession, folder: str) -> DataFrame:
+    """The pension register loaded into an in-process database, read back in parallel row_id ranges."""
+    url = f"jdbc:derby:memory:marketgrid_{uuid.uuid4().hex};create=true"
+    write_jdbc(Registers(spark, folder).workplaces, url, "PENSION_WORKPLACES", EMBEDDED_DRIVER, mode="overwrite")
+    return read_jdbc(spark, url, "PENSION_WORKPLACES", schemas.PENSION_WORKPLACES, EMBEDDED_DRIVER,
+                     partition_column="row_id", num_partitions=8)

@@ -400,6 +400,24 @@ UNION ALL
 SELECT 'category_repeated', cat_mid || '|' || cat_minor, count(*) FROM service_categories
 GROUP BY cat_mid, cat_minor HAVING count(*) > 1"""
 
+LICENCE_CHANGE_FEED_CURRENT_STATE = f"WITH {LATEST_CTE} SELECT DISTINCT * FROM latest"
+
+WAGE_MART_STREAM = f"WITH {_wage_cte(201601, 202112)} SELECT * FROM wages"
+
+ADDRESS_RESOLUTION_STREAM = f"""WITH {ACCEPTED_CTE},
+food AS (
+  SELECT trim(v.road_addr, ' ') AS road_addr, trim(v.lot_addr, ' ') AS lot_addr
+  FROM licence_versions v JOIN service_categories c
+    ON c.cat_mid = v.cat_mid AND c.cat_minor = coalesce(v.cat_minor, '{UNCLASSIFIED}')),
+contributed AS (
+  SELECT DISTINCT a AS addr FROM (SELECT road_addr AS a FROM food UNION ALL SELECT lot_addr FROM food)
+  WHERE a IS NOT NULL AND a NOT IN (SELECT addr FROM address_cache))
+SELECT addr, district_code FROM address_cache
+UNION ALL
+SELECT c.addr, a.district_code FROM contributed c LEFT JOIN accepted a ON a.addr = c.addr"""
+
+SCAN_REGISTERS_JDBC = "SELECT * FROM pension_workplaces"
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -442,4 +460,8 @@ REFERENCE_SQL = {
     "validate_licence_dates": VALIDATE_LICENCE_DATES,
     "validate_pension_rows": VALIDATE_PENSION_ROWS,
     "check_reference_tables": CHECK_REFERENCE_TABLES,
+    "licence_change_feed_current_state": LICENCE_CHANGE_FEED_CURRENT_STATE,
+    "wage_mart_stream": WAGE_MART_STREAM,
+    "address_resolution_stream": ADDRESS_RESOLUTION_STREAM,
+    "scan_registers_jdbc": SCAN_REGISTERS_JDBC,
 }

@@ -24,15 +24,26 @@ DISTRICT_COLUMNS = ["province_code", "district_code", "province_name", "district
 CATEGORY_COLUMNS = ["cat_major", "cat_mid", "cat_minor"]
 
 
+# Row counts (capped at the limit + 1) of plans already checked in this process,
+# keyed by the plan's semantic hash: a dimension is counted once, not per use.
+_checked_rows: dict[tuple[int, int], int] = {}
+
+
+def bounded_row_count(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
+    """min(rows of ``df``, max_rows + 1), counting at most max_rows + 1 rows."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked_rows:
+        _checked_rows[key] = df.limit(max_rows + 1).count()
+    return _checked_rows[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_row_count(df, max_rows) <= max_rows else df
 
 
 def _require_bounded(df: DataFrame, what: str, max_rows: int = BROADCAST_ROW_LIMIT) -> None:
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
+    if bounded_row_count(df, max_rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it cannot span a reporting grid")
 
 

@@ -21,9 +21,14 @@ from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE,
                                           require_single_baseline, scale_to_baseline)
 from marketgrid.sources.store import Store
 
-GEO_COLUMNS = [F.col("ym").alias("BASE_YM"), F.col("province_code").alias("CTNP_CODE"),
-               F.col("district_code").alias("SGGU_CODE"), F.col("province_name").alias("CTNP_NM"),
-               F.col("district_name").alias("SGGU_NM")]
+# Grid column -> published column, for month, province and district.
+GEO_NAMES = {"ym": "BASE_YM", "province_code": "CTNP_CODE", "district_code": "SGGU_CODE",
+             "province_name": "CTNP_NM", "district_name": "SGGU_NM"}
+
+
+def geo_columns() -> list:
+    return [F.col(src).alias(dst) for src, dst in GEO_NAMES.items()]
+
 
 RAW_SCALED = {
     DENSITY: ("RBIZ_TOID_DST_IDEX", "RBIZ_TOID_DST_STDZ_IDEX"),
@@ -42,7 +47,7 @@ CATEGORIES = "categories"
 
 def _publish_columns(df: DataFrame, table: str, value: str, baselines: DataFrame, extra=()) -> DataFrame:
     raw, scaled = RAW_SCALED[table]
-    published = df.select(*GEO_COLUMNS, *extra, F.round(F.col(value).cast("double"), 10).alias(raw))
+    published = df.select(*geo_columns(), *extra, F.round(F.col(value).cast("double"), 10).alias(raw))
     return scale_to_baseline(published, baselines, table, raw, scaled)
 
 
