@@ -29,7 +29,7 @@ from marketgrid.streaming.licence_state import LicenceStateTable, run_licence_st
 from marketgrid.streaming.wage_mart import run_wage_mart_stream
 from marketgrid.sources.jdbc import read_jdbc, write_jdbc
 from marketgrid.sources.registers import Registers
-from marketgrid.sources.store import Store
+from marketgrid.sources.store import Store, checkpointed
 
 PERIOD = Period(201901, 202012)
 REGISTER_SPAN = Period(201601, 202112)
@@ -481,19 +481,28 @@ def monthly_default_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_all_quarters(spark: SparkSession, folder: str) -> DataFrame:
-    """Balance for each quarter of 2019-2020, each from its own quarter's count mart."""
+    """Balance for each quarter of 2019-2020, each as a run for that quarter would give it."""
     reg, store = _setup(spark, folder, "balance_all_quarters")
-    latest = marts.newest_food_versions(reg)
-    for quarter in PERIOD.quarters():
-        marts.build_count_mart(reg, store, quarter, latest=latest)
+    marts.build_count_mart(reg, store, PERIOD, separate_runs=True)
     return pipeline.balance_all_quarters(reg, store, PERIOD)
 
 
 def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """All six raw indices side by side per district and month of 2019-2020."""
+    """All six raw indices side by side per district and month of 2019-2020.
+
+    The newest versions are computed once and the cache refreshed once, for the
+    widest interval set (2018-2020, which contains the 2019-2020 sets); the
+    three count marts the indices need are then derived from them.
+    """
     reg, store = _setup(spark, folder, "district_scorecard")
-    counts = _counts(reg, store)
-    history = _counts(reg, store, HISTORY)
+    store.init_cache(reg.address_cache)
+    latest = checkpointed(marts.newest_food_versions(reg))
+    history_intervals = checkpointed(marts.licence_intervals(latest, reg, HISTORY))
+    marts.refresh_cache(store, history_intervals, marts.lookup_resolver(reg.lookup_hits))
+    cache = store.read_cache()
+    counts = marts.establishment_counts(marts.licence_intervals(latest, reg, PERIOD), cache)
+    history = marts.establishment_counts(history_intervals, cache)
+    quarterly = marts.establishment_counts(marts.run_intervals(latest, reg, PERIOD), cache)
     wages, residents = _wages(reg), _residents(reg)
     monthly = {
         scaling.DENSITY: indices.density_index(counts, reg.districts, reg.categories, reg.areas,
@@ -505,11 +514,8 @@ def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         scaling.ACTIVITY: indices.activity_index(counts, residents, wages, reg.districts, reg.baselines, PERIOD),
         scaling.CHANGE: indices.change_index(history, reg.districts, reg.baselines, PERIOD),
     }
-    latest = marts.newest_food_versions(reg)
-    for quarter in PERIOD.quarters():
-        marts.build_count_mart(reg, store, quarter, latest=latest)
-    bal = pipeline.balance_all_quarters(reg, store, PERIOD)
-    return pipeline.district_scorecard(monthly, bal, reg.districts, PERIOD)
+    balance_rows = indices.balance_index(quarterly, reg.districts, reg.categories, reg.baselines, PERIOD)
+    return pipeline.district_scorecard(monthly, balance_rows, reg.districts, PERIOD)
 
 
 # -- quality ---------------------------------------------------------------------

@@ -94,13 +94,25 @@ def establishment_counts(trimmed: DataFrame, cache: DataFrame) -> DataFrame:
             .agg(F.sum("_n").cast("long").alias("establishments")))
 
 
+def run_intervals(latest: DataFrame, reg: Registers, period: Period, suspension: str = CODED) -> DataFrame:
+    """Trimmed intervals equal to those of separate one-month (or one-quarter)
+    runs over the period; see :func:`licences.monthly_run_intervals`."""
+    return addresses.trim_addresses(licences.monthly_run_intervals(latest, reg.categories, period, suspension))
+
+
 def build_count_mart(reg: Registers, store: Store, period: Period, suspension: str = CODED,
-                     latest: DataFrame | None = None) -> DataFrame:
+                     latest: DataFrame | None = None, separate_runs: bool = False) -> DataFrame:
     """Refresh the address cache, then store the count mart for the period
-    (its months replaced) and return the stored rows."""
+    (its months replaced) and return the stored rows.
+
+    With ``separate_runs`` the months hold what one-month or one-quarter runs
+    would have stored (intervals clipped per run, not to the whole period).
+    """
     store.init_cache(reg.address_cache)
     latest = latest if latest is not None else newest_food_versions(reg)
-    trimmed = checkpointed(licence_intervals(latest, reg, period, suspension))
+    intervals = (run_intervals(latest, reg, period, suspension) if separate_runs
+                 else licence_intervals(latest, reg, period, suspension))
+    trimmed = checkpointed(intervals)
     refresh_cache(store, trimmed, lookup_resolver(reg.lookup_hits))
     counts = establishment_counts(trimmed, store.read_cache())
     store.replace_mart("count", counts, period)
@@ -160,12 +172,7 @@ def backfill_marts(reg: Registers, store: Store, period: Period) -> DataFrame:
     and cached addresses are never resolved again, so a single refresh over the
     range leaves the same cache as the sequence of monthly refreshes.
     """
-    store.init_cache(reg.address_cache)
-    latest = newest_food_versions(reg)
-    trimmed = checkpointed(addresses.trim_addresses(
-        licences.monthly_run_intervals(latest, reg.categories, period)))
-    refresh_cache(store, trimmed, lookup_resolver(reg.lookup_hits))
-    store.replace_mart("count", establishment_counts(trimmed, store.read_cache()), period)
+    build_count_mart(reg, store, period, separate_runs=True)
     store.replace_mart("resident", district_residents(reg.residents, period), period)
     store.replace_mart("wage", wage_mart(reg.workplaces, period), period)
     for month in period.months():

@@ -100,15 +100,17 @@ def monthly_default_run(reg: Registers, store: Store, run_date: str) -> DataFram
 
 
 def balance_all_quarters(reg: Registers, store: Store, period: Period) -> DataFrame:
-    """The balance index of every quarter in the period, each from a count mart
-    built for that quarter; stored with the quarters' months replaced."""
+    """The balance index of every quarter in the period, stored with the
+    quarters' months replaced.
+
+    Every balance step is grouped by month or by quarter, so all quarters are
+    computed in one pass over the stored count mart; it should hold what
+    separate quarterly runs stored (see ``build_count_mart(separate_runs=True)``).
+    """
     require_single_baseline(reg.baselines, BALANCE)
-    out = []
-    for quarter in period.quarters():
-        rows = indices.balance_index(store.read_mart("count", quarter), reg.districts, reg.categories,
-                                     reg.baselines, quarter)
-        out.append(indices.publish(store, BALANCE, rows, reg.baselines, quarter))
-    return _union(out)
+    rows = indices.balance_index(store.read_mart("count", period), reg.districts, reg.categories,
+                                 reg.baselines, period)
+    return indices.publish(store, BALANCE, rows, reg.baselines, period)
 
 
 def district_scorecard(monthly: dict[str, DataFrame], balance: DataFrame, districts: DataFrame,
