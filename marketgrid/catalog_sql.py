@@ -418,6 +418,81 @@ SELECT c.addr, a.district_code FROM contributed c LEFT JOIN accepted a ON a.addr
 
 SCAN_REGISTERS_JDBC = "SELECT * FROM pension_workplaces"
 
+def _round(x: str, places: int) -> str:
+    """Half-up rounding of a double's shortest decimal form (as Spark rounds doubles)."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
+
+
+def _published(source: str, raw: str, table: str, raw_col: str, scaled_col: str, extra: str = "") -> str:
+    return f"""SELECT x.ym AS BASE_YM, x.province_code AS CTNP_CODE, x.district_code AS SGGU_CODE,
+       x.province_name AS CTNP_NM, x.district_name AS SGGU_NM, {extra}
+       {_round(raw, 10)} AS {raw_col},
+       {_round(f"{_round(raw, 10)} / nullif(b.baseline, 0) * 100", 2)} AS {scaled_col}
+FROM {source} x JOIN index_baselines b ON b.index_name = '{table}'"""
+
+
+PUBLISH_DENSITY_INDEX = (_category_grid(S, E, _counts_ctes(S, E)) + "\n" + _published(
+    "(SELECT d.*, coalesce(CASE WHEN trunc(a.area) <> 0 THEN d.establishments / trunc(a.area) END, 0.0) AS v "
+    "FROM dense d LEFT JOIN district_areas a ON a.district_code = d.district_code)",
+    "x.v", "TB_TS_RBDI", "RBIZ_TOID_DST_IDEX", "RBIZ_TOID_DST_STDZ_IDEX",
+    "x.cat_major AS RBIZ_TOID_LGLS_NM, x.cat_mid AS RBIZ_TOID_MDCL_NM, "
+    "replace(x.cat_minor, ',', '/') AS RBIZ_TOID_SMCS_NM,"))
+
+PUBLISH_CATCHMENT_INDEX = f"""WITH {_MERGE_POPULATIONS_CTE}, {_grid_cte(S, E)}
+""" + _published("(SELECT g.*, coalesce(m.catchment, 0.0) AS v FROM grid g LEFT JOIN merged m "
+                 "ON m.ym = g.ym AND m.district_code = g.district_code)",
+                 "x.v", "TB_TS_RBBPI", "RBIZ_TOID_BHD_PUL_IDEX", "RBIZ_TOID_BHD_PUL_STDZ_IDEX")
+
+PUBLISH_PURCHASING_POWER_INDEX = f"""WITH {_wage_cte(S, E)}, {_grid_cte(S, E)}
+""" + _published("(SELECT g.*, coalesce(w.mean_salary, 0.0) AS v FROM grid g LEFT JOIN wages w "
+                 "ON w.ym = g.ym AND w.district_code = g.district_code)",
+                 "x.v", "TB_TS_PPI", "PTT_PURCP_IDEX", "PTT_PURCP_STDZ_IDEX")
+
+PUBLISH_ACTIVITY_INDEX = f"""WITH {_ACTIVITY_CTE}
+""" + _published("deviation", "x.deviation", "TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", "RBIZ_TOID_ACVT_STDZ_IDEX")
+
+
+def _change_index(measure: str) -> str:
+    return f"""WITH {_counts_ctes(HS, E)},
+present AS (SELECT ym, district_code, {measure} AS v FROM counts GROUP BY ym, district_code),
+yoy AS (
+  SELECT n.ym, n.district_code,
+         CASE WHEN p.v IS NULL OR p.v = 0 THEN CAST(n.v AS DOUBLE)
+              ELSE (n.v - p.v) / CAST(p.v AS DOUBLE) END AS change
+  FROM present n LEFT JOIN present p ON p.ym = n.ym - 100 AND p.district_code = n.district_code
+  WHERE n.ym BETWEEN {S} AND {E}),
+grid AS (SELECT cal.ym, d.province_code, d.district_code, d.province_name, d.district_name
+         FROM district_codes d, cal WHERE cal.ym BETWEEN {S} AND {E})
+""" + _published("(SELECT g.*, coalesce(y.change, 0.0) AS v FROM grid g LEFT JOIN yoy y "
+                 "ON y.ym = g.ym AND y.district_code = g.district_code)",
+                 "x.v", "TB_TS_RBCRI", "RBIZ_TOID_CHG_RT_IDEX", "RBIZ_TOID_CHG_RT_STDZ_IDEX")
+
+
+PUBLISH_CHANGE_INDEX = _change_index("count(*)")
+
+CHANGE_INDEX_ESTABLISHMENTS = _change_index("sum(establishments)")
+
+BUILD_COUNT_MART = ESTABLISHMENT_COUNTS
+
+BUILD_RESIDENT_MART = DISTRICT_RESIDENTS
+
+BUILD_WAGE_MART = WAGE_AND_WORKFORCE
+
+BUILD_ALL_MARTS = f"""WITH {_counts_ctes(S, E)}, {_wage_cte(S, E)}, {_residents_cte(S, E)}
+SELECT 'count' AS mart, ym, district_code, {CATS}, establishments AS value, CAST(NULL AS DOUBLE) AS mean_salary
+FROM counts
+UNION ALL
+SELECT 'resident', ym, district_code, NULL, NULL, NULL, residents, NULL FROM residents
+UNION ALL
+SELECT 'wage', ym, district_code, NULL, NULL, NULL, workers, mean_salary FROM wages"""
+
+READ_MART_PERIOD = f"WITH {_counts_ctes(HS, E)} SELECT * FROM counts WHERE ym BETWEEN 201906 AND 202003"
+
+WRITE_MART_REPLACE = (f"SELECT * FROM (WITH {_counts_ctes(201901, 201912)} SELECT * FROM counts WHERE ym < 201906) "
+                      f"UNION ALL SELECT * FROM (WITH {_counts_ctes(201906, 202006)} SELECT * FROM counts)")
+
+WRITE_SCORES_APPEND = (f"SELECT * FROM ({PUBLISH_ACTIVITY_INDEX}) UNION ALL SELECT * FROM ({PUBLISH_ACTIVITY_INDEX})")
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -464,4 +539,17 @@ REFERENCE_SQL = {
     "wage_mart_stream": WAGE_MART_STREAM,
     "address_resolution_stream": ADDRESS_RESOLUTION_STREAM,
     "scan_registers_jdbc": SCAN_REGISTERS_JDBC,
+    "publish_density_index": PUBLISH_DENSITY_INDEX,
+    "publish_catchment_index": PUBLISH_CATCHMENT_INDEX,
+    "publish_purchasing_power_index": PUBLISH_PURCHASING_POWER_INDEX,
+    "publish_activity_index": PUBLISH_ACTIVITY_INDEX,
+    "publish_change_index": PUBLISH_CHANGE_INDEX,
+    "change_index_establishments": CHANGE_INDEX_ESTABLISHMENTS,
+    "build_count_mart": BUILD_COUNT_MART,
+    "build_resident_mart": BUILD_RESIDENT_MART,
+    "build_wage_mart": BUILD_WAGE_MART,
+    "build_all_marts": BUILD_ALL_MARTS,
+    "read_mart_period": READ_MART_PERIOD,
+    "write_mart_replace": WRITE_MART_REPLACE,
+    "write_scores_append": WRITE_SCORES_APPEND,
 }

@@ -29,10 +29,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def monthly_index_rows(reg: Registers, store: Store, period: Period) -> dict[str, DataFrame]:
-    """The five monthly indices for the period, computed from the stored marts."""
+def monthly_index_rows(reg: Registers, store: Store, period: Period,
+                       change_counts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five monthly indices for the period, computed from the stored marts.
+
+    The change index reads the stored count mart from twelve months before the
+    period, unless ``change_counts`` supplies counts for it.
+    """
     counts = store.read_mart("count", period)
-    counts_with_history = store.read_mart("count", Period(period.shifted(-12).start, period.end))
+    counts_with_history = (change_counts if change_counts is not None
+                           else store.read_mart("count", Period(period.shifted(-12).start, period.end)))
     residents = store.read_mart("resident", period)
     wages = store.read_mart("wage", period)
     districts, baselines = reg.districts, reg.baselines
@@ -51,7 +57,8 @@ def balance_rows(reg: Registers, store: Store, quarter: Period) -> DataFrame:
                                  reg.baselines, quarter)
 
 
-def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[str] | None = None) -> DataFrame:
+def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[str] | None = None,
+                      change_counts: DataFrame | None = None) -> DataFrame:
     """Publish the five monthly indices for the period, and the balance index
     for the last quarter when the period ends one; return all in long form.
 
@@ -62,7 +69,7 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
     tables = MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else [])
     for table in tables:
         require_single_baseline(reg.baselines, table)
-    rows = monthly_index_rows(reg, store, period)
+    rows = monthly_index_rows(reg, store, period, change_counts)
     written = []
     for table in MONTHLY_INDICES:
         step = f"score.{table}"
