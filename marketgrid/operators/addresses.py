@@ -87,8 +87,14 @@ def accept_lookup_results(hits: DataFrame) -> DataFrame:
 
 def resolve_by_lookup(addresses: DataFrame, hits: DataFrame) -> DataFrame:
     """``addr`` -> (addr, district_code) from stored search responses; null when the
-    address was never looked up or its response was rejected."""
-    return addresses.select("addr").join(accept_lookup_results(hits), "addr", "left")
+    address was never looked up or its response was rejected.
+
+    The stored responses grow with every run, so only those of the requested
+    addresses are aggregated (a semi-join ahead of the aggregation).
+    """
+    wanted = addresses.select("addr")
+    relevant = hits.join(wanted, "addr", "left_semi")
+    return wanted.join(accept_lookup_results(relevant), "addr", "left")
 
 
 def resolve_by_gazetteer(cleaned: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def build_session(master: str = "local[*]", app_name: str = "marketgrid",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage. Only when it is unset
-    (a single-machine session) is a fresh local folder taken and set.
+    On a cluster this setting must name shared storage, and a run without it is
+    refused. Only a single-machine session without it gets a fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     folder = tempfile.mkdtemp(prefix="marketgrid-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
