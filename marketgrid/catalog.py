@@ -50,9 +50,10 @@ def _intervals(reg: Registers, period: Period = PERIOD, suspension: str = licenc
 
 def _refreshed(reg: Registers, store: Store, period: Period = PERIOD,
                suspension: str = licences.CODED) -> tuple[DataFrame, DataFrame]:
-    """Trimmed intervals of the period and the address cache after this run's refresh."""
+    """Trimmed intervals of the period (checkpointed: both the refresh and the
+    later joins read them) and the address cache after this run's refresh."""
     store.init_cache(reg.address_cache)
-    trimmed = _intervals(reg, period, suspension)
+    trimmed = checkpointed(_intervals(reg, period, suspension))
     marts.refresh_cache(store, trimmed, marts.lookup_resolver(reg.lookup_hits))
     return trimmed, store.read_cache()
 
