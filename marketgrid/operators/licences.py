@@ -8,7 +8,7 @@ the licence's category, address and dates for every month of a run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.functions.dates import date_month, has_eight_digits
@@ -32,15 +32,23 @@ DOCUMENTED = "documented"
 
 def latest_versions(licences: DataFrame) -> DataFrame:
     """Keep every row of rank 1 per licence key, newest update time then newest
-    registration time first, nulls after any value. Tied rows all survive.
-
-    One shuffle by licence key; Spark plans the rank filter as a per-group
-    limit, so only the leading rows of each key are kept while sorting.
+    registration time first, nulls after any value. Tied rows all survive,
+    identical copies included.
+
+    The newest (update, registration) pair per key is a max over a struct
+    (nulls order lowest), aggregated map-side, so even a key holding a large
+    share of all rows sends only one row per task through the shuffle. Rows
+    are then joined back to it; a key that dominates the join is split across
+    tasks by adaptive execution's skew handling instead of sorting in one task.
     """
-    order = Window.partitionBy(*LICENCE_KEY).orderBy(F.col("updated_at").desc_nulls_last(),
-                                                     F.col("registered_at").desc_nulls_last())
-    return (licences.withColumn("_rank", F.rank().over(order))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    newest = (licences.groupBy(*LICENCE_KEY)
+              .agg(F.max(F.struct(F.col("updated_at"), F.col("registered_at"))).alias("_newest"))
+              .select(*[F.col(k).alias(f"_k_{k}") for k in LICENCE_KEY], "_newest"))
+    condition = [licences[k] == newest[f"_k_{k}"] for k in LICENCE_KEY] + [
+        licences["updated_at"].eqNullSafe(newest["_newest.updated_at"]),
+        licences["registered_at"].eqNullSafe(newest["_newest.registered_at"]),
+    ]
+    return licences.join(newest, condition, "inner").select(*licences.columns)
 
 
 def with_months(licences: DataFrame, suspension: str = CODED) -> DataFrame:

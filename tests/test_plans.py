@@ -35,6 +35,7 @@ def test_period_filter_and_columns_reach_the_scan(spark, data_root):
     assert "workplace_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_newest_versions_use_a_group_limit(spark, data_root):
+def test_newest_versions_combine_map_side(spark, data_root):
     df = catalog.latest_licence_versions(spark, os.path.join(data_root, "sf0.001"))
-    assert "WindowGroupLimit" in _plan(df)
+    plan = _plan(df)
+    assert "partial_max" in plan and "Window" not in plan
