@@ -186,6 +186,11 @@ def establishment_counts_documented(spark: SparkSession, folder: str) -> DataFra
     return _counts(reg, store, suspension=DOCUMENTED)
 
 
+def licence_churn_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries and exits of active food licences per district and month of 2019-2020."""
+    return panel.licence_churn(establishment_month_detail(spark, folder), PERIOD)
+
+
 def active_licences_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active licences per district and month."""
     return approx.active_licences_approx(establishment_month_detail(spark, folder))

@@ -493,6 +493,25 @@ WRITE_MART_REPLACE = (f"SELECT * FROM (WITH {_counts_ctes(201901, 201912)} SELEC
 
 WRITE_SCORES_APPEND = (f"SELECT * FROM ({PUBLISH_ACTIVITY_INDEX}) UNION ALL SELECT * FROM ({PUBLISH_ACTIVITY_INDEX})")
 
+LICENCE_CHURN_BY_DISTRICT = f"""WITH {_counts_ctes(S, E)},
+rows AS (SELECT DISTINCT {KEY}, {CATS}, district_code, ym FROM detail),
+nxt AS (SELECT (ym // 100) * 12 + ym % 100 - 1 AS o, * FROM rows),
+ev AS (
+  SELECT a.district_code, a.ym, 1 AS entries, 0 AS exits FROM nxt a
+  WHERE a.ym > {S} AND NOT EXISTS (
+    SELECT 1 FROM nxt b WHERE b.o = a.o - 1 AND b.licence_no = a.licence_no AND b.authority_code = a.authority_code
+      AND b.service_id = a.service_id AND b.cat_major = a.cat_major AND b.cat_mid = a.cat_mid
+      AND b.cat_minor = a.cat_minor AND b.district_code = a.district_code)
+  UNION ALL
+  SELECT a.district_code, ((a.o + 1) // 12) * 100 + (a.o + 1) % 12 + 1, 0, 1 FROM nxt a
+  WHERE a.ym < {E} AND NOT EXISTS (
+    SELECT 1 FROM nxt b WHERE b.o = a.o + 1 AND b.licence_no = a.licence_no AND b.authority_code = a.authority_code
+      AND b.service_id = a.service_id AND b.cat_major = a.cat_major AND b.cat_mid = a.cat_mid
+      AND b.cat_minor = a.cat_minor AND b.district_code = a.district_code))
+SELECT ym, district_code, CAST(sum(entries) AS BIGINT) AS entries, CAST(sum(exits) AS BIGINT) AS exits,
+       CAST(sum(entries) - sum(exits) AS BIGINT) AS net
+FROM ev GROUP BY ym, district_code"""
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -552,4 +571,5 @@ REFERENCE_SQL = {
     "read_mart_period": READ_MART_PERIOD,
     "write_mart_replace": WRITE_MART_REPLACE,
     "write_scores_append": WRITE_SCORES_APPEND,
+    "licence_churn_by_district": LICENCE_CHURN_BY_DISTRICT,
 }

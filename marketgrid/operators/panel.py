@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgrid.functions.months import Period
+from marketgrid.functions.months import Period, ym_from_ordinal, ym_ordinal
 from marketgrid.operators.dimensions import (CATEGORY_COLUMNS, broadcast_if_small,
                                              district_category_month_grid, district_month_grid,
                                              with_year_quarter)
 
 DISTRICT_MONTH = ["ym", "district_code"]
+LICENCE_KEY = ["licence_no", "authority_code", "service_id"]
 
 
 def densify_district_month(facts: DataFrame, districts: DataFrame, period: Period,
@@ -125,3 +126,28 @@ def deviation_from_mean(activity_inputs: DataFrame, districts: DataFrame, period
     by_month = Window.partitionBy("ym")
     return (dense.withColumn("ratio", ratio)
             .withColumn("deviation", F.col("ratio") - F.avg("ratio").over(by_month)))
+
+
+def licence_churn(detail: DataFrame, period: Period) -> DataFrame:
+    """Entries and exits of active licences per district and month.
+
+    A licence row (key, categories, district) enters in month m when it is
+    active in m but not in the month before, and exits in m when it was active
+    the month before but not in m; months outside the period are not judged,
+    so the first month has no entries and nothing exits after the last.
+    Each row's months are bounded by the period, so the window per row is small.
+    """
+    row_key = [*LICENCE_KEY, *CATEGORY_COLUMNS, "district_code"]
+    months = detail.select(*row_key, "ym").distinct().withColumn("_o", ym_ordinal(F.col("ym")))
+    by_row = Window.partitionBy(*row_key).orderBy("_o")
+    flagged = (months.withColumn("_prev", F.lag("_o").over(by_row))
+               .withColumn("_next", F.lead("_o").over(by_row)))
+    start, end = period.start, period.end
+    entries = flagged.where((F.col("ym") > start) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("_o") - 1)))
+    exits = flagged.where((F.col("ym") < end) & (F.col("_next").isNull() | (F.col("_next") != F.col("_o") + 1)))
+    events = (entries.select("district_code", "ym", F.lit(1).alias("entries"), F.lit(0).alias("exits"))
+              .unionByName(exits.select("district_code", ym_from_ordinal(F.col("_o") + 1).alias("ym"),
+                                        F.lit(0).alias("entries"), F.lit(1).alias("exits"))))
+    return (events.groupBy("ym", "district_code")
+            .agg(F.sum("entries").cast("long").alias("entries"), F.sum("exits").cast("long").alias("exits"))
+            .withColumn("net", F.col("entries") - F.col("exits")))
