@@ -72,7 +72,9 @@ class Store:
         present = {r[0] for r in rows.select(month_col).distinct().collect()}
         if any(m is None or not period.start <= m <= period.end for m in present):
             raise ValueError(f"rows outside {period.start}-{period.end} cannot replace that period")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Marts and scores are bounded by districts x categories x months, so one
+        # task per month writes one file per month partition.
+        (rows.repartition(month_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(month_col).parquet(path))
         empty = self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name != month_col]))
         for month in period.months():
@@ -96,7 +98,7 @@ class Store:
 
     def append_scores(self, table: str, df: DataFrame) -> None:
         schema = schemas.SCORE_TABLES[table]
-        (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).repartition("BASE_YM")
          .write.mode("append").partitionBy("BASE_YM").parquet(self.score_path(table)))
 
     # -- address cache -------------------------------------------------------
