@@ -70,13 +70,14 @@ def district_category_month_grid(districts: DataFrame, categories: DataFrame, pe
     both = (d.withColumn("_c", F.lit(None).cast(c.schema["_c"].dataType))
             .unionByName(c.withColumn("_d", F.lit(None).cast(d.schema["_d"].dataType))))
     bundle = both.agg(F.collect_list("_d").alias("_ds"), F.collect_list("_c").alias("_cs"))
+    bundle = bundle.withColumn("n_districts", F.size("_ds").cast("long"))
     parallelism = max(1, districts.sparkSession.sparkContext.defaultParallelism)
-    extra = [F.size("_ds").cast("long").alias("n_districts")] if with_district_count else []
-    return (bundle.select(F.explode("_ds").alias("_d"), "_cs", *extra)
+    grid = (bundle.select(F.explode("_ds").alias("_d"), "_cs", "n_districts")
             .repartition(parallelism)
-            .select("_d", F.explode("_cs").alias("_c"), *(["n_districts"] if extra else []))
-            .select(F.explode(months_array(period)).alias("ym"), "_d.*", "_c.*", *(["n_districts"] if extra else []))
-            .select("ym", *DISTRICT_COLUMNS, *CATEGORY_COLUMNS, *(["n_districts"] if extra else [])))
+            .select("_d", F.explode("_cs").alias("_c"), "n_districts")
+            .select(F.explode(months_array(period)).alias("ym"), "_d.*", "_c.*", "n_districts"))
+    columns = ["ym", *DISTRICT_COLUMNS, *CATEGORY_COLUMNS] + (["n_districts"] if with_district_count else [])
+    return grid.select(*columns)
 
 
 def with_year_quarter(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrid import schemas
-from marketgrid.functions.months import Period
+from marketgrid.functions.months import Period, ordinal
 from marketgrid.operators.registers import active_workplaces, implied_salary
 from marketgrid.sources.store import Store, checkpointed
 
@@ -43,7 +43,7 @@ def _runs(months: list[int]) -> list[tuple[int, int]]:
     """Consecutive stretches of months, so each replace covers exactly present months."""
     out: list[tuple[int, int]] = []
     for m in months:
-        if out and Period(out[-1][1], out[-1][1]).shifted(1).start == m:
+        if out and ordinal(out[-1][1]) + 1 == ordinal(m):
             out[-1] = (out[-1][0], m)
         else:
             out.append((m, m))
