@@ -512,6 +512,86 @@ SELECT ym, district_code, CAST(sum(entries) AS BIGINT) AS entries, CAST(sum(exit
        CAST(sum(entries) - sum(exits) AS BIGINT) AS net
 FROM ev GROUP BY ym, district_code"""
 
+def _half_up_div(a: str, b: str) -> str:
+    """Integer a / b rounded half-up (away from zero), b > 0."""
+    return f"(sign({a}) * ((2 * abs({a}) + ({b})) // (2 * ({b}))))"
+
+
+def _hundredths(x: str) -> str:
+    """A double rounded half-up to hundredths, as an integer count of hundredths."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), 2) * 100 AS HUGEINT)"
+
+
+def _as_decimal(h: str) -> str:
+    """Integer hundredths as decimal(10,2); null from a magnitude of 10^8."""
+    return f"CASE WHEN abs({h}) < 10000000000 THEN CAST({h} AS DECIMAL(18, 0)) / 100 END"
+
+
+# Balance steps with every value held as integer hundredths, so that each
+# half-up rounding is an exact integer operation.
+_BALANCE_CTES = (_category_grid(QS, QE, _counts_ctes(QS, QE)) + f""",
+nd AS (SELECT count(*) AS n FROM district_codes),
+tot AS (SELECT ym, district_code, sum(establishments) AS total FROM dense GROUP BY ym, district_code),
+sh AS (
+  SELECT d.*, d.ym // 100 AS year, (d.ym % 100 - 1) // 3 + 1 AS quarter,
+         {_hundredths("d.establishments / CAST(CASE WHEN t.total = 0 THEN 1 ELSE t.total END AS DOUBLE) * 10000.0")}
+           AS share_h
+  FROM dense d JOIN tot t ON t.ym = d.ym AND t.district_code = d.district_code),
+gp AS (
+  SELECT s.*, CASE WHEN nd.n > 1 THEN {_half_up_div(
+      "(sum(s.share_h) OVER (PARTITION BY s.ym, s.cat_major, s.cat_mid, s.cat_minor) - s.share_h)", "(nd.n - 1)")}
+      END AS others_h
+  FROM sh s, nd),
+gp2 AS (SELECT *, share_h - others_h AS gap_h FROM gp),
+vr0 AS (
+  SELECT ym, year, quarter, district_code, count(gap_h) AS k, sum(gap_h) AS sg,
+         stddev_samp(gap_h / 100.0) AS sd_raw
+  FROM gp2 GROUP BY ym, year, quarter, district_code),
+vr1 AS (
+  SELECT *, CASE WHEN k > 0 THEN {_half_up_div("sg * 10000", "k")} END AS mean_h,
+         CASE WHEN sd_raw IS NULL THEN NULL
+              WHEN {_hundredths("sd_raw * 10000.0")} = 0 THEN 1
+              ELSE {_hundredths("sd_raw * 10000.0")} END AS sd_h
+  FROM vr0),
+vr2 AS (
+  SELECT *, CASE WHEN abs(mean_h) < 10000000000 AND abs(sd_h) < 10000000000 THEN
+           {_hundredths("(CAST(mean_h AS DOUBLE) / 100.0) / (CAST(sd_h AS DOUBLE) / 100.0) * 1000000.0")} END
+           AS ratio_h
+  FROM vr1),
+vr3 AS (SELECT *, CASE WHEN abs(ratio_h) < 10000000000 THEN ratio_h END AS ratio_ok FROM vr2),
+qm AS (
+  SELECT *, count(ratio_ok) OVER (PARTITION BY year, quarter, district_code) AS qk,
+         sum(ratio_ok) OVER (PARTITION BY year, quarter, district_code) AS qs
+  FROM vr3),
+bal AS (
+  SELECT *, CASE WHEN qk > 0 THEN {_half_up_div(_half_up_div("qs * 10000", "qk"), "10000")} END AS balance_h
+  FROM qm)""")
+
+CATEGORY_SHARE = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, {CATS}, "
+                  f"CAST({_as_decimal('share_h')} AS DECIMAL(10, 2)) AS share FROM sh")
+
+LEAVE_ONE_OUT_GAP = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, {CATS}, "
+                     f"CAST({_as_decimal('share_h')} AS DECIMAL(10, 2)) AS share, "
+                     f"CAST({_as_decimal('others_h')} AS DECIMAL(10, 2)) AS others, "
+                     f"CAST({_as_decimal('gap_h')} AS DECIMAL(11, 2)) AS gap FROM gp2")
+
+INVERSE_VARIATION = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, "
+                     f"CAST({_as_decimal('mean_h')} AS DECIMAL(10, 2)) AS mean, "
+                     f"CAST({_as_decimal('sd_h')} AS DECIMAL(10, 2)) AS sd, "
+                     f"CAST({_as_decimal('ratio_ok')} AS DECIMAL(10, 2)) AS ratio FROM vr3")
+
+QUARTERLY_MEAN = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, "
+                  f"CAST({_as_decimal('balance_h')} AS DECIMAL(10, 2)) AS balance FROM bal")
+
+PUBLISH_BALANCE_INDEX = f"""{_BALANCE_CTES}
+SELECT b.ym AS BASE_YM, b.quarter AS BASE_QU_CODE, d.province_code AS CTNP_CODE, b.district_code AS SGGU_CODE,
+       d.province_name AS CTNP_NM, d.district_name AS SGGU_NM,
+       CAST({_as_decimal('b.balance_h')} AS DECIMAL(10, 2)) AS RBIZ_TOID_BALN_IDEX,
+       {_round("CAST(" + _as_decimal('b.balance_h') + " AS DOUBLE) / nullif(x.baseline, 0) * 100", 2)}
+         AS RBIZ_TOID_BALN_STDZ_IDEX
+FROM bal b JOIN district_codes d ON d.district_code = b.district_code
+JOIN index_baselines x ON x.index_name = 'TB_TS_RBBI'"""
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -572,4 +652,9 @@ REFERENCE_SQL = {
     "write_mart_replace": WRITE_MART_REPLACE,
     "write_scores_append": WRITE_SCORES_APPEND,
     "licence_churn_by_district": LICENCE_CHURN_BY_DISTRICT,
+    "category_share": CATEGORY_SHARE,
+    "leave_one_out_gap": LEAVE_ONE_OUT_GAP,
+    "inverse_variation": INVERSE_VARIATION,
+    "quarterly_mean": QUARTERLY_MEAN,
+    "publish_balance_index": PUBLISH_BALANCE_INDEX,
 }
