@@ -428,11 +428,12 @@ def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_all_indices(spark: SparkSession, folder: str) -> DataFrame:
-    """All indices for 2019-2020 in long form: marts stored for 2019-2020, and
-    for the change index counts built for 2018-2020."""
+    """All indices for 2019-2020 in long form: marts stored for 2019-2020, counts
+    built for 2018-2020 for the change index and for 2020 Q4 for the balance index."""
     reg, store = _setup(spark, folder, "build_all_indices")
     marts.build_all_marts(reg, store, PERIOD)
-    return pipeline.build_all_indices(reg, store, PERIOD, change_counts=_counts(reg, store, HISTORY))
+    return pipeline.build_all_indices(reg, store, PERIOD, change_counts=_counts(reg, store, HISTORY),
+                                      balance_counts=marts.run_counts(reg, store, QUARTER))
 
 
 def build_everything(spark: SparkSession, folder: str) -> DataFrame:

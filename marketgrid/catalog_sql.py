@@ -452,8 +452,8 @@ PUBLISH_ACTIVITY_INDEX = f"""WITH {_ACTIVITY_CTE}
 """ + _published("deviation", "x.deviation", "TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", "RBIZ_TOID_ACVT_STDZ_IDEX")
 
 
-def _change_index(measure: str) -> str:
-    return f"""WITH {_counts_ctes(HS, E)},
+def _change_index(measure: str, count_start: int = HS) -> str:
+    return f"""WITH {_counts_ctes(count_start, E)},
 present AS (SELECT ym, district_code, {measure} AS v FROM counts GROUP BY ym, district_code),
 yoy AS (
   SELECT n.ym, n.district_code,
@@ -592,6 +592,30 @@ SELECT b.ym AS BASE_YM, b.quarter AS BASE_QU_CODE, d.province_code AS CTNP_CODE,
 FROM bal b JOIN district_codes d ON d.district_code = b.district_code
 JOIN index_baselines x ON x.index_name = 'TB_TS_RBBI'"""
 
+def _long_form(sql: str, table: str, raw: str, scaled: str, with_categories: bool = False) -> str:
+    cats = ("RBIZ_TOID_LGLS_NM AS cat_major, RBIZ_TOID_MDCL_NM AS cat_mid, RBIZ_TOID_SMCS_NM AS cat_minor"
+            if with_categories else
+            "CAST(NULL AS VARCHAR) AS cat_major, CAST(NULL AS VARCHAR) AS cat_mid, CAST(NULL AS VARCHAR) AS cat_minor")
+    return (f"SELECT '{table}' AS index_name, BASE_YM AS ym, SGGU_CODE AS district_code, {cats}, "
+            f"CAST({raw} AS DOUBLE) AS raw, CAST({scaled} AS DOUBLE) AS scaled FROM ({sql})")
+
+
+def _all_indices(change_sql: str) -> str:
+    parts = [
+        _long_form(PUBLISH_CATCHMENT_INDEX, "TB_TS_RBBPI", "RBIZ_TOID_BHD_PUL_IDEX", "RBIZ_TOID_BHD_PUL_STDZ_IDEX"),
+        _long_form(PUBLISH_ACTIVITY_INDEX, "TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", "RBIZ_TOID_ACVT_STDZ_IDEX"),
+        _long_form(change_sql, "TB_TS_RBCRI", "RBIZ_TOID_CHG_RT_IDEX", "RBIZ_TOID_CHG_RT_STDZ_IDEX"),
+        _long_form(PUBLISH_DENSITY_INDEX, "TB_TS_RBDI", "RBIZ_TOID_DST_IDEX", "RBIZ_TOID_DST_STDZ_IDEX", True),
+        _long_form(PUBLISH_PURCHASING_POWER_INDEX, "TB_TS_PPI", "PTT_PURCP_IDEX", "PTT_PURCP_STDZ_IDEX"),
+        _long_form(PUBLISH_BALANCE_INDEX, "TB_TS_RBBI", "RBIZ_TOID_BALN_IDEX", "RBIZ_TOID_BALN_STDZ_IDEX"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+BUILD_ALL_INDICES = _all_indices(PUBLISH_CHANGE_INDEX)
+
+BUILD_EVERYTHING = _all_indices(_change_index("count(*)", S))
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -657,4 +681,7 @@ REFERENCE_SQL = {
     "inverse_variation": INVERSE_VARIATION,
     "quarterly_mean": QUARTERLY_MEAN,
     "publish_balance_index": PUBLISH_BALANCE_INDEX,
+    "build_all_indices": BUILD_ALL_INDICES,
+    "build_everything": BUILD_EVERYTHING,
+    "resume_interrupted_run": BUILD_EVERYTHING,
 }

@@ -70,6 +70,15 @@ def refresh_cache(store: Store, trimmed: DataFrame, resolve: Resolver) -> None:
     store.append_cache(rows)
 
 
+def run_counts(reg: Registers, store: Store, period: Period, latest: DataFrame | None = None) -> DataFrame:
+    """Count-mart rows as separate monthly or quarterly runs over the period
+    would store them, refreshing the cache with those runs' addresses."""
+    latest = latest if latest is not None else newest_food_versions(reg)
+    trimmed = checkpointed(run_intervals(latest, reg, period))
+    refresh_cache(store, trimmed, lookup_resolver(reg.lookup_hits))
+    return establishment_counts(trimmed, store.read_cache())
+
+
 def establishment_detail(trimmed: DataFrame, cache: DataFrame) -> DataFrame:
     """Every active licence-month with its district: categories, key, district, ym."""
     located = addresses.attach_district(trimmed, cache)

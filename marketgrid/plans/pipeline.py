@@ -18,7 +18,7 @@ from marketgrid.operators.registers import potential_population
 from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE, DENSITY, INDEX_TABLES,
                                           PURCHASING_POWER, require_single_baseline)
 from marketgrid.plans import indices
-from marketgrid.plans.marts import build_all_marts
+from marketgrid.plans.marts import build_all_marts, run_counts
 from marketgrid.sources.registers import Registers
 from marketgrid.sources.store import Store
 
@@ -52,18 +52,15 @@ def monthly_index_rows(reg: Registers, store: Store, period: Period,
     }
 
 
-def balance_rows(reg: Registers, store: Store, quarter: Period) -> DataFrame:
-    return indices.balance_index(store.read_mart("count", quarter), reg.districts, reg.categories,
-                                 reg.baselines, quarter)
-
-
 def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[str] | None = None,
-                      change_counts: DataFrame | None = None) -> DataFrame:
+                      change_counts: DataFrame | None = None,
+                      balance_counts: DataFrame | None = None) -> DataFrame:
     """Publish the five monthly indices for the period, and the balance index
     for the last quarter when the period ends one; return all in long form.
 
-    The run is refused before any write unless every index it publishes has
-    exactly one baseline row.
+    The balance index reads the stored count mart for that quarter unless
+    ``balance_counts`` supplies counts for it. The run is refused before any
+    write unless every index it publishes has exactly one baseline row.
     """
     skip = skip or set()
     tables = MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else [])
@@ -81,7 +78,9 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
         quarter = period.last_quarter()
         step = f"score.{BALANCE}"
         if step not in skip:
-            indices.publish(store, BALANCE, balance_rows(reg, store, quarter), reg.baselines, quarter)
+            counts = balance_counts if balance_counts is not None else store.read_mart("count", quarter)
+            rows = indices.balance_index(counts, reg.districts, reg.categories, reg.baselines, quarter)
+            indices.publish(store, BALANCE, rows, reg.baselines, quarter)
             store.record(step, period)
         written.append(indices.scores_long(BALANCE, store.read_scores(BALANCE, quarter)))
     return _union(written)
@@ -90,6 +89,9 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
 def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False) -> DataFrame:
     """Build the marts for the period, then publish every index from the stored marts.
 
+    When the period ends a quarter, the balance index counts that quarter as a
+    run for the quarter would (intervals clipped to the quarter, its addresses
+    refreshed); for runs of whole months or quarters these are the stored counts.
     With ``resume``, writes that the store's ledger records as complete for
     this period are skipped; the others are redone whole.
     """
@@ -97,7 +99,10 @@ def build_everything(reg: Registers, store: Store, period: Period, resume: bool
     for table in MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else []):
         require_single_baseline(reg.baselines, table)
     build_all_marts(reg, store, period, skip=done)
-    return build_all_indices(reg, store, period, skip=done)
+    balance_counts = None
+    if period.ends_quarter() and f"score.{BALANCE}" not in done:
+        balance_counts = run_counts(reg, store, period.last_quarter())
+    return build_all_indices(reg, store, period, skip=done, balance_counts=balance_counts)
 
 
 def monthly_default_run(reg: Registers, store: Store, run_date: str) -> DataFrame:
