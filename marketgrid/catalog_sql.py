@@ -529,7 +529,8 @@ def _as_decimal(h: str) -> str:
 
 # Balance steps with every value held as integer hundredths, so that each
 # half-up rounding is an exact integer operation.
-_BALANCE_CTES = (_category_grid(QS, QE, _counts_ctes(QS, QE)) + f""",
+def _balance_ctes(qs: int, qe: int) -> str:
+    return (_category_grid(qs, qe, _counts_ctes(qs, qe)) + f""",
 nd AS (SELECT count(*) AS n FROM district_codes),
 tot AS (SELECT ym, district_code, sum(establishments) AS total FROM dense GROUP BY ym, district_code),
 sh AS (
@@ -567,6 +568,9 @@ bal AS (
   SELECT *, CASE WHEN qk > 0 THEN {_half_up_div(_half_up_div("qs * 10000", "qk"), "10000")} END AS balance_h
   FROM qm)""")
 
+
+_BALANCE_CTES = _balance_ctes(QS, QE)
+
 CATEGORY_SHARE = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, {CATS}, "
                   f"CAST({_as_decimal('share_h')} AS DECIMAL(10, 2)) AS share FROM sh")
 
@@ -583,7 +587,8 @@ INVERSE_VARIATION = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code,
 QUARTERLY_MEAN = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, "
                   f"CAST({_as_decimal('balance_h')} AS DECIMAL(10, 2)) AS balance FROM bal")
 
-PUBLISH_BALANCE_INDEX = f"""{_BALANCE_CTES}
+def _publish_balance(qs: int, qe: int) -> str:
+    return f"""{_balance_ctes(qs, qe)}
 SELECT b.ym AS BASE_YM, b.quarter AS BASE_QU_CODE, d.province_code AS CTNP_CODE, b.district_code AS SGGU_CODE,
        d.province_name AS CTNP_NM, d.district_name AS SGGU_NM,
        CAST({_as_decimal('b.balance_h')} AS DECIMAL(10, 2)) AS RBIZ_TOID_BALN_IDEX,
@@ -592,6 +597,35 @@ SELECT b.ym AS BASE_YM, b.quarter AS BASE_QU_CODE, d.province_code AS CTNP_CODE,
 FROM bal b JOIN district_codes d ON d.district_code = b.district_code
 JOIN index_baselines x ON x.index_name = 'TB_TS_RBBI'"""
 
+
+PUBLISH_BALANCE_INDEX = _publish_balance(QS, QE)
+
+BALANCE_ALL_QUARTERS = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_publish_balance(y * 100 + q, y * 100 + q + 2)})" for y in (2019, 2020) for q in (1, 4, 7, 10))
+
+DISTRICT_SCORECARD = f"""WITH {_grid_cte(S, E)},
+dens AS (SELECT BASE_YM AS ym, SGGU_CODE AS district_code, sum(RBIZ_TOID_DST_IDEX) AS density
+         FROM ({PUBLISH_DENSITY_INDEX}) GROUP BY 1, 2),
+catch AS (SELECT BASE_YM AS ym, SGGU_CODE AS district_code, RBIZ_TOID_BHD_PUL_IDEX AS catchment
+          FROM ({PUBLISH_CATCHMENT_INDEX})),
+ppi AS (SELECT BASE_YM AS ym, SGGU_CODE AS district_code, PTT_PURCP_IDEX AS purchasing_power
+        FROM ({PUBLISH_PURCHASING_POWER_INDEX})),
+act AS (SELECT BASE_YM AS ym, SGGU_CODE AS district_code, RBIZ_TOID_ACVT_IDEX AS activity
+        FROM ({PUBLISH_ACTIVITY_INDEX})),
+chg AS (SELECT BASE_YM AS ym, SGGU_CODE AS district_code, RBIZ_TOID_CHG_RT_IDEX AS change
+        FROM ({PUBLISH_CHANGE_INDEX})),
+bal AS (SELECT BASE_YM AS ym, SGGU_CODE AS district_code, CAST(RBIZ_TOID_BALN_IDEX AS DOUBLE) AS balance
+        FROM ({BALANCE_ALL_QUARTERS}))
+SELECT g.ym, g.district_code, g.district_name, d.density, c.catchment, p.purchasing_power, a.activity, h.change,
+       b.balance
+FROM grid g
+LEFT JOIN dens d ON d.ym = g.ym AND d.district_code = g.district_code
+LEFT JOIN catch c ON c.ym = g.ym AND c.district_code = g.district_code
+LEFT JOIN ppi p ON p.ym = g.ym AND p.district_code = g.district_code
+LEFT JOIN act a ON a.ym = g.ym AND a.district_code = g.district_code
+LEFT JOIN chg h ON h.ym = g.ym AND h.district_code = g.district_code
+LEFT JOIN bal b ON b.ym = g.ym AND b.district_code = g.district_code"""
+
 def _long_form(sql: str, table: str, raw: str, scaled: str, with_categories: bool = False) -> str:
     cats = ("RBIZ_TOID_LGLS_NM AS cat_major, RBIZ_TOID_MDCL_NM AS cat_mid, RBIZ_TOID_SMCS_NM AS cat_minor"
             if with_categories else
@@ -616,6 +650,22 @@ BUILD_ALL_INDICES = _all_indices(PUBLISH_CHANGE_INDEX)
 
 BUILD_EVERYTHING = _all_indices(_change_index("count(*)", S))
 
+def _months(s: int, e: int) -> list[int]:
+    out, m = [], s
+    while m <= e:
+        out.append(m)
+        m = m + 1 if m % 100 < 12 else (m // 100 + 1) * 100 + 1
+    return out
+
+
+BACKFILL_MARTS_BY_MONTH = "\nUNION ALL\n".join(
+    [f"SELECT * FROM (WITH {_counts_ctes(m, m)} SELECT 'count' AS mart, ym, district_code, {CATS}, "
+     f"establishments AS value, CAST(NULL AS DOUBLE) AS mean_salary FROM counts)" for m in _months(HS, E)]
+    + [f"SELECT * FROM (WITH {_residents_cte(HS, E)} SELECT 'resident', ym, district_code, NULL, NULL, NULL, "
+       f"residents, CAST(NULL AS DOUBLE) FROM residents)",
+       f"SELECT * FROM (WITH {_wage_cte(HS, E)} SELECT 'wage', ym, district_code, NULL, NULL, NULL, workers, "
+       f"mean_salary FROM wages)"])
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -684,4 +734,7 @@ REFERENCE_SQL = {
     "build_all_indices": BUILD_ALL_INDICES,
     "build_everything": BUILD_EVERYTHING,
     "resume_interrupted_run": BUILD_EVERYTHING,
+    "balance_all_quarters": BALANCE_ALL_QUARTERS,
+    "district_scorecard": DISTRICT_SCORECARD,
+    "backfill_marts_by_month": BACKFILL_MARTS_BY_MONTH,
 }
