@@ -18,9 +18,9 @@ from marketgrid.operators.registers import potential_population
 from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE, DENSITY, INDEX_TABLES,
                                           PURCHASING_POWER, require_single_baseline)
 from marketgrid.plans import indices
-from marketgrid.plans.marts import build_all_marts, run_counts
+from marketgrid.plans.marts import build_all_marts, newest_food_versions, run_counts
 from marketgrid.sources.registers import Registers
-from marketgrid.sources.store import Store
+from marketgrid.sources.store import Store, checkpointed
 
 MONTHLY_INDICES = [CATCHMENT, ACTIVITY, CHANGE, DENSITY, PURCHASING_POWER]
 
@@ -98,10 +98,11 @@ def build_everything(reg: Registers, store: Store, period: Period, resume: bool
     done = {step for step, s, e in store.completed() if (s, e) == (period.start, period.end)} if resume else set()
     for table in MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else []):
         require_single_baseline(reg.baselines, table)
-    build_all_marts(reg, store, period, skip=done)
-    balance_counts = None
-    if period.ends_quarter() and f"score.{BALANCE}" not in done:
-        balance_counts = run_counts(reg, store, period.last_quarter())
+    balance_needed = period.ends_quarter() and f"score.{BALANCE}" not in done
+    # Newest versions feed both the count mart and the quarter's counts: compute them once.
+    latest = checkpointed(newest_food_versions(reg)) if balance_needed and "mart.count" not in done else None
+    build_all_marts(reg, store, period, latest=latest, skip=done)
+    balance_counts = run_counts(reg, store, period.last_quarter(), latest=latest) if balance_needed else None
     return build_all_indices(reg, store, period, skip=done, balance_counts=balance_counts)
 
 
