@@ -274,7 +274,8 @@ WAGE_AND_WORKFORCE = f"WITH {_wage_cte(S, E)} SELECT * FROM wages"
 
 POTENTIAL_POPULATION = f"WITH {_potential_cte(S, E)} SELECT * FROM potential"
 
-_MERGE_POPULATIONS_CTE = f"""{_wage_cte(S, E)}, {_residents_cte(S, E)}, {_potential_cte(S, E)},
+def _merge_populations_cte(s: int, e: int) -> str:
+    return f"""{_wage_cte(s, e)}, {_residents_cte(s, e)}, {_potential_cte(s, e)},
 pop_keys AS (SELECT ym, district_code FROM wages UNION SELECT ym, district_code FROM residents
              UNION SELECT ym, district_code FROM potential),
 merged AS (
@@ -286,6 +287,9 @@ merged AS (
   LEFT JOIN residents r ON r.ym = k.ym AND r.district_code = k.district_code
   LEFT JOIN potential p ON p.ym = k.ym AND p.district_code = k.district_code)"""
 
+
+_MERGE_POPULATIONS_CTE = _merge_populations_cte(S, E)
+
 MERGE_POPULATIONS = f"WITH {_MERGE_POPULATIONS_CTE} SELECT * FROM merged"
 
 DISTRICT_TOTALS = f"""WITH {_counts_ctes(S, E)}
@@ -305,7 +309,8 @@ SELECT k.ym, k.district_code, n.categories AS now, p.categories AS prior,
 FROM keys k LEFT JOIN present n ON n.ym = k.ym AND n.district_code = k.district_code
             LEFT JOIN present p ON p.ym = k.ym - 100 AND p.district_code = k.district_code"""
 
-_ACTIVITY_CTE = f"""{_counts_ctes(S, E)}, {_wage_cte(S, E)}, {_residents_cte(S, E)},
+def _activity_cte(s: int, e: int) -> str:
+    return f"""{_counts_ctes(s, e)}, {_wage_cte(s, e)}, {_residents_cte(s, e)},
 totals AS (SELECT ym, district_code, CAST(sum(establishments) AS BIGINT) AS establishments FROM counts
            GROUP BY ym, district_code),
 act_keys AS (SELECT ym, district_code FROM totals UNION SELECT ym, district_code FROM residents
@@ -325,6 +330,9 @@ ratio AS (
   FROM dgrid g LEFT JOIN act a ON a.ym = g.ym AND a.district_code = g.district_code),
 deviation AS (SELECT *, ratio - avg(ratio) OVER (PARTITION BY ym) AS deviation FROM ratio)"""
 
+
+_ACTIVITY_CTE = _activity_cte(S, E)
+
 MERGE_ACTIVITY_INPUTS = f"WITH {_ACTIVITY_CTE} SELECT * FROM act"
 
 DEVIATION_FROM_MEAN = f"WITH {_ACTIVITY_CTE} SELECT ym, district_code, ratio, deviation FROM deviation"
@@ -666,6 +674,53 @@ BACKFILL_MARTS_BY_MONTH = "\nUNION ALL\n".join(
        f"SELECT * FROM (WITH {_wage_cte(HS, E)} SELECT 'wage', ym, district_code, NULL, NULL, NULL, workers, "
        f"mean_salary FROM wages)"])
 
+def _monthly_default_run(m: int) -> str:
+    """The run for month m on marts backfilled month by month: every count is a one-month run."""
+    q0 = m - 2
+    prior = m - 100
+    density = (_category_grid(m, m, _counts_ctes(m, m)) + "\n" + _published(
+        "(SELECT d.*, coalesce(CASE WHEN trunc(a.area) <> 0 THEN d.establishments / trunc(a.area) END, 0.0) AS v "
+        "FROM dense d LEFT JOIN district_areas a ON a.district_code = d.district_code)",
+        "x.v", "TB_TS_RBDI", "RBIZ_TOID_DST_IDEX", "RBIZ_TOID_DST_STDZ_IDEX",
+        "x.cat_major AS RBIZ_TOID_LGLS_NM, x.cat_mid AS RBIZ_TOID_MDCL_NM, "
+        "replace(x.cat_minor, ',', '/') AS RBIZ_TOID_SMCS_NM,"))
+    catchment = f"WITH {_merge_populations_cte(m, m)}, {_grid_cte(m, m)}\n" + _published(
+        "(SELECT g.*, coalesce(t.catchment, 0.0) AS v FROM grid g LEFT JOIN merged t "
+        "ON t.ym = g.ym AND t.district_code = g.district_code)",
+        "x.v", "TB_TS_RBBPI", "RBIZ_TOID_BHD_PUL_IDEX", "RBIZ_TOID_BHD_PUL_STDZ_IDEX")
+    ppi = f"WITH {_wage_cte(m, m)}, {_grid_cte(m, m)}\n" + _published(
+        "(SELECT g.*, coalesce(w.mean_salary, 0.0) AS v FROM grid g LEFT JOIN wages w "
+        "ON w.ym = g.ym AND w.district_code = g.district_code)",
+        "x.v", "TB_TS_PPI", "PTT_PURCP_IDEX", "PTT_PURCP_STDZ_IDEX")
+    activity = f"WITH {_activity_cte(m, m)}\n" + _published(
+        "deviation", "x.deviation", "TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", "RBIZ_TOID_ACVT_STDZ_IDEX")
+    change = f"""WITH
+now_n AS (SELECT * FROM (WITH {_counts_ctes(m, m)} SELECT district_code, count(*) AS v FROM counts
+                         GROUP BY district_code)),
+prior_n AS (SELECT * FROM (WITH {_counts_ctes(prior, prior)} SELECT district_code, count(*) AS v FROM counts
+                           GROUP BY district_code)),
+yoy AS (SELECT n.district_code, CASE WHEN p.v IS NULL OR p.v = 0 THEN CAST(n.v AS DOUBLE)
+                                     ELSE (n.v - p.v) / CAST(p.v AS DOUBLE) END AS change
+        FROM now_n n LEFT JOIN prior_n p ON p.district_code = n.district_code),
+{_grid_cte(m, m)}
+""" + _published("(SELECT g.*, coalesce(y.change, 0.0) AS v FROM grid g LEFT JOIN yoy y "
+                 "ON y.district_code = g.district_code)",
+                 "x.v", "TB_TS_RBCRI", "RBIZ_TOID_CHG_RT_IDEX", "RBIZ_TOID_CHG_RT_STDZ_IDEX")
+    parts = [
+        _long_form(catchment, "TB_TS_RBBPI", "RBIZ_TOID_BHD_PUL_IDEX", "RBIZ_TOID_BHD_PUL_STDZ_IDEX"),
+        _long_form(activity, "TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", "RBIZ_TOID_ACVT_STDZ_IDEX"),
+        _long_form(change, "TB_TS_RBCRI", "RBIZ_TOID_CHG_RT_IDEX", "RBIZ_TOID_CHG_RT_STDZ_IDEX"),
+        _long_form(density, "TB_TS_RBDI", "RBIZ_TOID_DST_IDEX", "RBIZ_TOID_DST_STDZ_IDEX", True),
+        _long_form(ppi, "TB_TS_PPI", "PTT_PURCP_IDEX", "PTT_PURCP_STDZ_IDEX"),
+    ]
+    if m % 100 % 3 == 0:
+        parts.append(_long_form(_publish_balance(q0, m), "TB_TS_RBBI", "RBIZ_TOID_BALN_IDEX",
+                                "RBIZ_TOID_BALN_STDZ_IDEX"))
+    return "\nUNION ALL\n".join(parts)
+
+
+MONTHLY_DEFAULT_RUN = _monthly_default_run(202012)
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -737,4 +792,5 @@ REFERENCE_SQL = {
     "balance_all_quarters": BALANCE_ALL_QUARTERS,
     "district_scorecard": DISTRICT_SCORECARD,
     "backfill_marts_by_month": BACKFILL_MARTS_BY_MONTH,
+    "monthly_default_run": MONTHLY_DEFAULT_RUN,
 }
