@@ -17,15 +17,6 @@ def to_hundredths(c: Column) -> Column:
     return c.try_cast(HUNDREDTHS)
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    return F.round(c, places)
-
-
-def safe_divide(a: Column, b: Column) -> Column:
-    """a / b, null when b is 0 or null."""
-    return F.try_divide(a, b)
-
-
 def percent_of(raw: Column, baseline: Column) -> Column:
     """raw / baseline * 100 rounded half-up to two places; null when the baseline is 0."""
     return F.round(F.try_divide(raw.cast("double"), baseline) * F.lit(100.0), 2)
