@@ -508,9 +508,9 @@ def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     history_intervals = checkpointed(marts.licence_intervals(latest, reg, HISTORY))
     marts.refresh_cache(store, history_intervals, marts.lookup_resolver(reg.lookup_hits))
     cache = store.read_cache()
-    counts = marts.establishment_counts(marts.licence_intervals(latest, reg, PERIOD), cache)
+    counts = marts.establishment_counts(checkpointed(marts.licence_intervals(latest, reg, PERIOD)), cache)
     history = marts.establishment_counts(history_intervals, cache)
-    quarterly = marts.establishment_counts(marts.run_intervals(latest, reg, PERIOD), cache)
+    quarterly = marts.establishment_counts(checkpointed(marts.run_intervals(latest, reg, PERIOD)), cache)
     wages, residents = _wages(reg), _residents(reg)
     monthly = {
         scaling.DENSITY: indices.density_index(counts, reg.districts, reg.categories, reg.areas,

@@ -32,9 +32,15 @@ from marketgrid.sources.store import Store, checkpointed
 MART_LONG_COLUMNS = ["mart", "ym", "district_code", "cat_major", "cat_mid", "cat_minor", "value", "mean_salary"]
 
 
+# Licence columns the interval and address logic reads.
+INTERVAL_INPUTS = LICENCE_KEY + ["cat_mid", "cat_minor", "status", "road_addr", "lot_addr",
+                                 "permit", "cancel", "closed", "susp_start", "susp_end", "reopen"]
+
+
 def newest_food_versions(reg: Registers) -> DataFrame:
-    """Newest versions of every licence (independent of any period)."""
-    return licences.latest_versions(reg.licences)
+    """Newest versions of every licence (independent of any period), with the
+    columns the interval logic reads, so that a checkpoint of them stays lean."""
+    return licences.latest_versions(reg.licences).select(*INTERVAL_INPUTS)
 
 
 def licence_intervals(latest: DataFrame, reg: Registers, period: Period, suspension: str = CODED) -> DataFrame:
