@@ -21,19 +21,25 @@ from marketgrid import schemas
 from marketgrid.operators.licences import LICENCE_KEY, latest_versions
 from marketgrid.sources.store import checkpointed
 
+# Default number of key buckets; a bucket is the unit a batch rewrites.
 STATE_BUCKETS = 64
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*LICENCE_KEY), F.lit(STATE_BUCKETS)).cast("int")
-
-
 class LicenceStateTable:
-    """A stored current-state table of licences, partitioned by key bucket."""
+    """A stored current-state table of licences, partitioned by key bucket.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Choose ``buckets`` so that one bucket of the state stays a comfortable
+    rewrite (the state holds one row per licence, ties aside); it is fixed for
+    the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*LICENCE_KEY), F.lit(self.buckets)).cast("int")
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -49,7 +55,7 @@ class LicenceStateTable:
     def merge(self, versions: DataFrame) -> None:
         """Upsert a batch of versions (idempotent)."""
         names = [f.name for f in schemas.LICENCE_VERSIONS.fields]
-        batch = versions.select(*names).withColumn("_bucket", _bucket())
+        batch = versions.select(*names).withColumn("_bucket", self._bucket())
         touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
         if not touched:
             return
