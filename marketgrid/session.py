@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,24 +25,17 @@ def build_session(master: str = "local[*]", app_name: str = "marketgrid",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate results: ``spark.checkpoint.dir``, or, where that is
+    unset, a folder ``checkpoints`` in the session's warehouse.
 
-    On a cluster this setting must name shared storage, and a run without it is
-    refused. Only a single-machine session without it gets a fresh local folder.
+    The rule is the same on every master. Both settings must name storage that all
+    executors share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    folder = tempfile.mkdtemp(prefix="marketgrid-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    root = configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
