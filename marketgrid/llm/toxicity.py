@@ -32,7 +32,7 @@ SHARPNESS = 3
 ROUNDS = 4
 COST = 1.0
 # Share of toxic documents that the probabilities assume.
-TOXIC_SHARE = 0.1
+TOXIC_SHARE = 0.3
 # Distances of the second and third letter from the one before, and what skipping costs.
 STEPS = (((1, 1), 1.0), ((1, 2), 0.6), ((2, 1), 0.6), ((2, 2), 0.36))
 BINS = 1 << 16
