@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from marketgrid.llm.words import Codes
 
 # Texts per label, and their length in characters, that a machine is trained on.
-TRAINING_TEXTS = 2_500
+TRAINING_TEXTS = 1_500
 TRAINING_CHARS = 20_000
-LANDMARKS = 192
+# Sentences of clean texts that the machine learns from; the threshold is set on all of them.
+CLEAN_SENTENCES = 40_000
+LANDMARKS = 128
 SHARPNESS = 3
 ROUNDS = 4
 COST = 1.0
@@ -39,6 +41,8 @@ BINS = 1 << 16
 KNOWN_WORDS = 400_000
 STEP = 2048
 
+# Longer sentences, and text without punctuation, are cut: many faint likenesses are no insult.
+SENTENCE_WORDS = 10
 SENTENCE_END = (".", "!", "?", ":", ";", "\n")
 MARKS = string.punctuation + string.whitespace + "\xa0«»„“”‘’…¿¡–—"
 
@@ -126,13 +130,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
-def sentences(text: str) -> list[list[str]]:
+def sentences(text: str, known: dict[str, str]) -> list[list[str]]:
+    """The words of each sentence; ``known`` keeps one copy of every word."""
     found: list[list[str]] = [[]]
     for line in text.split("\n"):
         for word in line.split():
             if plain := stem(word):
-                found[-1].append(plain)
-            if word.endswith(SENTENCE_END) and found[-1]:
+                found[-1].append(known.setdefault(plain, plain))
+            if found[-1] and (word.endswith(SENTENCE_END) or len(found[-1]) == SENTENCE_WORDS):
                 found.append([])
         if found[-1]:
             found.append([])
@@ -147,30 +152,34 @@ def _suspicious(toxic: list, clean: list, landmarks: int) -> dict[str, float]:
             for word in {word for sentence in text for word in sentence}:
                 counts.setdefault(word, [0, 0])[label] += 1
     words = list(counts)
-    owners, bins, _ = subsequences(words)
-    share = []
-    for label, texts in ((1, toxic), (0, clean)):
-        each = np.array([counts[word][label] for word in words], float)[owners]
-        share.append((np.bincount(bins, each, BINS) + 0.5) / (len(texts) + 1))
-    odds = np.log(share[0] / share[1])
-    mean = np.bincount(owners, odds[bins], len(words)) / np.maximum(np.bincount(owners, minlength=len(words)), 1)
-    own = np.array([(counts[word][1] + 0.5) / (len(toxic) + 1) / ((counts[word][0] + 0.5) / (len(clean) + 1))
-                    for word in words])
-    measure = mean + 0.5 * np.log(own)
+    uses = np.array([counts[word] for word in words], float)
+    steps = range(0, len(words), 8 * STEP)
+    share = np.full((2, BINS), 0.5)
+    for at in steps:
+        owners, bins, _ = subsequences(words[at:at + 8 * STEP])
+        for label in (0, 1):
+            share[label] += np.bincount(bins, uses[at + owners, label], BINS)
+    odds = np.log(share[1] / share[0] * (len(clean) + 1) / (len(toxic) + 1))
+    measure = 0.5 * np.log((uses[:, 1] + 0.5) / (uses[:, 0] + 0.5) * (len(clean) + 1) / (len(toxic) + 1))
+    for at in steps:
+        owners, bins, _ = subsequences(words[at:at + 8 * STEP])
+        mean = np.bincount(owners, odds[bins]) / np.maximum(np.bincount(owners), 1)
+        measure[at:at + len(mean)] += mean
     best = np.argsort(-measure, kind="stable")[:landmarks]
     return {words[i]: float(measure[i]) for i in best}
 
 
 def _machine(rows: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """Weights and bias of a linear machine with squared hinge loss, by Newton's method."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)]).astype(float)
+    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     # Both labels count alike, however many sentences each has.
-    share = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum())) * cost * 1000
+    share = (np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum())) * cost * 1000).astype(np.float32)
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
         short = signs * (rows @ weights) < 1
         inner, s = rows[short], share[short]
-        step = np.linalg.solve(inner.T @ (inner * s[:, None]) + np.eye(len(weights)), inner.T @ (s * signs[short]))
+        step = np.linalg.solve(inner.T @ (inner * s[:, None]) + np.eye(len(weights)),
+                               inner.T @ (s * signs[short]))
         if np.allclose(step, weights, atol=1e-6):
             break
         weights = step
@@ -191,28 +200,34 @@ def _calibrate(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def train(toxic_texts: list[str], clean_texts: list[str], landmarks: int = LANDMARKS) -> ToxicityModel:
     """A model from texts of either label; without both, it scores every text 0."""
-    toxic, clean = ([found for text in texts if (found := sentences(text))] for texts in (toxic_texts, clean_texts))
+    known: dict[str, str] = {}
+    toxic, clean = ([found for text in texts if (found := sentences(text, known))]
+                    for texts in (toxic_texts, clean_texts))
     if not toxic or not clean:
         return ToxicityModel(Landmarks.of(["none"]), np.zeros(1, np.float32), 0.0, 0.0, -30.0)
     suspicious = _suspicious(toxic, clean, landmarks)
     marks = Landmarks.of(list(suspicious))
-    words = list({word: None for text in toxic + clean for sentence in text for word in sentence})
-    number = {word: i for i, word in enumerate(words)}
-    mapped = marks.map(words)
 
     def vectors(texts: list) -> tuple[np.ndarray, np.ndarray]:
-        owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-        return np.array([mapped[[number[word] for word in sentence]].sum(axis=0)
-                         for text in texts for sentence in text]), owner
+        """A row for each sentence, and the number of its text."""
+        rows = []
+        for at in range(0, len(texts), 50):
+            found = [sentence for text in texts[at:at + 50] for sentence in text]
+            number: dict[str, int] = {}
+            words = np.array([number.setdefault(word, len(number)) for sentence in found for word in sentence])
+            first = np.cumsum([0, *map(len, found[:-1])])
+            rows.append(np.add.reduceat(marks.map(list(number))[words], first))
+        return np.concatenate(rows), np.repeat(np.arange(len(texts)), [len(text) for text in texts])
 
     toxic_rows, toxic_owner = vectors(toxic)
     clean_rows, clean_owner = vectors(clean)
+    contrast = clean_rows[::max(1, len(clean_rows) // CLEAN_SENTENCES)]
     score = np.array([max(suspicious.get(word, 0.0) for word in sentence) for text in toxic for sentence in text])
     for _ in range(ROUNDS):
         order = np.lexsort((-score, toxic_owner))
         worst = order[np.flatnonzero(np.diff(toxic_owner[order], prepend=-1))]
-        rows = np.vstack([toxic_rows[worst], clean_rows])
-        weights = _machine(rows, np.repeat([1.0, -1.0], [len(worst), len(clean_rows)]), COST)
+        rows = np.vstack([toxic_rows[worst], contrast])
+        weights = _machine(rows, np.repeat([1.0, -1.0], [len(worst), len(contrast)]), COST)
         score = toxic_rows @ weights[:-1]
     peaks = np.concatenate([np.maximum.reduceat(rows @ weights[:-1], np.flatnonzero(np.diff(owner, prepend=-1)))
                             for rows, owner in ((toxic_rows, toxic_owner), (clean_rows, clean_owner))])
@@ -259,7 +274,9 @@ class _Scorer:
         self._learn()
         worst = np.zeros(len(texts))
         for i, codes in enumerate(found):
-            first = np.flatnonzero(np.concatenate(([True], self.ends[codes[:-1]])))
+            begins = np.concatenate(([True], self.ends[codes[:-1]]))
+            begins[::SENTENCE_WORDS] = True
+            first = np.flatnonzero(begins)
             worst[i] = np.add.reduceat(self.scores[codes], first).max()
         return worst
 
