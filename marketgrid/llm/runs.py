@@ -42,8 +42,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model from the labelled documents outside the held-out fold."""
-    labelled = labels.filter(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return toxicity.train_on(documents.select("doc_id", "text").join(labelled, "doc_id"))
+    return toxicity.train_on(documents, labels.filter(~held_out()))
 
 
 def compression_bands(spark: SparkSession, folder: str) -> DataFrame:

@@ -235,14 +235,21 @@ def train(toxic_texts: list[str], clean_texts: list[str], landmarks: int = LANDM
     return ToxicityModel(marks, weights[:-1].astype(np.float32), float(weights[-1]), slope, offset)
 
 
-def train_on(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-             texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on at most ``texts`` texts of each label (0 or 1), drawn uniformly from those of
-    at most ``TRAINING_CHARS`` characters. Null texts and labels are left out."""
-    usable = labelled.filter(F.length(text_column).between(1, TRAINING_CHARS)).select(text_column, label_column)
-    drawn = [[row[0] for row in usable.filter(F.col(label_column) == label)
-              .orderBy(F.xxhash64(text_column), text_column).limit(texts).select(text_column).collect()] for label in (1, 0)]
-    return train(*drawn)
+def train_on(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             label_column: str = "toxic", texts: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Train on at most ``texts`` documents of each label (0 or 1), drawn uniformly by id.
+
+    Documents without text, or of more than ``TRAINING_CHARS`` characters, teach nothing.
+    """
+    doc_id = F.col(id_column)
+    drawn = [labels.filter((F.col(label_column) == label) & doc_id.isNotNull()).select(doc_id.alias("drawn_id")).distinct()
+             .orderBy(F.xxhash64("drawn_id"), "drawn_id").limit(texts).withColumn("label", F.lit(label)) for label in (1, 0)]
+    # Twice ``texts`` ids at most go to every task, and no other text leaves it.
+    rows = (documents.select(doc_id.alias("text_id"), F.col(text_column).alias("words"))
+            .join(F.broadcast(drawn[0].union(drawn[1])), F.col("text_id") == F.col("drawn_id"))
+            .filter(F.length("words").between(1, TRAINING_CHARS))
+            .groupBy("text_id", "label").agg(F.min("words").alias("words")).orderBy("text_id").collect())
+    return train(*([row.words for row in rows if row.label == label] for label in (1, 0)))
 
 
 class _Scorer:
