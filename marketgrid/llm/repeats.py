@@ -130,6 +130,23 @@ def _piece_rows(length: int, repeated, full):
     return rows
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sorting order of non-negative integers; with the place in the low bits where
+    it fits, as plain sorting is far faster than sorting places."""
+    shift = len(keys).bit_length()
+    if not len(keys) or int(keys.max()).bit_length() + shift > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << shift | np.arange(len(keys))) & ((1 << shift) - 1)
+
+
+def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct keys, given a sorting order."""
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
+    return ranks
+
+
 class Shard:
     """Strings with the Burrows-Wheeler transform of their suffixes, in symbols of ``width`` bytes.
 
@@ -140,14 +157,15 @@ class Shard:
 
     def __init__(self, symbols: np.ndarray, following: np.ndarray):
         size = len(symbols)
-        rank = symbols.astype(np.int64)
+        rank = _ranks(symbols, _stable_order(symbols))
         ahead = following
         while (ahead < size).any():
             # Ranks of twice the depth; past its end a suffix sorts before all that go on.
             nxt = np.concatenate((rank, [-1]))[ahead] + 1
-            _, rank = np.unique(rank * (int(nxt.max()) + 1) + nxt, return_inverse=True)
+            rank = rank * (int(nxt.max()) + 1) + nxt
+            rank = _ranks(rank, _stable_order(rank))
             ahead = np.concatenate((ahead, [size]))[ahead]
-        self.order = np.argsort(rank, kind="stable")
+        self.order = _stable_order(rank)
         preceding = np.full(size + 1, -1)
         preceding[following] = np.arange(size)
         preceding = preceding[:size][self.order]
@@ -176,7 +194,7 @@ def merge(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
         # A final suffix has one symbol: from the second round on it is like no other.
         ended = -1 - np.arange(len(finals)) if level else np.zeros(len(finals), np.int64)
         prefix = np.concatenate((ended, group[read] if level else np.zeros(int(read.sum()), np.int64)))
-        order = np.argsort(symbols, kind="stable")
+        order = _stable_order(symbols)
         symbols, prefix = symbols[order], prefix[order]
         source = np.concatenate((final_source, source[read]))[order]
         begins = np.concatenate(([True], (symbols[1:] != symbols[:-1]) | (prefix[1:] != prefix[:-1])))
@@ -195,7 +213,8 @@ def repeated_starts(strings: list[bytes], copies: np.ndarray, length: int) -> li
     usable = sizes - width + 1
     owner = np.repeat(np.arange(len(strings)), usable)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(usable) - usable, usable)
-    _, symbols = np.unique(hashes[begin[owner] + place], return_inverse=True)
+    hashes = hashes[begin[owner] + place]
+    symbols = _ranks(hashes, np.argsort(hashes))
     shard_of = (begin // SHARD_BYTES)[owner]
     shards, members = [], []
     for number in np.unique(shard_of):

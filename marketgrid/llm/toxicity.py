@@ -44,11 +44,12 @@ STEP = 2048
 # Longer sentences, and text without punctuation, are cut: many faint likenesses are no insult.
 SENTENCE_WORDS = 10
 SENTENCE_END = (".", "!", "?", ":", ";", "\n")
-MARKS = string.punctuation + string.whitespace + "\xa0«»„“”‘’…¿¡–—"
+# Deleted wherever they stand in a word: marks between letters are a way to hide an insult.
+MARKS = dict.fromkeys(map(ord, string.punctuation + string.whitespace + "\xa0«»„“”‘’…¿¡–—"))
 
 
 def stem(word: str) -> str:
-    return word.lower().strip(MARKS)
+    return word.lower().translate(MARKS)
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
