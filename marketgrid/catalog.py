@@ -28,7 +28,7 @@ from marketgrid.streaming.addresses import run_address_stream
 from marketgrid.streaming.licence_state import LicenceStateTable, run_licence_state_stream
 from marketgrid.streaming.wage_mart import run_wage_mart_stream
 from marketgrid.sources.jdbc import read_jdbc, write_jdbc
-from marketgrid.sources.registers import Registers
+from marketgrid.sources.registers import Registers, stream_source
 from marketgrid.sources.store import Store, checkpointed
 
 PERIOD = Period(201901, 202012)
@@ -389,6 +389,7 @@ def publish_change_index(spark: SparkSession, folder: str) -> DataFrame:
 def change_index_establishments(spark: SparkSession, folder: str) -> DataFrame:
     """Change index measured on total establishments."""
     reg, store = _setup(spark, folder, "change_index_establishments")
+    scaling.require_baselines(reg.baselines, [scaling.CHANGE])
     return indices.change_index(_counts(reg, store, HISTORY), reg.districts, reg.baselines, PERIOD,
                                 measure=indices.ESTABLISHMENTS)
 
@@ -439,7 +440,7 @@ def build_all_indices(spark: SparkSession, folder: str) -> DataFrame:
 def build_everything(spark: SparkSession, folder: str) -> DataFrame:
     """Marts then indices for 2019-2020, from empty storage."""
     reg, store = _setup(spark, folder, "build_everything")
-    return pipeline.build_everything(reg, store, PERIOD)
+    return pipeline.build_everything(reg, store, PERIOD, recount_quarter=True)
 
 
 class RunStopped(RuntimeError):
@@ -469,10 +470,10 @@ def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
     """
     reg, store = _setup(spark, folder, "resume_interrupted_run")
     try:
-        pipeline.build_everything(reg, _StoppingStore(store, 4), PERIOD)
+        pipeline.build_everything(reg, _StoppingStore(store, 4), PERIOD, recount_quarter=True)
     except RunStopped:
         pass
-    return pipeline.build_everything(reg, store, PERIOD, resume=True)
+    return pipeline.build_everything(reg, store, PERIOD, resume=True, recount_quarter=True)
 
 
 def backfill_marts_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,6 +504,7 @@ def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     three count marts the indices need are then derived from them.
     """
     reg, store = _setup(spark, folder, "district_scorecard")
+    scaling.require_baselines(reg.baselines, scaling.INDEX_TABLES)
     store.init_cache(reg.address_cache)
     latest = checkpointed(marts.newest_food_versions(reg))
     history_intervals = checkpointed(marts.licence_intervals(latest, reg, HISTORY))
@@ -566,6 +568,7 @@ def write_mart_replace(spark: SparkSession, folder: str) -> DataFrame:
 def write_scores_append(spark: SparkSession, folder: str) -> DataFrame:
     """The activity index appended twice to an empty result table."""
     reg, store = _setup(spark, folder, "write_scores_append")
+    scaling.require_baselines(reg.baselines, [scaling.ACTIVITY])
     rows = indices.activity_index(_counts(reg, store), _residents(reg), _wages(reg), reg.districts,
                                   reg.baselines, PERIOD)
     store.append_scores(scaling.ACTIVITY, rows)
@@ -579,23 +582,22 @@ def licence_change_feed_current_state(spark: SparkSession, folder: str) -> DataF
     """The licence register streamed into a stored current-state table."""
     root = run_folder(spark, "licence_change_feed_current_state")
     table = LicenceStateTable(spark, f"{root}/licence_state")
-    return run_licence_state_stream(spark, folder, table, f"{root}/_stream",
-                                    file_glob="licence_versions.parquet")
+    return run_licence_state_stream(spark, stream_source(folder, "licence_versions"), table, f"{root}/_stream")
 
 
 def wage_mart_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The pension register streamed into the stored wage mart (2016-2021)."""
     reg, store = _setup(spark, folder, "wage_mart_stream")
-    return run_wage_mart_stream(spark, folder, store, f"{store.root}/_stream", REGISTER_SPAN,
-                                file_glob="pension_workplaces.parquet")
+    return run_wage_mart_stream(spark, stream_source(folder, "pension_workplaces"), store, f"{store.root}/_stream",
+                                REGISTER_SPAN)
 
 
 def address_resolution_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The licence register streamed through address resolution into the stored cache."""
     reg, store = _setup(spark, folder, "address_resolution_stream")
     store.init_cache(reg.address_cache)
-    return run_address_stream(spark, folder, store, reg.categories, marts.lookup_resolver(reg.lookup_hits),
-                              f"{store.root}/_stream", file_glob="licence_versions.parquet")
+    return run_address_stream(spark, stream_source(folder, "licence_versions"), store, reg.categories,
+                              marts.lookup_resolver(reg.lookup_hits), f"{store.root}/_stream")
 
 
 # -- database access ---------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 DATE_COLUMNS = ("permit", "cancel", "closed", "susp_start", "susp_end", "reopen")
 
 # A usable stored date: optional leading zeros, the integer, an optional fraction.
-_EIGHT_DIGIT_DATE = r"^0*([1-9][0-9]{7})(\.[0-9]+)?$"
+_EIGHT_DIGIT_DATE = r"^0*([1-9][0-9]{7})(\.[0-9]+)?\z"
 
 
 def eight_digits(c: Column) -> Column:

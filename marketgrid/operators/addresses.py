@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgrid.operators.dimensions import broadcast_if_small
 
 # Alerts of the search service: "no result" and "too many results".
 NO_RESULT_ALERT = "검색결과가 없습니다."
@@ -54,7 +53,7 @@ def clean_address(c: Column) -> Column:
     """
     no_notes = F.regexp_replace(c, r"\([^)]*\)", "")
     no_floor = F.regexp_replace(no_notes, r"[0-9]층", "")
-    return F.regexp_replace(no_floor, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(no_floor, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def clean_addresses(addresses: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def resolve_by_gazetteer(cleaned: DataFrame, gazetteer: DataFrame) -> DataFrame:
                           .alias("_k"))
                   .where(F.size("_t") > 0)
                   .select("addr", "_k", F.array_join(F.slice("_t", 1, F.col("_k")), " ").alias("_prefix")))
-    matches = candidates.join(broadcast_if_small(gaz), ["_k", "_prefix"], "inner")
+    matches = candidates.join(gaz, ["_k", "_prefix"], "inner")
     best = (matches.groupBy("addr", "_k")
             .agg(F.min("district_code").alias("_lo"), F.max("district_code").alias("_hi"))
             .groupBy("addr")

@@ -1,13 +1,6 @@
-"""Small dimension tables: size-checked broadcast and the dense reporting grids.
+"""Reporting grids: every district in every month, optionally in every category.
 
-Districts, food categories, areas, baselines and the gazetteer are fixed-size
-reference tables. They are broadcast to the large side of a join only after a
-row count proves them small; beyond the limit the join falls back to a shuffle
-and Spark's adaptive execution picks the strategy at run time.
-
-The reporting grids (every district times every month, optionally times every
-category) are generated by exploding arrays held on the district rows, so the
-grid is bounded by the dimension tables and never comes from joining facts.
+The grids come from the dimension tables alone, never from joining facts.
 """
 
 from __future__ import annotations
@@ -17,39 +10,12 @@ from pyspark.sql import functions as F
 
 from marketgrid.functions.months import Period, months_array, quarter_col, year_of
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
 DISTRICT_COLUMNS = ["province_code", "district_code", "province_name", "district_name"]
 CATEGORY_COLUMNS = ["cat_major", "cat_mid", "cat_minor"]
 
 
-# Row counts (capped at the limit + 1) of plans already checked in this process,
-# keyed by the plan's semantic hash: a dimension is counted once, not per use.
-_checked_rows: dict[tuple[int, int], int] = {}
-
-
-def bounded_row_count(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
-    """min(rows of ``df``, max_rows + 1), counting at most max_rows + 1 rows."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked_rows:
-        _checked_rows[key] = df.limit(max_rows + 1).count()
-    return _checked_rows[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if bounded_row_count(df, max_rows) <= max_rows else df
-
-
-def _require_bounded(df: DataFrame, what: str, max_rows: int = BROADCAST_ROW_LIMIT) -> None:
-    if bounded_row_count(df, max_rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it cannot span a reporting grid")
-
-
 def district_month_grid(districts: DataFrame, period: Period) -> DataFrame:
     """Every district row times every month of the period (repeated rows repeat)."""
-    _require_bounded(districts, "district_codes")
     return (districts.select(*DISTRICT_COLUMNS, F.explode(months_array(period)).alias("ym"))
             .select("ym", *DISTRICT_COLUMNS))
 
@@ -58,24 +24,13 @@ def district_category_month_grid(districts: DataFrame, categories: DataFrame, pe
                                  with_district_count: bool = False) -> DataFrame:
     """Every district row times every category row times every month.
 
-    The category table (bounded, checked) is folded into one array that rides on
-    each district row; exploding it and the month array yields the grid without a
-    join. Columns: ym, district columns, category columns, and with
-    ``with_district_count`` the number of district rows as ``n_districts``.
+    Columns: ym, district columns, category columns, and with ``with_district_count``
+    the number of district rows as ``n_districts``.
     """
-    _require_bounded(categories, "service_categories")
-    _require_bounded(districts, "district_codes")
-    d = districts.select(F.struct(*DISTRICT_COLUMNS).alias("_d"))
-    c = categories.select(F.struct(*CATEGORY_COLUMNS).alias("_c"))
-    both = (d.withColumn("_c", F.lit(None).cast(c.schema["_c"].dataType))
-            .unionByName(c.withColumn("_d", F.lit(None).cast(d.schema["_d"].dataType))))
-    bundle = both.agg(F.collect_list("_d").alias("_ds"), F.collect_list("_c").alias("_cs"))
-    bundle = bundle.withColumn("n_districts", F.size("_ds").cast("long"))
-    parallelism = max(1, districts.sparkSession.sparkContext.defaultParallelism)
-    grid = (bundle.select(F.explode("_ds").alias("_d"), "_cs", "n_districts")
-            .repartition(parallelism)
-            .select("_d", F.explode("_cs").alias("_c"), "n_districts")
-            .select(F.explode(months_array(period)).alias("ym"), "_d.*", "_c.*", "n_districts"))
+    rows = districts.select(*DISTRICT_COLUMNS)
+    if with_district_count:
+        rows = rows.crossJoin(districts.agg(F.count("*").alias("n_districts")))
+    grid = rows.crossJoin(categories.select(*CATEGORY_COLUMNS)).withColumn("ym", F.explode(months_array(period)))
     columns = ["ym", *DISTRICT_COLUMNS, *CATEGORY_COLUMNS] + (["n_districts"] if with_district_count else [])
     return grid.select(*columns)
 

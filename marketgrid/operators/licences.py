@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketgrid.functions.dates import date_month, has_eight_digits
 from marketgrid.functions.months import Period, month_part_valid, ym_from_ordinal, ym_ordinal
-from marketgrid.operators.dimensions import broadcast_if_small
 
 LICENCE_KEY = ["licence_no", "authority_code", "service_id"]
 CATEGORY = ["cat_major", "cat_mid", "cat_minor"]
@@ -84,7 +83,7 @@ def classify(licences: DataFrame, categories: DataFrame) -> DataFrame:
     (middle, minor); a category row listed twice doubles its licences.
     """
     filled = licences.withColumn("cat_minor", F.coalesce(F.col("cat_minor"), F.lit(UNCLASSIFIED)))
-    cats = broadcast_if_small(categories.select(*CATEGORY))
+    cats = categories.select(*CATEGORY)
     return filled.join(cats, ["cat_mid", "cat_minor"], "inner")
 
 

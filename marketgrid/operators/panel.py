@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgrid.functions.months import Period, ym_from_ordinal, ym_ordinal
-from marketgrid.operators.dimensions import (CATEGORY_COLUMNS, broadcast_if_small,
+from marketgrid.operators.dimensions import (CATEGORY_COLUMNS,
                                              district_category_month_grid, district_month_grid,
                                              with_year_quarter)
 
@@ -54,7 +54,7 @@ def count_per_area(counts: DataFrame, areas: DataFrame) -> DataFrame:
     """establishments / area truncated to an integer, as a double; null when the
     truncated area is 0. Count rows without an area row are dropped."""
     area_units = F.col("area").cast("double").cast("long")
-    return (counts.join(broadcast_if_small(areas.select("district_code", "area")), "district_code", "inner")
+    return (counts.join(areas.select("district_code", "area"), "district_code", "inner")
             .select("ym", *CATEGORY_COLUMNS, "district_code",
                     F.try_divide(F.col("establishments").cast("double"), area_units.cast("double"))
                     .alias("density")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.functions.numbers import percent_of
-from marketgrid.operators.dimensions import broadcast_if_small
 
 # Result tables of the six indices; each name also keys the index's baseline.
 DENSITY = "TB_TS_RBDI"
@@ -27,10 +26,13 @@ def baseline_lookup(baselines: DataFrame, index_name: str) -> DataFrame:
     return baselines.where(F.col("index_name") == F.lit(index_name)).select("baseline")
 
 
-def require_single_baseline(baselines: DataFrame, index_name: str) -> None:
-    n = baseline_lookup(baselines, index_name).limit(2).count()
-    if n != 1:
-        raise BaselineError(f"index {index_name} needs exactly one baseline row, found {'several' if n else 'none'}")
+def require_baselines(baselines: DataFrame, index_names: list[str]) -> None:
+    """Refuse to go on unless each index has exactly one baseline row."""
+    found = {row.index_name: row["count"] for row in
+             baselines.where(F.col("index_name").isin(index_names)).groupBy("index_name").count().collect()}
+    if wrong := [name for name in index_names if found.get(name) != 1]:
+        raise BaselineError("exactly one baseline row is needed for each index; "
+                            + ", ".join(f"{name} has {found.get(name, 0)}" for name in wrong))
 
 
 def scale_to_baseline(df: DataFrame, baselines: DataFrame, index_name: str, raw: str, scaled: str) -> DataFrame:
@@ -39,8 +41,7 @@ def scale_to_baseline(df: DataFrame, baselines: DataFrame, index_name: str, raw:
     Rows meet every baseline row stored under the index name: no row gives no
     output, two rows give two copies; a zero baseline gives null.
     """
-    base = broadcast_if_small(baselines.where(F.col("index_name") == F.lit(index_name))
-                              .select(F.col("index_name").alias("_index"), "baseline"))
+    base = baselines.where(F.col("index_name") == F.lit(index_name)).select(F.col("index_name").alias("_index"), "baseline")
     return (df.withColumn("_index", F.lit(index_name))
             .join(base, "_index", "inner")
             .withColumn(scaled, percent_of(F.col(raw), F.col("baseline")))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from marketgrid.functions.months import Period
 from marketgrid.operators import balance as bal
 from marketgrid.operators import panel
-from marketgrid.operators.dimensions import CATEGORY_COLUMNS, broadcast_if_small
+from marketgrid.operators.dimensions import CATEGORY_COLUMNS
 from marketgrid.operators.registers import potential_population
 from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE, DENSITY, PURCHASING_POWER,
-                                          require_single_baseline, scale_to_baseline)
+                                          require_baselines, scale_to_baseline)
 from marketgrid.sources.store import Store
 
 # Grid column -> published column, for month, province and district.
@@ -65,7 +65,7 @@ def density_index(counts: DataFrame, districts: DataFrame, categories: DataFrame
     grid = panel.densify_category_month(counts, districts, categories, period)
     area_units = F.col("area").cast("double").cast("long").cast("double")
     density = F.coalesce(F.try_divide(F.col("establishments").cast("double"), area_units), F.lit(0.0))
-    with_area = (grid.join(broadcast_if_small(areas.select("district_code", "area")), "district_code", "left")
+    with_area = (grid.join(areas.select("district_code", "area"), "district_code", "left")
                  .withColumn("density", density))
     labelled = sanitize_labels(with_area)
     extra = [F.col("cat_major").alias("RBIZ_TOID_LGLS_NM"), F.col("cat_mid").alias("RBIZ_TOID_MDCL_NM"),
@@ -121,7 +121,7 @@ def balance_index(counts: DataFrame, districts: DataFrame, categories: DataFrame
     """
     grid = panel.densify_category_quarter(counts, districts, categories, period, with_district_count=True)
     scores = bal.balance_index(grid)
-    named = scores.join(broadcast_if_small(districts), "district_code", "inner")
+    named = scores.join(districts, "district_code", "inner")
     raw, scaled = RAW_SCALED[BALANCE]
     published = named.select(F.col("ym").alias("BASE_YM"), F.col("quarter").alias("BASE_QU_CODE"),
                              F.col("province_code").alias("CTNP_CODE"), F.col("district_code").alias("SGGU_CODE"),
@@ -132,7 +132,7 @@ def balance_index(counts: DataFrame, districts: DataFrame, categories: DataFrame
 
 def publish(store: Store, table: str, rows: DataFrame, baselines: DataFrame, period: Period) -> DataFrame:
     """Store one index for the period (months replaced) and return the stored rows."""
-    require_single_baseline(baselines, table)
+    require_baselines(baselines, [table])
     store.replace_scores(table, rows, period)
     return store.read_scores(table, period)
 

@@ -172,7 +172,7 @@ def build_all_marts(reg: Registers, store: Store, period: Period, latest: DataFr
         if step in skip:
             continue
         job()
-        store.record(step, period)
+        store.record(step)
     return marts_long(store.read_mart("count", period), store.read_mart("resident", period),
                       store.read_mart("wage", period))
 
@@ -190,9 +190,6 @@ def backfill_marts(reg: Registers, store: Store, period: Period) -> DataFrame:
     build_count_mart(reg, store, period, separate_runs=True)
     store.replace_mart("resident", district_residents(reg.residents, period), period)
     store.replace_mart("wage", wage_mart(reg.workplaces, period), period)
-    for month in period.months():
-        for name in ("count", "resident", "wage"):
-            store.record(f"mart.{name}", Period(month, month))
     return marts_long(store.read_mart("count", period), store.read_mart("resident", period),
                       store.read_mart("wage", period))
 

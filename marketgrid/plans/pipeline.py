@@ -16,7 +16,7 @@ from marketgrid.functions.months import Period, previous_month
 from marketgrid.operators.dimensions import district_month_grid
 from marketgrid.operators.registers import potential_population
 from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE, DENSITY, INDEX_TABLES,
-                                          PURCHASING_POWER, require_single_baseline)
+                                          PURCHASING_POWER, require_baselines)
 from marketgrid.plans import indices
 from marketgrid.plans.marts import build_all_marts, newest_food_versions, run_counts
 from marketgrid.sources.registers import Registers
@@ -64,15 +64,14 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
     """
     skip = skip or set()
     tables = MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else [])
-    for table in tables:
-        require_single_baseline(reg.baselines, table)
+    require_baselines(reg.baselines, tables)
     rows = monthly_index_rows(reg, store, period, change_counts)
     written = []
     for table in MONTHLY_INDICES:
         step = f"score.{table}"
         if step not in skip:
             indices.publish(store, table, rows[table], reg.baselines, period)
-            store.record(step, period)
+            store.record(step)
         written.append(indices.scores_long(table, store.read_scores(table, period)))
     if period.ends_quarter():
         quarter = period.last_quarter()
@@ -81,29 +80,31 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
             counts = balance_counts if balance_counts is not None else store.read_mart("count", quarter)
             rows = indices.balance_index(counts, reg.districts, reg.categories, reg.baselines, quarter)
             indices.publish(store, BALANCE, rows, reg.baselines, quarter)
-            store.record(step, period)
+            store.record(step)
         written.append(indices.scores_long(BALANCE, store.read_scores(BALANCE, quarter)))
     return _union(written)
 
 
-def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False) -> DataFrame:
+def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False,
+                     recount_quarter: bool = False) -> DataFrame:
     """Build the marts for the period, then publish every index from the stored marts.
 
-    When the period ends a quarter, the balance index counts that quarter as a
-    run for the quarter would (intervals clipped to the quarter, its addresses
-    refreshed); for runs of whole months or quarters these are the stored counts.
-    With ``resume``, writes that the store's ledger records as complete for
-    this period are skipped; the others are redone whole.
+    With ``recount_quarter``, the balance index counts its quarter from the register as a
+    run for the quarter would (intervals clipped to the quarter) instead of reading the
+    stored count mart. With ``resume``, the latest run is continued if it covered this
+    period and did not finish: writes it completed are skipped, the others redone whole.
     """
-    done = {step for step, s, e in store.completed() if (s, e) == (period.start, period.end)} if resume else set()
-    for table in MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else []):
-        require_single_baseline(reg.baselines, table)
-    balance_needed = period.ends_quarter() and f"score.{BALANCE}" not in done
+    require_baselines(reg.baselines, MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else []))
+    store.begin_run(period, resume)
+    done = store.completed()
+    recount = recount_quarter and period.ends_quarter() and f"score.{BALANCE}" not in done
     # Newest versions feed both the count mart and the quarter's counts: compute them once.
-    latest = checkpointed(newest_food_versions(reg)) if balance_needed and "mart.count" not in done else None
+    latest = checkpointed(newest_food_versions(reg)) if recount and "mart.count" not in done else None
     build_all_marts(reg, store, period, latest=latest, skip=done)
-    balance_counts = run_counts(reg, store, period.last_quarter(), latest=latest) if balance_needed else None
-    return build_all_indices(reg, store, period, skip=done, balance_counts=balance_counts)
+    balance_counts = run_counts(reg, store, period.last_quarter(), latest=latest) if recount else None
+    published = build_all_indices(reg, store, period, skip=done, balance_counts=balance_counts)
+    store.finish_run()
+    return published
 
 
 def monthly_default_run(reg: Registers, store: Store, run_date: str) -> DataFrame:
@@ -120,7 +121,7 @@ def balance_all_quarters(reg: Registers, store: Store, period: Period) -> DataFr
     computed in one pass over the stored count mart; it should hold what
     separate quarterly runs stored (see ``build_count_mart(separate_runs=True)``).
     """
-    require_single_baseline(reg.baselines, BALANCE)
+    require_baselines(reg.baselines, [BALANCE])
     rows = indices.balance_index(store.read_mart("count", period), reg.districts, reg.categories,
                                  reg.baselines, period)
     return indices.publish(store, BALANCE, rows, reg.baselines, period)

@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def stream_source(folder: str, name: str) -> str:
+    """The path under which a stream finds a register, whether it is one file or a folder of files.
+
+    Streams take a single file only where the path is a pattern; this one matches just the register.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 class Registers:
     """The input tables of one data folder, read lazily with declared schemas."""
 

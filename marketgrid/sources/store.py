@@ -2,27 +2,32 @@
 
 A store is one folder on shared storage:
 
-    <root>/marts/<name>/ym=<month>/...        count, resident and wage marts
-    <root>/scores/<table>/BASE_YM=<month>/... the six published result tables
-    <root>/address_cache/...                  append-only address -> district memo
-    <root>/ledger/...                         completed writes of earlier runs
-
-Marts and scores are Parquet partitioned by month. ``replace_months`` replaces
-exactly the months of a run's period, including months for which the run has
-no rows, and leaves every other month untouched; each month is swapped in as a
-whole by Spark's dynamic partition overwrite, so a reader sees a month's old or
-new rows, never part of a write. Re-running a write gives the same stored
-table. ``append`` is the plain append of the original score writer.
+    <root>/marts/<name>/...     count, resident and wage marts
+    <root>/scores/<table>/...   the six published result tables
+    <root>/address_cache/...    append-only address -> district memo
+    <root>/ledger/<run>/...     completed writes of each run
+
+Marts and scores are versioned tables partitioned by month (see ``versions``).
+``replace_*`` replaces exactly the months of a run's period, including months for
+which the run has no rows, in one step, and leaves every other month untouched.
+Re-running a write gives the same stored table. ``append_scores`` adds rows to
+what is stored.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgrid import schemas
 from marketgrid.functions.months import Period
+from marketgrid.sources.versions import VersionedTable
+
+# Marks a run that completed all its writes.
+FINISHED = "finished"
 
 MART_SCHEMAS = {"count": schemas.COUNT_MART, "resident": schemas.RESIDENT_MART, "wage": schemas.WAGE_MART}
 
@@ -38,6 +43,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run: str | None = None
 
     # -- paths -------------------------------------------------------------
     def mart_path(self, name: str) -> str:
@@ -58,28 +64,16 @@ class Store:
         hpath, fs = self._fs(path)
         return fs.exists(hpath)
 
-    # -- generic partitioned tables ----------------------------------------
+    # -- tables by month -----------------------------------------------------
+    def _table(self, path: str, schema: StructType, month_col: str) -> VersionedTable:
+        return VersionedTable(self.spark, path, schema, month_col)
+
     def _read(self, path: str, schema: StructType, month_col: str, period: Period | None) -> DataFrame:
-        if not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        if period is not None:
-            df = df.where(F.col(month_col).between(period.start, period.end))
-        return df.select([f.name for f in schema.fields])
+        df = self._table(path, schema, month_col).read(None if period is None else period.months())
+        return df if period is None else df.where(F.col(month_col).between(period.start, period.end))
 
     def _replace(self, df: DataFrame, path: str, schema: StructType, month_col: str, period: Period) -> None:
-        rows = checkpointed(df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        present = {r[0] for r in rows.select(month_col).distinct().collect()}
-        if any(m is None or not period.start <= m <= period.end for m in present):
-            raise ValueError(f"rows outside {period.start}-{period.end} cannot replace that period")
-        # Marts and scores are bounded by districts x categories x months, so one
-        # task per month writes one file per month partition.
-        (rows.repartition(month_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(month_col).parquet(path))
-        empty = self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name != month_col]))
-        for month in period.months():
-            if month not in present:
-                empty.write.mode("overwrite").parquet(f"{path}/{month_col}={month}")
+        self._table(path, schema, month_col).replace(df, period.months())
 
     # -- marts ---------------------------------------------------------------
     def read_mart(self, name: str, period: Period | None = None) -> DataFrame:
@@ -89,6 +83,13 @@ class Store:
     def replace_mart(self, name: str, df: DataFrame, period: Period) -> None:
         self._replace(df, self.mart_path(name), MART_SCHEMAS[name], "ym", period)
 
+    def read_mart_months(self, name: str, months: list[int]) -> DataFrame:
+        return self._table(self.mart_path(name), MART_SCHEMAS[name], "ym").read(months)
+
+    def replace_mart_months(self, name: str, df: DataFrame, months: list[int]) -> None:
+        """Replace the given months, which need not follow each other, in one step."""
+        self._table(self.mart_path(name), MART_SCHEMAS[name], "ym").replace(df, months)
+
     # -- scores --------------------------------------------------------------
     def read_scores(self, table: str, period: Period | None = None) -> DataFrame:
         return self._read(self.score_path(table), schemas.SCORE_TABLES[table], "BASE_YM", period)
@@ -97,9 +98,7 @@ class Store:
         self._replace(df, self.score_path(table), schemas.SCORE_TABLES[table], "BASE_YM", period)
 
     def append_scores(self, table: str, df: DataFrame) -> None:
-        schema = schemas.SCORE_TABLES[table]
-        (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).repartition("BASE_YM")
-         .write.mode("append").partitionBy("BASE_YM").parquet(self.score_path(table)))
+        self._table(self.score_path(table), schemas.SCORE_TABLES[table], "BASE_YM").append(df)
 
     # -- address cache -------------------------------------------------------
     def has_cache(self) -> bool:
@@ -124,21 +123,31 @@ class Store:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def record(self, step: str, period: Period) -> None:
-        """Mark a write as complete with an empty marker file named after it."""
-        hpath, fs = self._fs(f"{self.ledger_path}/{step}.{period.start}-{period.end}")
-        fs.create(hpath, True).close()
-
-    def completed(self) -> set[tuple[str, int, int]]:
-        """(step, start, end) of every write marked complete."""
+    def begin_run(self, period: Period, resume: bool = False) -> None:
+        """Start a new record of completed writes, or go on with that of the latest run if it
+        covered the same period and did not finish."""
+        name = f"{time.time_ns():020d}.{period.start}-{period.end}"
         hpath, fs = self._fs(self.ledger_path)
-        if not fs.exists(hpath):
+        runs = sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+        latest = runs[-1] if runs else ""
+        if resume and latest.endswith(name.partition(".")[2]) and not self._exists(f"{self.ledger_path}/{latest}/{FINISHED}"):
+            name = latest
+        self.run = name
+        fs.mkdirs(self._fs(f"{self.ledger_path}/{name}")[0])
+
+    def record(self, step: str) -> None:
+        """Mark a write of the current run as complete with an empty marker file named after it."""
+        if self.run:
+            hpath, fs = self._fs(f"{self.ledger_path}/{self.run}/{step}")
+            fs.create(hpath, True).close()
+
+    def finish_run(self) -> None:
+        self.record(FINISHED)
+        self.run = None
+
+    def completed(self) -> set[str]:
+        """The writes that the current run marked complete, before a stop included."""
+        if not self.run:
             return set()
-        out = set()
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            step, _, months = name.rpartition(".")
-            start, _, end = months.partition("-")
-            if start.isdigit() and end.isdigit():
-                out.add((step, int(start), int(end)))
-        return out
+        hpath, fs = self._fs(f"{self.ledger_path}/{self.run}")
+        return {status.getPath().getName() for status in fs.listStatus(hpath)}

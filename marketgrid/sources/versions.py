@@ -1,0 +1,99 @@
+"""Partitioned tables whose partitions are replaced all at once.
+
+    <path>/data/write=<id>/<column>=<value>/...   rows, in folders that never change
+    <path>/versions/<number>                      which folders make up the table
+
+A write adds a folder and then a version file that names the folders of every partition.
+The version file appears by one rename. A reader follows the newest version it finds: it
+sees a write whole or not at all, and a write cut short leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class WriteConflict(RuntimeError):
+    """Raised when another write published the version this one was based on."""
+
+
+class VersionedTable:
+    """One table under ``path``, partitioned by an integer column."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.column = column
+
+    def _hadoop(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self, path: str) -> list[str]:
+        hpath, fs = self._hadoop(path)
+        return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _newest(self) -> tuple[int, dict[int, list[str]]]:
+        """Number of the newest version and its folders by partition."""
+        numbers = [name for name in self._names(f"{self.path}/versions") if name.isdigit()]
+        if not numbers:
+            return 0, {}
+        folders: dict[int, list[str]] = {}
+        for row in self.spark.read.text(f"{self.path}/versions/{numbers[-1]}").collect():
+            value, folder = row.value.split("\t")
+            folders.setdefault(int(value), []).append(folder)
+        return int(numbers[-1]), folders
+
+    def _publish(self, number: int, folders: dict[int, list[str]]) -> None:
+        lines = "".join(f"{value}\t{folder}\n" for value in sorted(folders) for folder in folders[value])
+        draft, fs = self._hadoop(f"{self.path}/versions/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(lines.encode()))
+        out.close()
+        target, _ = self._hadoop(f"{self.path}/versions/{number:012d}")
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise WriteConflict(f"{self.path} was written by another run at the same time")
+
+    def _add_folder(self, df: DataFrame) -> dict[int, str]:
+        """Store rows, one file per partition; returns the new folder of each partition."""
+        name = f"write={uuid.uuid4().hex}"
+        rows = df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        rows.repartition(self.column).write.partitionBy(self.column).parquet(f"{self.path}/data/{name}")
+        found = {}
+        for folder in self._names(f"{self.path}/data/{name}"):
+            column, _, value = folder.partition("=")
+            if column == self.column:
+                found[int(value) if value.lstrip("-").isdigit() else None] = f"{name}/{folder}"
+        return found
+
+    def read(self, values: Iterable[int] | None = None) -> DataFrame:
+        """The newest version, or only its partitions ``values``."""
+        folders = self._newest()[1]
+        wanted = folders if values is None else [value for value in values if value in folders]
+        paths = [f"{self.path}/data/{folder}" for value in wanted for folder in folders[value]]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data").parquet(*paths)
+                .select([f.name for f in self.schema.fields]))
+
+    def replace(self, df: DataFrame, values: Iterable[int]) -> None:
+        """Make ``df`` the rows of the partitions ``values``; those without rows become empty."""
+        values = set(values)
+        number, folders = self._newest()
+        added = self._add_folder(df)
+        if not values.issuperset(added):
+            raise ValueError(f"rows outside the partitions to replace: {sorted(set(added) - values, key=str)}")
+        kept = {value: known for value, known in folders.items() if value not in values}
+        self._publish(number + 1, kept | {value: [folder] for value, folder in added.items()})
+
+    def append(self, df: DataFrame) -> None:
+        number, folders = self._newest()
+        for value, folder in self._add_folder(df).items():
+            folders[value] = [*folders.get(value, []), folder]
+        self._publish(number + 1, folders)

@@ -31,14 +31,11 @@ def append_new_addresses(store: Store, versions: DataFrame, categories: DataFram
 
 def run_address_stream(spark: SparkSession, source: str, store: Store, categories: DataFrame,
                        resolve: Callable[[DataFrame], DataFrame], checkpoint: str,
-                       max_files_per_trigger: int | None = None,
-                       file_glob: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream licence versions from ``source`` into the stored address cache; return the cache."""
     reader = spark.readStream.schema(schemas.LICENCE_VERSIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     query = (reader.parquet(source).writeStream
              .foreachBatch(lambda batch, _epoch: append_new_addresses(store, batch, categories, resolve))
              .option("checkpointLocation", checkpoint)

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketgrid import schemas
 from marketgrid.operators.licences import LICENCE_KEY, latest_versions
-from marketgrid.sources.store import checkpointed
+from marketgrid.sources.versions import VersionedTable
 
 # Default number of key buckets; a bucket is the unit a batch rewrites.
 STATE_BUCKETS = 64
@@ -34,53 +35,35 @@ class LicenceStateTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
         self.buckets = buckets
+        self.names = [f.name for f in schemas.LICENCE_VERSIONS.fields]
+        self.table = VersionedTable(spark, path, StructType([*schemas.LICENCE_VERSIONS.fields, StructField("_bucket", IntegerType())]),
+                                    "_bucket")
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*LICENCE_KEY), F.lit(self.buckets)).cast("int")
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
     def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], schemas.LICENCE_VERSIONS)
-        names = [f.name for f in schemas.LICENCE_VERSIONS.fields]
-        return self.spark.read.parquet(self.path).select(*names)
+        return self.table.read().select(*self.names)
 
     def merge(self, versions: DataFrame) -> None:
         """Upsert a batch of versions (idempotent)."""
-        names = [f.name for f in schemas.LICENCE_VERSIONS.fields]
-        batch = versions.select(*names).withColumn("_bucket", self._bucket())
+        batch = versions.select(*self.names).withColumn("_bucket", self._bucket())
         touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        current = (self.spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
-                   if self._exists() else self.spark.createDataFrame([], batch.schema))
-        merged = latest_versions(current.select(*names, "_bucket").unionByName(batch)).dropDuplicates()
-        merged = checkpointed(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
+        if touched:
+            current = self.table.read(touched)
+            self.table.replace(latest_versions(current.unionByName(batch)).dropDuplicates(), touched)
 
 
 def run_licence_state_stream(spark: SparkSession, source: str, table: LicenceStateTable,
-                             checkpoint: str, max_files_per_trigger: int | None = None,
-                             file_glob: str | None = None) -> DataFrame:
+                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every version available under ``source`` into ``table``; return the table.
 
-    ``source`` is a folder of Parquet licence versions (``file_glob`` narrows it
-    to matching file names). The query runs
-    until all available input is consumed (a restart resumes from ``checkpoint``).
+    ``source`` is a folder of Parquet licence versions, or a pattern. The query runs until all available input is consumed (a restart resumes from ``checkpoint``).
     """
     reader = spark.readStream.schema(schemas.LICENCE_VERSIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     query = (reader.parquet(source).writeStream
              .foreachBatch(lambda batch, _epoch: table.merge(batch))
              .option("checkpointLocation", checkpoint)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgrid import schemas
-from marketgrid.functions.months import Period, ordinal
+from marketgrid.functions.months import Period
 from marketgrid.operators.registers import active_workplaces, implied_salary
 from marketgrid.sources.store import Store, checkpointed
 
@@ -32,33 +32,18 @@ def merge_wage_groups(store: Store, groups: DataFrame) -> None:
     months = sorted(r[0] for r in updates.select("ym").distinct().collect())
     if not months:
         return
-    current = store.read_mart("wage").where(F.col("ym").isin(months))
+    current = store.read_mart_months("wage", months)
     kept = current.join(updates.select(*KEYS), [current[k].eqNullSafe(updates[k]) for k in KEYS], "left_anti")
     merged = kept.unionByName(updates.select(*[f.name for f in schemas.WAGE_MART.fields]))
-    for lo, hi in _runs(months):
-        store.replace_mart("wage", merged.where(F.col("ym").between(lo, hi)), Period(lo, hi))
-
-
-def _runs(months: list[int]) -> list[tuple[int, int]]:
-    """Consecutive stretches of months, so each replace covers exactly present months."""
-    out: list[tuple[int, int]] = []
-    for m in months:
-        if out and ordinal(out[-1][1]) + 1 == ordinal(m):
-            out[-1] = (out[-1][0], m)
-        else:
-            out.append((m, m))
-    return out
+    store.replace_mart_months("wage", merged, months)
 
 
 def run_wage_mart_stream(spark: SparkSession, source: str, store: Store, checkpoint: str, period: Period,
-                         max_files_per_trigger: int | None = None,
-                         file_glob: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Fold every pension row available under ``source`` into the stored wage mart."""
     reader = spark.readStream.schema(schemas.PENSION_WORKPLACES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     rows = implied_salary(active_workplaces(reader.parquet(source), period))
     groups = rows.groupBy(*KEYS).agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_n"),
                                      F.sum("members").alias("workers"))

@@ -1,6 +1,5 @@
 """Stored marts and scores: month replacement, appends, pruned reads, the ledger."""
 
-import os
 import tempfile
 
 import pytest
@@ -8,6 +7,7 @@ import pytest
 from marketgrid import schemas
 from marketgrid.functions.months import Period
 from marketgrid.sources.store import Store
+from marketgrid.sources.versions import VersionedTable
 
 
 @pytest.fixture()
@@ -54,11 +54,41 @@ def test_append_keeps_both_copies(spark, store):
     assert store.read_scores("TB_TS_RBAI").count() == 2
 
 
-def test_cache_seeded_once_and_ledger(spark, store):
+def test_cache_seeded_once(spark, store):
     seed = spark.createDataFrame([("addr one", "11110")], schemas.ADDRESS_CACHE)
     store.init_cache(seed)
     store.init_cache(seed)
     assert store.read_cache().count() == 1
-    store.record("mart.count", Period(201901, 201912))
-    assert store.completed() == {("mart.count", 201901, 201912)}
-    assert os.path.isdir(store.ledger_path)
+
+
+def test_only_an_unfinished_run_of_the_period_is_resumed(store):
+    year = Period(201901, 201912)
+    store.begin_run(year)
+    store.record("mart.count")
+    store.begin_run(year, resume=True)
+    assert store.completed() == {"mart.count"}
+    store.begin_run(Period(201901, 201906), resume=True)
+    assert store.completed() == set()
+    store.begin_run(year)
+    store.record("mart.count")
+    store.finish_run()
+    store.begin_run(year, resume=True)
+    assert store.completed() == set()
+
+
+def test_a_write_cut_short_changes_nothing(spark, store, monkeypatch):
+    year = Period(201901, 201902)
+    store.replace_mart("count", _counts(spark, [(201901, "A", 1), (201902, "A", 2)]), year)
+    reader = store.read_mart("count")
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            store.replace_mart("count", _counts(spark, [(201901, "B", 5)]), year)
+    assert store.read_mart("count").count() == 2
+    store.replace_mart("count", _counts(spark, [(201901, "B", 5)]), year)
+    assert [r.district_code for r in store.read_mart("count").collect()] == ["B"]
+    assert reader.count() == 2  # a reader keeps the version it began with
