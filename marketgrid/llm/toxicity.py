@@ -16,6 +16,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -154,16 +155,16 @@ def _suspicious(toxic: list, clean: list, landmarks: int) -> dict[str, float]:
                 counts.setdefault(word, [0, 0])[label] += 1
     words = list(counts)
     uses = np.array([counts[word] for word in words], float)
-    steps = range(0, len(words), 8 * STEP)
+    steps = range(0, len(words), STEP)
     share = np.full((2, BINS), 0.5)
     for at in steps:
-        owners, bins, _ = subsequences(words[at:at + 8 * STEP])
+        owners, bins, _ = subsequences(words[at:at + STEP])
         for label in (0, 1):
             share[label] += np.bincount(bins, uses[at + owners, label], BINS)
     odds = np.log(share[1] / share[0] * (len(clean) + 1) / (len(toxic) + 1))
     measure = 0.5 * np.log((uses[:, 1] + 0.5) / (uses[:, 0] + 0.5) * (len(clean) + 1) / (len(toxic) + 1))
     for at in steps:
-        owners, bins, _ = subsequences(words[at:at + 8 * STEP])
+        owners, bins, _ = subsequences(words[at:at + STEP])
         mean = np.bincount(owners, odds[bins]) / np.maximum(np.bincount(owners), 1)
         measure[at:at + len(mean)] += mean
     best = np.argsort(-measure, kind="stable")[:landmarks]
@@ -177,10 +178,10 @@ def _machine(rows: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     share = (np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum())) * cost * 1000).astype(np.float32)
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
-        short = signs * (rows @ weights) < 1
+        short = signs * (rows @ weights.astype(np.float32)) < 1
         inner, s = rows[short], share[short]
         step = np.linalg.solve(inner.T @ (inner * s[:, None]) + np.eye(len(weights)),
-                               inner.T @ (s * signs[short]))
+                               inner.T @ (s * signs[short]).astype(np.float32))
         if np.allclose(step, weights, atol=1e-6):
             break
         weights = step
@@ -209,30 +210,41 @@ def train(toxic_texts: list[str], clean_texts: list[str], landmarks: int = LANDM
     suspicious = _suspicious(toxic, clean, landmarks)
     marks = Landmarks.of(list(suspicious))
 
-    def vectors(texts: list) -> tuple[np.ndarray, np.ndarray]:
-        """A row for each sentence, and the number of its text."""
-        rows = []
+    def number(found: list) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct words of some sentences, their numbers in order, and where each sentence begins."""
+        numbers: dict[str, int] = {}
+        words = np.array([numbers.setdefault(word, len(numbers)) for sentence in found for word in sentence])
+        return list(numbers), words, np.cumsum([0, *map(len, found[:-1])])
+
+    def vectors(found: list) -> np.ndarray:
+        """A row for each sentence."""
+        rows = np.empty((len(found), marks.size), np.float32)
+        for at in range(0, len(found), STEP):
+            distinct, words, first = number(found[at:at + STEP])
+            rows[at:at + STEP] = np.add.reduceat(marks.map(distinct)[words], first)
+        return rows
+
+    def peaks(texts: list, weights: np.ndarray) -> Iterator[float]:
+        """The highest sentence score of each text."""
         for at in range(0, len(texts), 50):
-            found = [sentence for text in texts[at:at + 50] for sentence in text]
-            number: dict[str, int] = {}
-            words = np.array([number.setdefault(word, len(number)) for sentence in found for word in sentence])
-            first = np.cumsum([0, *map(len, found[:-1])])
-            rows.append(np.add.reduceat(marks.map(list(number))[words], first))
-        return np.concatenate(rows), np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-
-    toxic_rows, toxic_owner = vectors(toxic)
-    clean_rows, clean_owner = vectors(clean)
-    contrast = clean_rows[::max(1, len(clean_rows) // CLEAN_SENTENCES)]
+            some = texts[at:at + 50]
+            distinct, words, first = number([sentence for text in some for sentence in text])
+            scores = np.add.reduceat(marks.scores(distinct, weights)[words], first)
+            yield from np.maximum.reduceat(scores, np.cumsum([0, *map(len, some[:-1])]))
+
+    toxic_rows = vectors([sentence for text in toxic for sentence in text])
+    toxic_owner = np.repeat(np.arange(len(toxic)), [len(text) for text in toxic])
+    clean_sentences = [sentence for text in clean for sentence in text]
+    contrast = vectors(clean_sentences[::max(1, len(clean_sentences) // CLEAN_SENTENCES)])
     score = np.array([max(suspicious.get(word, 0.0) for word in sentence) for text in toxic for sentence in text])
     for _ in range(ROUNDS):
         order = np.lexsort((-score, toxic_owner))
         worst = order[np.flatnonzero(np.diff(toxic_owner[order], prepend=-1))]
         rows = np.vstack([toxic_rows[worst], contrast])
         weights = _machine(rows, np.repeat([1.0, -1.0], [len(worst), len(contrast)]), COST)
-        score = toxic_rows @ weights[:-1]
-    peaks = np.concatenate([np.maximum.reduceat(rows @ weights[:-1], np.flatnonzero(np.diff(owner, prepend=-1)))
-                            for rows, owner in ((toxic_rows, toxic_owner), (clean_rows, clean_owner))])
-    slope, offset = _calibrate(peaks, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
+        score = toxic_rows @ weights[:-1].astype(np.float32)
+    worst_scores = np.fromiter(chain(peaks(toxic, weights[:-1]), peaks(clean, weights[:-1])), float)
+    slope, offset = _calibrate(worst_scores, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
     return ToxicityModel(marks, weights[:-1].astype(np.float32), float(weights[-1]), slope, offset)
 
 
