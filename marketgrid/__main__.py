@@ -32,6 +32,8 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--end", help="last month, yyyyMM")
     parser.add_argument("--run-date", help="run date yyyy-MM-dd (monthly command)")
     parser.add_argument("--resume", action="store_true", help="skip writes a stopped run completed")
+    parser.add_argument("--use-gazetteer", action="store_true",
+                        help="resolve new addresses by the gazetteer, not by stored search responses")
     args = parser.parse_args(argv)
     if args.command == "monthly" and not args.run_date:
         parser.error("monthly needs --run-date")
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parse(argv)
     spark = build_session()
     checkpoint_root(spark)
-    registers, store = Registers(spark, args.registers), Store(spark, args.store)
+    registers = Registers(spark, args.registers, use_gazetteer=args.use_gazetteer)
+    store = Store(spark, args.store)
     if args.command == "monthly":
         result = pipeline.monthly_default_run(registers, store, args.run_date)
     else:

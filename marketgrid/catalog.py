@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from marketgrid import schemas
 from marketgrid.functions.months import Period
 from marketgrid.operators import addresses as addr_ops
-from marketgrid.operators import approx, balance, licences, panel, quality, registers, scaling
+from marketgrid.operators import approx, balance, licences, panel, quality, registers, scaling, survival
 from marketgrid.operators.licences import CATEGORY, DOCUMENTED, LICENCE_KEY
-from marketgrid.plans import indices, marts, pipeline
+from marketgrid.plans import indices, marts, pipeline, upkeep
 from marketgrid.session import run_folder
 from marketgrid.streaming.addresses import run_address_stream
 from marketgrid.streaming.licence_state import LicenceStateTable, run_licence_state_stream
@@ -191,6 +191,12 @@ def licence_churn_by_district(spark: SparkSession, folder: str) -> DataFrame:
     return panel.licence_churn(establishment_month_detail(spark, folder), PERIOD)
 
 
+def licence_survival_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """How long food businesses opened in 2016-2021 last, per district."""
+    trimmed, cache = _refreshed(*_setup(spark, folder, "licence_survival_by_district"), REGISTER_SPAN)
+    return survival.survival_by_district(addr_ops.attach_district(trimmed, cache), REGISTER_SPAN)
+
+
 def active_licences_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active licences per district and month."""
     return approx.active_licences_approx(establishment_month_detail(spark, folder))
@@ -496,15 +502,13 @@ def balance_all_quarters(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.balance_all_quarters(reg, store, PERIOD)
 
 
-def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """All six raw indices side by side per district and month of 2019-2020.
+def _index_rows(reg: Registers, store: Store, baselines: DataFrame) -> dict[str, DataFrame]:
+    """The rows of all six indices for 2019-2020, by result table.
 
     The newest versions are computed once and the cache refreshed once, for the
     widest interval set (2018-2020, which contains the 2019-2020 sets); the
     three count marts the indices need are then derived from them.
     """
-    reg, store = _setup(spark, folder, "district_scorecard")
-    scaling.require_baselines(reg.baselines, scaling.INDEX_TABLES)
     store.init_cache(reg.address_cache)
     latest = checkpointed(marts.newest_food_versions(reg))
     history_intervals = checkpointed(marts.licence_intervals(latest, reg, HISTORY))
@@ -514,31 +518,74 @@ def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     history = marts.establishment_counts(history_intervals, cache)
     quarterly = marts.establishment_counts(checkpointed(marts.run_intervals(latest, reg, PERIOD)), cache)
     wages, residents = _wages(reg), _residents(reg)
-    monthly = {
+    return {
         scaling.DENSITY: indices.density_index(counts, reg.districts, reg.categories, reg.areas,
-                                               reg.baselines, PERIOD),
+                                               baselines, PERIOD),
         scaling.CATCHMENT: indices.catchment_index(wages, residents,
                                                    registers.potential_population(reg.potential, PERIOD),
-                                                   reg.districts, reg.baselines, PERIOD),
-        scaling.PURCHASING_POWER: indices.purchasing_power_index(wages, reg.districts, reg.baselines, PERIOD),
-        scaling.ACTIVITY: indices.activity_index(counts, residents, wages, reg.districts, reg.baselines, PERIOD),
-        scaling.CHANGE: indices.change_index(history, reg.districts, reg.baselines, PERIOD),
+                                                   reg.districts, baselines, PERIOD),
+        scaling.PURCHASING_POWER: indices.purchasing_power_index(wages, reg.districts, baselines, PERIOD),
+        scaling.ACTIVITY: indices.activity_index(counts, residents, wages, reg.districts, baselines, PERIOD),
+        scaling.CHANGE: indices.change_index(history, reg.districts, baselines, PERIOD),
+        scaling.BALANCE: indices.balance_index(quarterly, reg.districts, reg.categories, baselines, PERIOD),
     }
-    balance_rows = indices.balance_index(quarterly, reg.districts, reg.categories, reg.baselines, PERIOD)
-    return pipeline.district_scorecard(monthly, balance_rows, reg.districts, PERIOD)
+
+
+def district_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """All six raw indices side by side per district and month of 2019-2020."""
+    reg, store = _setup(spark, folder, "district_scorecard")
+    scaling.require_baselines(reg.baselines, scaling.INDEX_TABLES)
+    rows = _index_rows(reg, store, reg.baselines)
+    return pipeline.district_scorecard(rows, rows[scaling.BALANCE], reg.districts, PERIOD)
+
+
+# -- upkeep of stored tables -------------------------------------------------------
+
+def calibrate_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """The baseline of each index, stored anew: its largest raw value in 2019-2020."""
+    reg, store = _setup(spark, folder, "calibrate_baselines")
+    # Raw values do not depend on the baseline that published rows are scaled by.
+    unscaled = spark.createDataFrame([(table, 1.0) for table in scaling.INDEX_TABLES], schemas.INDEX_BASELINES)
+    return upkeep.calibrate_baselines(store, _index_rows(reg, store, unscaled))
+
+
+def revise_count_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of 2019-2020 that change when the licence versions loaded since 2021-07 arrive."""
+    reg, store = _setup(spark, folder, "revise_count_mart")
+    marts.build_count_mart(Registers(spark, folder, loaded_before="2021-07-01 00:00:00"), store, PERIOD)
+    return upkeep.revise_count_mart(reg, store, PERIOD)
+
+
+def repair_failed_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The count mart of 2019-2020 before and after the gazetteer resolves failed addresses."""
+    reg, store = _setup(spark, folder, "repair_failed_addresses")
+    marts.build_count_mart(reg, store, PERIOD)
+    return upkeep.repair_failed_addresses(reg, store, PERIOD)
+
+
 
 
 # -- quality ---------------------------------------------------------------------
 
 def validate_licence_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence date values that yield no valid month, per row and column."""
-    return quality.bad_licence_dates(Registers(spark, folder).licences)
+    """Licence date values that yield no valid month, per row and column, as stored in quarantine."""
+    reg, store = _setup(spark, folder, "validate_licence_dates")
+    return store.replace_quarantine("licence_dates", quality.bad_licence_dates(reg.licences))
 
 
 def validate_pension_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Pension rows that cannot feed the wage mart, with the first fault."""
-    reg = Registers(spark, folder)
-    return quality.faulty_pension_rows(reg.workplaces, reg.districts)
+    """Pension rows that cannot feed the wage mart, with the first fault, as stored in quarantine."""
+    reg, store = _setup(spark, folder, "validate_pension_rows")
+    return store.replace_quarantine("pension_rows", quality.faulty_pension_rows(reg.workplaces, reg.districts))
+
+
+def account_for_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """How many licences reach the count mart of 2019-2020, and where the others are lost."""
+    reg, store = _setup(spark, folder, "account_for_licences")
+    store.init_cache(reg.address_cache)
+    latest = checkpointed(marts.newest_food_versions(reg))
+    marts.refresh_cache(store, marts.licence_intervals(latest, reg, PERIOD), marts.register_resolver(reg))
+    return quality.licence_outcomes(latest, reg.categories, store.read_cache(), PERIOD)
 
 
 def check_reference_tables(spark: SparkSession, folder: str) -> DataFrame:

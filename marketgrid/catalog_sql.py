@@ -721,6 +721,66 @@ yoy AS (SELECT n.district_code, CASE WHEN p.v IS NULL OR p.v = 0 THEN CAST(n.v A
 
 MONTHLY_DEFAULT_RUN = _monthly_default_run(202012)
 
+# Each newest version gets a number in its licence_no, so that it can be followed step by step.
+ACCOUNT_FOR_LICENCES = "WITH " + _counts_ctes(S, E).replace("latest AS (", "latest AS MATERIALIZED (", 1).replace(
+    "SELECT * EXCLUDE (rk) FROM",
+    "SELECT * EXCLUDE (rk) REPLACE (licence_no || chr(1) || row_number() OVER () AS licence_no) FROM", 1) + """
+SELECT authority_code,
+       CASE WHEN licence_no NOT IN (SELECT licence_no FROM classified) THEN 'not_food'
+            WHEN licence_no NOT IN (SELECT licence_no FROM iv0 WHERE last0 IS NOT NULL) THEN 'no_end'
+            WHEN licence_no NOT IN (SELECT licence_no FROM intervals) THEN 'outside_period'
+            WHEN licence_no NOT IN (SELECT licence_no FROM attached) THEN 'no_district'
+            WHEN licence_no NOT IN (SELECT licence_no FROM detail) THEN 'no_month'
+            ELSE 'counted' END AS outcome,
+       count(*) AS versions,
+       count(DISTINCT (split_part(licence_no, chr(1), 1), authority_code, service_id)) AS licences
+FROM latest GROUP BY ALL"""
+
+LICENCE_SURVIVAL_BY_DISTRICT = f"""WITH {_intervals_cte(201601, 202112)}, {REFRESHED_CTE}, {ATTACHED_CTE},
+opened AS (
+  SELECT district_code, (last_ym // 100 - first_ym // 100) * 12 + last_ym % 100 - first_ym % 100 AS duration,
+         last_ym < 202112 AS closed
+  FROM attached WHERE first_ym > 201601 AND {_valid('first_ym')} AND {_valid('last_ym')}),
+since AS (SELECT district_code, unnest(range(max(duration) + 1)) AS months FROM opened GROUP BY district_code),
+risk AS (
+  SELECT s.district_code, s.months, count(*) AS at_risk, count(*) FILTER (WHERE o.closed AND o.duration = s.months) AS closures
+  FROM since s JOIN opened o ON o.district_code = s.district_code AND o.duration >= s.months GROUP BY ALL)
+SELECT r.district_code, CAST(r.months AS INTEGER) AS months, r.at_risk, r.closures,
+       (SELECT product(1 - p.closures / p.at_risk) FROM risk p
+        WHERE p.district_code = r.district_code AND p.months <= r.months) AS survival
+FROM risk r"""
+
+CALIBRATE_BASELINES = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS index_name, CAST(max({raw}) AS DOUBLE) AS baseline FROM ({sql})" for table, raw, sql in (
+        ("TB_TS_RBDI", "RBIZ_TOID_DST_IDEX", PUBLISH_DENSITY_INDEX),
+        ("TB_TS_RBBPI", "RBIZ_TOID_BHD_PUL_IDEX", PUBLISH_CATCHMENT_INDEX),
+        ("TB_TS_PPI", "PTT_PURCP_IDEX", PUBLISH_PURCHASING_POWER_INDEX),
+        ("TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", PUBLISH_ACTIVITY_INDEX),
+        ("TB_TS_RBCRI", "RBIZ_TOID_CHG_RT_IDEX", PUBLISH_CHANGE_INDEX),
+        ("TB_TS_RBBI", "RBIZ_TOID_BALN_IDEX", BALANCE_ALL_QUARTERS)))
+
+
+def _side_by_side(old: str, new: str) -> str:
+    key = f"ym, {CATS}, district_code"
+    return (f"SELECT {key}, coalesce(o.establishments, 0) AS before, coalesce(n.establishments, 0) AS after "
+            f"FROM ({old}) o FULL JOIN ({new}) n USING ({key})")
+
+
+REVISE_COUNT_MART = "SELECT * FROM (" + _side_by_side(
+    ESTABLISHMENT_COUNTS.replace("FROM licence_versions", "FROM licence_versions WHERE registered_at IS NULL "
+                                 "OR registered_at < TIMESTAMP '2021-07-01 00:00:00'"),
+    ESTABLISHMENT_COUNTS) + ") WHERE before <> after"
+
+REPAIR_FAILED_ADDRESSES = _side_by_side(ESTABLISHMENT_COUNTS, f"""WITH {_intervals_cte(S, E)}, {REFRESHED_CTE},
+failures AS (SELECT DISTINCT addr FROM cache_after WHERE coalesce(district_code, '') = ''),
+{CLEAN_CTE.replace("FROM uncached", "FROM failures")}, {GAZETTEER_CTE},
+repaired AS (
+  SELECT c.addr, CASE WHEN coalesce(c.district_code, '') = '' THEN g.district_code ELSE c.district_code END AS district_code
+  FROM cache_after c LEFT JOIN gresolved g ON g.addr = c.addr),
+{ATTACHED_CTE.replace("cache_after", "repaired")}, {_calendar_cte(S, E)},
+detail AS ({_expand('attached', f'{CATS}, district_code')})
+SELECT ym, {CATS}, district_code, count(*) AS establishments FROM detail GROUP BY ALL""")
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -793,4 +853,9 @@ REFERENCE_SQL = {
     "district_scorecard": DISTRICT_SCORECARD,
     "backfill_marts_by_month": BACKFILL_MARTS_BY_MONTH,
     "monthly_default_run": MONTHLY_DEFAULT_RUN,
+    "account_for_licences": ACCOUNT_FOR_LICENCES,
+    "licence_survival_by_district": LICENCE_SURVIVAL_BY_DISTRICT,
+    "calibrate_baselines": CALIBRATE_BASELINES,
+    "revise_count_mart": REVISE_COUNT_MART,
+    "repair_failed_addresses": REPAIR_FAILED_ADDRESSES,
 }

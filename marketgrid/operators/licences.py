@@ -88,15 +88,20 @@ def classify(licences: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def operating_intervals(licences: DataFrame, period: Period, suspension: str = CODED) -> DataFrame:
+    """The rows of :func:`interval_bounds` that operate within the period: those with a last
+    month that is not before the first."""
+    return interval_bounds(licences, period, suspension).where(F.col("first_ym") <= F.col("last_ym"))
+
+
+def interval_bounds(licences: DataFrame, period: Period, suspension: str = CODED) -> DataFrame:
     """Each licence's first and last operating month within the period, and at
     most one suspension gap, from the month columns of :func:`with_months`.
 
     first: the permit month when it is after the period start, else the start.
     last: the first that applies of: the suspension start (when neither a
     suspension end nor a reopening month is known), the closure, the
-    cancellation, the period end for a business trading normally. Rows with no
-    last month are dropped, the rest capped at the period end; rows whose first
-    month is after their last are dropped.
+    cancellation, the period end for a business trading normally; it is null where
+    none applies, and never after the period end.
 
     The gap starts at the suspension start when that is not after the
     suspension end or the reopening month. It ends at the reopening month when
@@ -120,14 +125,11 @@ def operating_intervals(licences: DataFrame, period: Period, suspension: str = C
                           | (reopen.isNotNull() & (susp_start <= reopen))), susp_start)
     return (licences
             .withColumn("first_ym", first)
-            .withColumn("last_ym", last)
-            .where(F.col("last_ym").isNotNull())
-            .withColumn("last_ym", F.least(F.col("last_ym"), e))
+            .withColumn("last_ym", F.when(last.isNotNull(), F.least(last, e)))
             .withColumn("gap_start_ym", gap_start)
             .withColumn("gap_end_ym", F.when(
                 F.col("gap_start_ym").isNotNull(),
-                F.when(reopen.isNotNull() & (reopen >= susp_start), reopen).otherwise(fallback)))
-            .where(F.col("first_ym") <= F.col("last_ym")))
+                F.when(reopen.isNotNull() & (reopen >= susp_start), reopen).otherwise(fallback))))
 
 
 def prepare_intervals(latest: DataFrame, categories: DataFrame, period: Period,
@@ -198,6 +200,13 @@ def active_month(ym: Column, gap_start: Column, gap_end: Column) -> Column:
                        F.lit(False))
 
 
+def has_active_month(first: Column, last: Column, gap_start: Column, gap_end: Column) -> Column:
+    """Whether :func:`expand_active_months` gives the interval any month."""
+    months = F.sequence(ym_ordinal(first), ym_ordinal(last))
+    return F.when(interval_is_expandable(first, last, gap_start, gap_end),
+                  F.exists(months, lambda o: active_month(ym_from_ordinal(o), gap_start, gap_end))).otherwise(False)
+
+
 def expand_active_months(intervals: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per interval row and active month ``ym``; suspended months left out.
 

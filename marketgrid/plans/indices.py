@@ -16,7 +16,6 @@ from marketgrid.functions.months import Period
 from marketgrid.operators import balance as bal
 from marketgrid.operators import panel
 from marketgrid.operators.dimensions import CATEGORY_COLUMNS
-from marketgrid.operators.registers import potential_population
 from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE, DENSITY, PURCHASING_POWER,
                                           require_baselines, scale_to_baseline)
 from marketgrid.sources.store import Store
@@ -39,8 +38,6 @@ RAW_SCALED = {
     BALANCE: ("RBIZ_TOID_BALN_IDEX", "RBIZ_TOID_BALN_STDZ_IDEX"),
 }
 
-INDEX_LONG_COLUMNS = ["index_name", "ym", "district_code", "cat_major", "cat_mid", "cat_minor", "raw", "scaled"]
-
 ESTABLISHMENTS = "establishments"
 CATEGORIES = "categories"
 
@@ -147,7 +144,3 @@ def scores_long(table: str, scores: DataFrame) -> DataFrame:
     return scores.select(F.lit(table).alias("index_name"), F.col("BASE_YM").alias("ym"),
                          F.col("SGGU_CODE").alias("district_code"), *cats,
                          F.col(raw).cast("double").alias("raw"), F.col(scaled).cast("double").alias("scaled"))
-
-
-def potential_for(reg_potential: DataFrame, period: Period) -> DataFrame:
-    return potential_population(reg_potential, period)

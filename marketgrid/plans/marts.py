@@ -29,9 +29,6 @@ from marketgrid.operators.registers import district_residents, wage_mart
 from marketgrid.sources.registers import Registers
 from marketgrid.sources.store import Store, checkpointed
 
-MART_LONG_COLUMNS = ["mart", "ym", "district_code", "cat_major", "cat_mid", "cat_minor", "value", "mean_salary"]
-
-
 # Licence columns the interval and address logic reads.
 INTERVAL_INPUTS = LICENCE_KEY + ["cat_mid", "cat_minor", "status", "road_addr", "lot_addr",
                                  "permit", "cancel", "closed", "susp_start", "susp_end", "reopen"]
@@ -58,7 +55,12 @@ def lookup_resolver(hits: DataFrame) -> Resolver:
 
 def gazetteer_resolver(gazetteer: DataFrame) -> Resolver:
     """Resolve ``addr`` rows offline by the longest gazetteer prefix of the cleaned text."""
-    return lambda new: addresses.resolve_by_gazetteer(addresses.clean_addresses(new), gazetteer)
+    return lambda new: addresses.resolve_by_gazetteer(checkpointed(addresses.clean_addresses(new)), gazetteer)
+
+
+def register_resolver(reg: Registers) -> Resolver:
+    """The way of resolving new addresses that was chosen for these registers."""
+    return gazetteer_resolver(reg.gazetteer) if reg.use_gazetteer else lookup_resolver(reg.lookup_hits)
 
 
 def new_cache_rows(trimmed: DataFrame, cache: DataFrame, resolve: Resolver) -> DataFrame:
@@ -81,7 +83,7 @@ def run_counts(reg: Registers, store: Store, period: Period, latest: DataFrame |
     would store them, refreshing the cache with those runs' addresses."""
     latest = latest if latest is not None else newest_food_versions(reg)
     trimmed = checkpointed(run_intervals(latest, reg, period))
-    refresh_cache(store, trimmed, lookup_resolver(reg.lookup_hits))
+    refresh_cache(store, trimmed, register_resolver(reg))
     return establishment_counts(trimmed, store.read_cache())
 
 
@@ -115,22 +117,26 @@ def run_intervals(latest: DataFrame, reg: Registers, period: Period, suspension:
     return addresses.trim_addresses(licences.monthly_run_intervals(latest, reg.categories, period, suspension))
 
 
-def build_count_mart(reg: Registers, store: Store, period: Period, suspension: str = CODED,
-                     latest: DataFrame | None = None, separate_runs: bool = False) -> DataFrame:
-    """Refresh the address cache, then store the count mart for the period
-    (its months replaced) and return the stored rows.
+def period_counts(reg: Registers, store: Store, period: Period, suspension: str = CODED,
+                  latest: DataFrame | None = None, separate_runs: bool = False) -> DataFrame:
+    """Refresh the address cache with the period's addresses; return the period's count mart rows.
 
     With ``separate_runs`` the months hold what one-month or one-quarter runs
-    would have stored (intervals clipped per run, not to the whole period).
+    would give (intervals clipped per run, not to the whole period).
     """
     store.init_cache(reg.address_cache)
     latest = latest if latest is not None else newest_food_versions(reg)
     intervals = (run_intervals(latest, reg, period, suspension) if separate_runs
                  else licence_intervals(latest, reg, period, suspension))
     trimmed = checkpointed(intervals)
-    refresh_cache(store, trimmed, lookup_resolver(reg.lookup_hits))
-    counts = establishment_counts(trimmed, store.read_cache())
-    store.replace_mart("count", counts, period)
+    refresh_cache(store, trimmed, register_resolver(reg))
+    return establishment_counts(trimmed, store.read_cache())
+
+
+def build_count_mart(reg: Registers, store: Store, period: Period, suspension: str = CODED,
+                     latest: DataFrame | None = None, separate_runs: bool = False) -> DataFrame:
+    """Store the counts of :func:`period_counts`, the period's months replaced, and return the stored rows."""
+    store.replace_mart("count", period_counts(reg, store, period, suspension, latest, separate_runs), period)
     return store.read_mart("count", period)
 
 
@@ -192,12 +198,3 @@ def backfill_marts(reg: Registers, store: Store, period: Period) -> DataFrame:
     store.replace_mart("wage", wage_mart(reg.workplaces, period), period)
     return marts_long(store.read_mart("count", period), store.read_mart("resident", period),
                       store.read_mart("wage", period))
-
-
-def backfill_marts_sequential(reg: Registers, store: Store, period: Period) -> DataFrame:
-    """The same backfill as literal monthly runs, one after another (slow; for checks)."""
-    latest = checkpointed(newest_food_versions(reg))
-    for month in period.months():
-        build_all_marts(reg, store, Period(month, month), latest=latest)
-    return marts_long(store.read_mart("count", period), store.read_mart("resident", period),
-                      store.read_mart("wage", period))

@@ -69,6 +69,12 @@ COUNT_MART = _struct(("ym", I), ("cat_major", S), ("cat_mid", S), ("cat_minor",
 RESIDENT_MART = _struct(("ym", I), ("district_code", S), ("residents", L))
 WAGE_MART = _struct(("ym", I), ("district_code", S), ("mean_salary", D), ("workers", L))
 
+# Register values and rows that the jobs cannot use.
+QUARANTINE = {
+    "licence_dates": _struct(("licence_no", S), ("authority_code", S), ("service_id", S), ("column", S), ("value", S)),
+    "pension_rows": _struct(("row_id", L), ("reason", S)),
+}
+
 _GEO = (("BASE_YM", I), ("CTNP_CODE", S), ("SGGU_CODE", S), ("CTNP_NM", S), ("SGGU_NM", S))
 
 # Published result tables, keyed by the table name that also keys the baseline.

@@ -30,18 +30,29 @@ def stream_source(folder: str, name: str) -> str:
 
 
 class Registers:
-    """The input tables of one data folder, read lazily with declared schemas."""
+    """The input tables of one data folder, read lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``loaded_before`` (a timestamp as text) shows the licence register as it stood then.
+    With ``use_gazetteer``, mart jobs resolve new addresses by the gazetteer instead of
+    stored search responses.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, loaded_before: str | None = None, use_gazetteer: bool = False):
         self.spark = spark
         self.folder = folder
+        self.loaded_before = loaded_before
+        self.use_gazetteer = use_gazetteer
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     @property
     def licences(self) -> DataFrame:
-        return self.table("licence_versions")
+        versions = self.table("licence_versions")
+        if self.loaded_before is None:
+            return versions
+        registered_at = F.col("registered_at")
+        return versions.where(registered_at.isNull() | (registered_at < F.lit(self.loaded_before).cast("timestamp_ntz")))
 
     @property
     def workplaces(self) -> DataFrame:

@@ -4,10 +4,12 @@ A store is one folder on shared storage:
 
     <root>/marts/<name>/...     count, resident and wage marts
     <root>/scores/<table>/...   the six published result tables
-    <root>/address_cache/...    append-only address -> district memo
+    <root>/address_cache/...    address -> district memo
+    <root>/baselines/...        the largest value of each index
+    <root>/quarantine/<name>/.. register rows and values that the jobs cannot use
     <root>/ledger/<run>/...     completed writes of each run
 
-Marts and scores are versioned tables partitioned by month (see ``versions``).
+All tables are versioned (see ``versions``), marts and scores by month.
 ``replace_*`` replaces exactly the months of a run's period, including months for
 which the run has no rows, in one step, and leaves every other month untouched.
 Re-running a write gives the same stored table. ``append_scores`` adds rows to
@@ -100,22 +102,42 @@ class Store:
     def append_scores(self, table: str, df: DataFrame) -> None:
         self._table(self.score_path(table), schemas.SCORE_TABLES[table], "BASE_YM").append(df)
 
+    # -- baselines and quarantine ----------------------------------------------
+    def _replaced(self, path: str, schema: StructType, rows: DataFrame) -> DataFrame:
+        table = VersionedTable(self.spark, f"{self.root}/{path}", schema)
+        table.replace(rows)
+        return table.read()
+
+    def replace_baselines(self, rows: DataFrame) -> DataFrame:
+        """Store new baselines in place of the old ones and return them as stored."""
+        return self._replaced("baselines", schemas.INDEX_BASELINES, rows)
+
+    def replace_quarantine(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a quarantine table in place of the last one and return it as stored."""
+        return self._replaced(f"quarantine/{name}", schemas.QUARANTINE[name], rows)
+
     # -- address cache -------------------------------------------------------
+    @property
+    def _cache(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.cache_path, schemas.ADDRESS_CACHE)
+
     def has_cache(self) -> bool:
-        return self._exists(self.cache_path)
+        return self._cache.exists()
 
     def init_cache(self, initial: DataFrame) -> None:
         """Seed the stored cache once; later calls leave it as it is."""
         if not self.has_cache():
-            initial.select("addr", "district_code").write.mode("errorifexists").parquet(self.cache_path)
+            self._cache.replace(initial)
 
     def read_cache(self) -> DataFrame:
-        if not self.has_cache():
-            return self.spark.createDataFrame([], schemas.ADDRESS_CACHE)
-        return self.spark.read.schema(schemas.ADDRESS_CACHE).parquet(self.cache_path)
+        return self._cache.read()
 
     def append_cache(self, rows: DataFrame) -> None:
-        rows.select("addr", "district_code").write.mode("append").parquet(self.cache_path)
+        self._cache.append(rows)
+
+    def replace_cache(self, rows: DataFrame) -> None:
+        """Store ``rows``, which may be computed from the cache itself, in its place."""
+        self._cache.replace(rows)
 
     # -- ledger of completed writes --------------------------------------------
     def _fs(self, path: str):

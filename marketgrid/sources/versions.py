@@ -1,4 +1,4 @@
-"""Partitioned tables whose partitions are replaced all at once.
+"""Stored tables whose rows, or partitions, are replaced all at once.
 
     <path>/data/write=<id>/<column>=<value>/...   rows, in folders that never change
     <path>/versions/<number>                      which folders make up the table
@@ -6,6 +6,7 @@
 A write adds a folder and then a version file that names the folders of every partition.
 The version file appears by one rename. A reader follows the newest version it finds: it
 sees a write whole or not at all, and a write cut short leaves the table as it was.
+A table without a partition column is one partition, number 0, without a folder level.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Appends that meet another write at the same moment are published again, this often.
+APPEND_ATTEMPTS = 20
+
+
 class WriteConflict(RuntimeError):
     """Raised when another write published the version this one was based on."""
 
 
 class VersionedTable:
-    """One table under ``path``, partitioned by an integer column."""
+    """One table under ``path``, whole or partitioned by an integer column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -64,6 +69,9 @@ class VersionedTable:
         """Store rows, one file per partition; returns the new folder of each partition."""
         name = f"write={uuid.uuid4().hex}"
         rows = df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.column is None:
+            rows.write.parquet(f"{self.path}/data/{name}")
+            return {0: name}
         rows.repartition(self.column).write.partitionBy(self.column).parquet(f"{self.path}/data/{name}")
         found = {}
         for folder in self._names(f"{self.path}/data/{name}"):
@@ -72,6 +80,9 @@ class VersionedTable:
                 found[int(value) if value.lstrip("-").isdigit() else None] = f"{name}/{folder}"
         return found
 
+    def exists(self) -> bool:
+        return self._newest()[0] > 0
+
     def read(self, values: Iterable[int] | None = None) -> DataFrame:
         """The newest version, or only its partitions ``values``."""
         folders = self._newest()[1]
@@ -82,7 +93,7 @@ class VersionedTable:
         return (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data").parquet(*paths)
                 .select([f.name for f in self.schema.fields]))
 
-    def replace(self, df: DataFrame, values: Iterable[int]) -> None:
+    def replace(self, df: DataFrame, values: Iterable[int] = (0,)) -> None:
         """Make ``df`` the rows of the partitions ``values``; those without rows become empty."""
         values = set(values)
         number, folders = self._newest()
@@ -93,7 +104,13 @@ class VersionedTable:
         self._publish(number + 1, kept | {value: [folder] for value, folder in added.items()})
 
     def append(self, df: DataFrame) -> None:
-        number, folders = self._newest()
-        for value, folder in self._add_folder(df).items():
-            folders[value] = [*folders.get(value, []), folder]
-        self._publish(number + 1, folders)
+        added = self._add_folder(df)
+        for attempt in range(APPEND_ATTEMPTS):
+            number, folders = self._newest()
+            for value, folder in added.items():
+                folders[value] = [*folders.get(value, []), folder]
+            try:
+                return self._publish(number + 1, folders)
+            except WriteConflict:
+                if attempt == APPEND_ATTEMPTS - 1:
+                    raise

@@ -14,11 +14,20 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def backfill_one_by_one(reg, store, period):
+    """The backfill as monthly runs, one after another."""
+    latest = checkpointed(marts.newest_food_versions(reg))
+    for month in period.months():
+        marts.build_all_marts(reg, store, Period(month, month), latest=latest)
+    return marts.marts_long(store.read_mart("count", period), store.read_mart("resident", period),
+                      store.read_mart("wage", period))
+
+
 def test_backfill_equals_monthly_runs(spark, data_root):
     reg = Registers(spark, os.path.join(data_root, "odd"))
     period = Period(201911, 202002)
     one_job = marts.backfill_marts(reg, Store(spark, tempfile.mkdtemp()), period)
-    sequential = marts.backfill_marts_sequential(reg, Store(spark, tempfile.mkdtemp()), period)
+    sequential = backfill_one_by_one(reg, Store(spark, tempfile.mkdtemp()), period)
     assert _rows(one_job) == _rows(sequential)
 
 
