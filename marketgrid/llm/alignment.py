@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ from marketgrid.llm.tables import row_key, stored
 BLOCK_WORDS = 25
 # Where a line ends, as a pattern that takes no character: the pieces make up the text again.
 LINE_END = r"(?<=\n)|(?<=[.!?])(?=[ \t])"
+# One such piece with its end: the same cut, found much faster than by looking back from every character.
+LINE = r"[^\n.!?]*+(?:[.!?](?![ \t])[^\n.!?]*+)*+(?:[\n.!?]|\Z)"
 LINES = "struct<lines:array<bigint>,places:array<int>,words:array<int>,seeds:array<bigint>>"
 SPANS = "array<struct<first:int,last:int>>"
 
@@ -122,32 +125,41 @@ def copied_blocks(early: list[int], early_words: list[int], late: list[int], lat
     return sorted(found)
 
 
+def _lists(ends: list[int], values: np.ndarray) -> pa.ListArray:
+    """One list per text, cut from the values of all texts in a row."""
+    return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(values))
+
+
+def _numbers(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), ">i8").astype(np.int64)
+
+
 def _read_lines(block_words: int):
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut = re.compile(LINE_END)
+        cut = re.compile(LINE)
         for texts in batches:
-            rows = []
+            lines, places, words, seeds = [], [], [], []
+            line_ends, seed_ends = [], []
             for text in texts:
-                lines, places, words = [], [], []
-                for place, line in enumerate(cut.split(text.as_py() or "")):
+                before = len(lines)
+                for place, line in enumerate(cut.findall(text.as_py() or "")):
                     if count := len(line.split()):
                         lines.append(xxhash.xxh64_digest(line.strip()))
                         places.append(place)
                         words.append(count)
-                seeds = {xxhash.xxh64_digest(b"".join(lines[start:end]))
-                         for start, end in enumerate(stretches(words, block_words))}
-                rows.append({"lines": list(map(_integer, lines)), "places": places, "words": words,
-                             "seeds": list(map(_integer, seeds))})
-            yield pa.array(rows, pa.struct([("lines", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())),
-                                            ("words", pa.list_(pa.int32())), ("seeds", pa.list_(pa.int64()))]))
+                own = lines[before:]
+                seeds += {xxhash.xxh64_digest(b"".join(own[start:end]))
+                          for start, end in enumerate(stretches(words[before:], block_words))}
+                line_ends.append(len(lines))
+                seed_ends.append(len(seeds))
+            yield pa.StructArray.from_arrays(
+                [_lists(line_ends, _numbers(lines)), _lists(line_ends, np.array(places, np.int32)),
+                 _lists(line_ends, np.array(words, np.int32)), _lists(seed_ends, _numbers(seeds))],
+                ["lines", "places", "words", "seeds"])
 
     return F.arrow_udf(read, LINES)
 
 
-def _integer(digest: bytes) -> int:
-    return int.from_bytes(digest, "big", signed=True)
-
-
 def _align(block_words: int):
     def align(early: pa.Array, early_words: pa.Array, late: pa.Array, late_words: pa.Array, places: pa.Array) -> pa.Array:
         found = []
