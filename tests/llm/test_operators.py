@@ -42,6 +42,23 @@ def test_compression_rejects_repetition_and_keeps_prose(documents):
     assert judged[90].n_repeat_words == 360
 
 
+def test_compression_limits_come_from_distinct_sound_texts(documents):
+    rng = random.Random("few")
+    sound = [(i, prose(i, 190)) for i in range(40)]
+    # Of few words, so that it compresses too well, but without a repeated stretch.
+    monotonous = (99, " ".join(rng.choice(WORDS[:12]) for _ in range(215)))
+    # Made-up junk of about the same length.
+    junk = [(100 + i, f"{i} " + "the same words again and again. " * 34) for i in range(30)]
+    judged = by_id(compression.judge_compression(documents(*sound, monotonous, *junk)))
+    assert judged[100].base_failed and not judged[99].base_failed
+    assert all(judged[i].kept for i in range(40)) and not judged[99].kept
+
+    # The limits are the same however many copies one text has.
+    table = documents(*sound, monotonous, *[(200 + i, monotonous[1]) for i in range(300)])
+    judged = by_id(compression.judge_compression(table))
+    assert all(judged[i].kept for i in range(40)) and not judged[99].kept and not judged[200].kept
+
+
 def test_repeats_equal_brute_force(documents, monkeypatch):
     texts = [PASSAGE, prose(1, 60) + PASSAGE + prose(2, 60), "x" * 700, prose(3, 100), PASSAGE[50:400], "é" * 150, None, "",
              prose(3, 100)]
