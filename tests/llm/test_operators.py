@@ -59,6 +59,19 @@ def test_compression_limits_come_from_distinct_sound_texts(documents):
     assert all(judged[i].kept for i in range(40)) and not judged[99].kept and not judged[200].kept
 
 
+def test_noise_at_the_end_of_a_text_is_found(documents):
+    rng = random.Random("noise")
+    # Made-up noise: random letters in words of eight.
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=8)) for _ in range(440))
+    long, short = prose("long", 10_000), prose("short", 1_100)
+    long = long[:len(long) // 4096 * 4096]
+    rows = [(i, prose(i, 1_000)) for i in range(30)] + [(90, long), (91, long + noise), (92, short[:4_000] + noise[:3_500])]
+    judged = by_id(compression.judge_compression(documents(*rows)))
+    assert judged[90].kept and not judged[91].kept
+    assert judged[91].chunk_low < 0.8 * judged[90].chunk_low
+    assert judged[92].chunk_low < 0.8 * judged[90].chunk_low and not judged[92].kept
+
+
 def test_repeats_equal_brute_force(documents, monkeypatch):
     texts = [PASSAGE, prose(1, 60) + PASSAGE + prose(2, 60), "x" * 700, prose(3, 100), PASSAGE[50:400], "é" * 150, None, "",
              prose(3, 100)]
