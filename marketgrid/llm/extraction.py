@@ -3,7 +3,9 @@
 Stripping the markup leaves one line per block element. Text that is no content (menus,
 forms, notices, comments and so on, by element, role or class) leaves an empty line, as
 does a line made of links. The text lengths of a sliding window of lines then surge where
-the article begins and dive where it ends; all text between is kept.
+the article begins and dive where it ends; all text between is kept. Article elements are
+a hint: where they hold most of a page's text, their edges bound what surges inside them,
+text that resumes in them after a dive belongs to them, and text elsewhere must surge higher.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,8 +78,8 @@ class _Lines:
                 self.found.append((text, max(0, len(text) - self.linked), in_article))
             self.pieces, self.linked = [], 0
 
-    def gap(self) -> None:
-        self.found.append(("", 0, False))
+    def gap(self, in_article: bool) -> None:
+        self.found.append(("", 0, in_article))
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
@@ -117,7 +120,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             at = _after_raw(page, at, name)
         elif name not in VOID and _is_beside(name, tag["attributes"], in_article > 0):
             lines.end(in_article > 0)
-            lines.gap()
+            lines.gap(in_article > 0)
             skipped, depth = name, 1
         elif name in CONTAINERS:
             in_article += 1
@@ -130,9 +133,9 @@ def _after_raw(page: str, at: int, name: str) -> int:
     return end.end() if end else len(page)
 
 
-def text_spans(lengths: list[int], surge: int) -> list[tuple[int, int]]:
-    """Line ranges that begin where a window of lines surges to ``surge`` characters and end
-    where the window dives to nothing."""
+def text_spans(lengths: list[int], surge: int, again: int) -> list[tuple[int, int]]:
+    """Line ranges that begin where a window of lines surges to ``surge`` characters, or to
+    ``again`` after the first, and end where the window dives to nothing."""
     spans, start = [], None
     blocks = [sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))]
     for i, block in enumerate(blocks):
@@ -143,20 +146,24 @@ def text_spans(lengths: list[int], surge: int) -> list[tuple[int, int]]:
                 start -= 1
         elif start is not None and not block:
             spans.append((start, i))
-            start = None
+            start, surge = None, again
     return spans + ([(start, len(lengths))] if start is not None else [])
 
 
 def main_text(page: str) -> str:
     lines = page_lines(page)
-    if any(inside for _, _, inside in lines):
-        # The page marks its article: every line in it counts in full, and none outside.
-        lengths, surge = [len(text) * inside for text, _, inside in lines], 1
-    else:
-        lengths = [length if 2 * length >= len(text) else 0 for text, length, _ in lines]
-        peak = max((sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))), default=0)
-        surge = max(1, min(SURGE_CHARS, peak // 2))
-    kept = [lines[i][0] for start, end in text_spans(lengths, surge) for i in range(start, end) if lengths[i]]
+    lengths = [length if 2 * length >= len(text) else 0 for text, length, _ in lines]
+    peak = max((sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))), default=0)
+    surge = max(1, min(SURGE_CHARS, peak // 2))
+    marked = 2 * sum(length for length, line in zip(lengths, lines, strict=True) if line[2]) > sum(lengths)
+    kept, at = [], 0
+    for in_article, run in groupby(lines, lambda line: marked and line[2]):
+        end = at + len(list(run))
+        least = max(surge, peak // 2) if marked and not in_article else surge
+        for first, last in text_spans(lengths[at:end], least, 1 if in_article else least):
+            # A line of links between the lines of a marked article is part of it.
+            kept += [lines[i][0] for i in range(at + first, at + last) if lengths[i] or in_article and lines[i][0]]
+        at = end
     return "\n\n".join(kept)
 
 

@@ -119,6 +119,18 @@ def test_page_text_keeps_the_article_only():
     assert extraction.main_text("") == "" and extraction.main_text("<p") == ""
 
 
+def test_article_elements_are_only_a_hint():
+    teaser = "<article><h2>Read on</h2><p>A teaser.</p></article>"
+    story = f"<div><p>{PASSAGE}</p><p>{PASSAGE[:200]}</p></div>"
+    gap = "<nav>Menu</nav>" * 3
+    assert extraction.main_text(teaser + gap + story) == f"{PASSAGE}\n\n{PASSAGE[:200].strip()}"
+    # Stray lines at the edges of an article that holds the text are not part of it; its own last words are.
+    page = f"<p>Page 1 of 1</p><article><p>{PASSAGE}</p>{gap}<p>The end.</p></article><p>All rights reserved</p>"
+    assert extraction.main_text(page) == f"{PASSAGE}\n\nThe end."
+    # Neither is what stands alone before its text begins.
+    assert extraction.main_text(f"<main><p>3 minutes</p>{gap}<p>{PASSAGE}</p></main>") == PASSAGE
+
+
 def test_copied_passages_go_from_the_later_document(documents):
     shared = prose("shared", 63)
     rows = [(31, f"Own start.\n{shared}\nOwn end."), (32, f"Other words {shared} Other end."), (33, prose(7, 90)),
