@@ -275,7 +275,7 @@ class _Scorer:
     def _forget(self) -> None:
         self.codes = Codes()
         self.stems: dict[str, float] = {"": 0.0}
-        self.scores, self.ends = np.empty(0), np.empty(0, bool)
+        self.scores, self.ends, self.counts = np.empty(0), np.empty(0, bool), np.empty(0, bool)
 
     def _learn(self) -> None:
         new, self.codes.new = self.codes.new, []
@@ -283,21 +283,27 @@ class _Scorer:
         unknown = list(set(plain).difference(self.stems))
         self.stems.update(zip(unknown, self.model.word_scores(unknown).tolist(), strict=True))
         self.scores = np.concatenate([self.scores, [self.stems[word] for word in plain]])
-        self.ends = np.concatenate([self.ends, [word.endswith(SENTENCE_END) for word in new]])
+        self.ends = np.concatenate([self.ends, np.array([word.endswith(SENTENCE_END) for word in new], bool)])
+        self.counts = np.concatenate([self.counts, np.array([bool(word) for word in plain], bool)])
 
     def worst(self, texts: list[str]) -> np.ndarray:
-        """The highest sentence score of each text; a sentence without words has 0."""
+        """The highest score of the ``sentences`` of each text; a text without words has 0."""
         if len(self.codes) > KNOWN_WORDS:
             self._forget()
-        split = (text.replace("\n", " \n ").split(" ") for text in texts)
+        # A mark that stands alone is no word and ends a sentence, as a line does.
+        split = (text.replace("\n", " . ").split() for text in texts)
         found = [np.fromiter(map(self.codes.__getitem__, words), np.int32, len(words)) for words in split]
         self._learn()
         worst = np.zeros(len(texts))
         for i, codes in enumerate(found):
-            begins = np.concatenate(([True], self.ends[codes[:-1]]))
-            begins[::SENTENCE_WORDS] = True
-            first = np.flatnonzero(begins)
-            worst[i] = np.add.reduceat(self.scores[codes], first).max()
+            counts = self.counts[codes]
+            words = codes[counts]
+            if len(words):
+                # The number of words before each one, and before its sentence.
+                before = np.cumsum(counts) - counts
+                sentence = np.maximum.accumulate(np.where(np.concatenate(([True], self.ends[codes[:-1]])), before, 0))
+                first = np.flatnonzero((before - sentence)[counts] % SENTENCE_WORDS == 0)
+                worst[i] = np.add.reduceat(self.scores[words], first).max()
         return worst
 
 

@@ -102,6 +102,17 @@ def test_toxicity_tolerates_endings_and_inserted_characters():
     assert (model.probability(scorer.worst(new)) >= 0.5).tolist() == [True, True, False, False]
 
 
+def test_texts_are_scored_by_the_sentences_of_training():
+    toxic = [prose(i, 40) + " glorpnik " + prose(-i, 30) for i in range(60)]
+    model = toxicity.train(toxic, [prose(1000 + i, 80) for i in range(80)])
+    insult = "ba glorpnik ko li"
+    texts = [insult.replace(" ", "\t"), insult, f"{prose(1, 7)}. {insult}", f"- {insult}\r\n\n* * *\n{prose(2, 45)}",
+             prose(3, 300).replace(" ", "\xa0\n", 20), "\t".join([prose(4, 25), "!", prose(5, 12)]), "...", "one"]
+    expected = [max((model.word_scores(sentence).sum() for sentence in toxicity.sentences(text, {})), default=0) for text in texts]
+    assert np.allclose(toxicity._Scorer(model).worst(texts), expected)
+    assert (model.probability(np.array(expected[:4])) >= 0.5).all()
+
+
 def test_toxicity_of_odd_rows(spark, documents):
     labels = spark.createDataFrame([(1, 1), (None, 0)], "doc_id bigint, toxic int")
     table = documents(*ODD)
