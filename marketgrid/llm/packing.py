@@ -1,8 +1,8 @@
 """Batches of documents of similar length with the least padding.
 
-Every document in a batch is padded to the length of its bucket. Dynamic programming over
-the histogram of all token counts places the bucket limits so that the padding of the
-whole corpus is smallest; batches then fill up to a budget of padded tokens per bucket.
+Every document in a batch is padded to the longest of its bucket. Dynamic programming over
+the histogram of all token counts, rounded up, places the bucket limits: they are optimal for
+the rounded lengths. Batches then fill up to a budget of padded tokens per bucket.
 """
 
 from __future__ import annotations
@@ -73,16 +73,18 @@ def bucket_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKET
 def pack(counted: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET) -> DataFrame:
     """One row per row of ``counted`` (doc_id, n_tokens): where it goes.
 
-    Columns: doc_id, n_tokens, bucket, padded_length, batch (number within the bucket) and
-    place (within the batch). A batch holds as many documents as fit the budget at the
+    Columns: doc_id, n_tokens, bucket, padded_length (that of the bucket's longest document,
+    at least 1), batch (number within the bucket) and place (within the batch). The bucket
+    limits pad least for lengths rounded up by ``rounded_length``. A batch holds as many documents as fit the budget at the
     bucket's length; a longer document has a batch of its own and stays whole. Null and
     repeated doc_ids each keep their row; a null n_tokens counts as 0; an empty table gives
     no rows; further columns are ignored.
     """
     rows = stored(counted.select("doc_id", F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"))
                   .withColumn("length", rounded_length(F.col("n_tokens"))), "packing-lengths")
-    histogram = sorted((row.length, row["count"]) for row in rows.groupBy("length").count().collect())
-    lengths, counts = (np.array(column, np.int64) for column in zip(*histogram, strict=True)) if histogram else ([], [])
+    histogram = sorted(map(tuple, rows.groupBy("length").agg(F.count("*"), F.max("n_tokens")).collect()))
+    lengths, counts, longest = ((np.array(column, np.int64) for column in zip(*histogram, strict=True))
+                                if histogram else ([], [], []))
     limits = bucket_limits(lengths, counts, buckets)
     filled = [int(counts[np.searchsorted(lengths, low, "right"):np.searchsorted(lengths, high, "right")].sum())
               for low, high in zip([0, *limits], limits, strict=False)] or [0]
@@ -97,7 +99,9 @@ def pack(counted: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_B
     starts = sizes.select("bucket", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     numbered = dealt.withColumn("n", F.row_number().over(
         Window.partitionBy("bucket", "slice").orderBy("doc_id", "n_tokens")) - 1)
-    padded = F.element_at(limit_list, F.col("bucket") + 1).cast("bigint")
+    # A limit is a length that occurs, so the longest document of that length is the bucket's.
+    padded_lengths = [max(1, int(longest[np.searchsorted(lengths, limit)])) for limit in limits] or [FINEST]
+    padded = F.element_at(F.array(*map(F.lit, padded_lengths)), F.col("bucket") + 1).cast("bigint")
     capacity = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / padded)).cast("bigint")
     number = F.col("start") + F.col("n")
     return numbered.join(starts, ["bucket", "slice"]).select(

@@ -252,6 +252,16 @@ def test_batches_hold_their_budget(spark):
     assert all(len(batch) * batch[0].padded_length <= 4096 or len(batch) == 1 for batch in batches.values())
 
 
+def test_buckets_are_padded_to_their_longest_document(spark):
+    counted = spark.createDataFrame([(i, 1 + i % 701) for i in range(2000)] + [(None, None), (1, 90_001)],
+                                    "doc_id bigint, n_tokens bigint")
+    longest, padded = {}, {}
+    for row in packing.pack(counted, buckets=4).collect():
+        longest[row.bucket] = max(longest.get(row.bucket, 0), row.n_tokens)
+        padded.setdefault(row.bucket, set()).add(row.padded_length)
+    assert padded == {bucket: {length} for bucket, length in longest.items()}
+
+
 def test_empty_tables(spark, documents):
     empty = documents((1, "a")).limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")
