@@ -14,12 +14,15 @@ from marketgrid.llm import (
     compression,
     decontamination,
     extraction,
+    languages,
     packing,
     repeats,
     simhash,
     token_store,
     toxicity,
     url_rules,
+    vector_codes,
+    whitening,
 )
 from marketgrid.llm.tables import read_table
 from marketgrid.llm.tokens import default_tokenizer
@@ -32,12 +35,21 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-FOLDS = 5
 
 
-def held_out(doc_id: str = "doc_id"):
-    """Whether a document belongs to the fold that no model learns from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0
+def fold(folds: int, doc_id: str = "doc_id"):
+    """The fold a document belongs to."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def held_out():
+    """Whether a document belongs to the fold that no toxicity model learns from."""
+    return fold(5) == 0
+
+
+def language_held_out():
+    """Whether a document belongs to the fold that no language profile learns from."""
+    return F.coalesce(fold(3) == 1, F.lit(False))
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -103,3 +115,27 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The length bucket and batch of every document."""
     return packing.pack(packing.token_counts(read_table(spark, folder, "documents"), default_tokenizer()))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles that never saw the held-out fold."""
+    documents = read_table(spark, folder, "documents")
+    model = languages.learn_languages(documents.filter(~language_held_out()))
+    marked = documents.select("doc_id", language_held_out().alias("held_out"), "text")
+    return languages.predict_languages(marked, model, keep=("held_out",)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in four bytes, what that loses, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding.
+
+    ``deviation`` is null where it needs more than 64 bits; ``exact_deviation`` always holds it.
+    """
+    turned = whitening.whiten(read_table(spark, folder, "embeddings")).withColumnRenamed("deviation", "exact_deviation")
+    return turned.select("vec_id", "component", "n", F.expr("try_cast(exact_deviation AS bigint)").alias("deviation"),
+                         "whitened", "explained", "identity_error", "exact_deviation")
