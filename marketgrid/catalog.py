@@ -22,7 +22,7 @@ from marketgrid.functions.months import Period
 from marketgrid.operators import addresses as addr_ops
 from marketgrid.operators import approx, balance, licences, panel, quality, registers, scaling, survival
 from marketgrid.operators.licences import CATEGORY, DOCUMENTED, LICENCE_KEY
-from marketgrid.plans import indices, marts, pipeline, upkeep
+from marketgrid.plans import indices, lookup, marts, pipeline, upkeep
 from marketgrid.session import run_folder
 from marketgrid.streaming.addresses import run_address_stream
 from marketgrid.streaming.licence_state import LicenceStateTable, run_licence_state_stream
@@ -151,6 +151,12 @@ def refresh_address_cache_gazetteer(spark: SparkSession, folder: str) -> DataFra
     return store.read_cache()
 
 
+def live_address_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """What the search service said about each uncached address: its district, why it has none, or
+    when to ask again."""
+    return lookup.look_up_new_addresses(*_setup(spark, folder, "live_address_lookup"), PERIOD)
+
+
 def attach_district(spark: SparkSession, folder: str) -> DataFrame:
     """Licence intervals with the district of their road (else lot) address."""
     reg, store = _setup(spark, folder, "attach_district")

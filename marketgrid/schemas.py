@@ -49,6 +49,8 @@ ADDRESS_CACHE = _struct(("addr", S), ("district_code", S))
 
 LOOKUP_HITS = _struct(("addr", S), ("alert", S), ("page_total", I), ("position", I), ("district_code", S))
 
+SEARCH_RESPONSES = _struct(("search_text", S), ("attempt", I), ("status", I), ("retry_after", I), ("body", S))
+
 REGISTERS = {
     "licence_versions": LICENCE_VERSIONS,
     "pension_workplaces": PENSION_WORKPLACES,
@@ -61,6 +63,7 @@ REGISTERS = {
     "gazetteer": GAZETTEER,
     "address_cache": ADDRESS_CACHE,
     "lookup_hits": LOOKUP_HITS,
+    "search_responses": SEARCH_RESPONSES,
 }
 
 # Stored marts.

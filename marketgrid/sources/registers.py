@@ -93,3 +93,7 @@ class Registers:
     @property
     def lookup_hits(self) -> DataFrame:
         return self.table("lookup_hits")
+
+    @property
+    def search_responses(self) -> DataFrame:
+        return self.table("search_responses")
