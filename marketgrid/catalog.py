@@ -12,6 +12,7 @@ the quarterly balance steps.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from marketgrid import schemas
 from marketgrid.functions.months import Period
 from marketgrid.operators import addresses as addr_ops
-from marketgrid.operators import approx, balance, licences, panel, quality, registers, scaling, survival
+from marketgrid.operators import approx, balance, licences, panel, periods, quality, registers, scaling, survival
 from marketgrid.operators.licences import CATEGORY, DOCUMENTED, LICENCE_KEY
 from marketgrid.plans import indices, lookup, marts, pipeline, upkeep
 from marketgrid.session import run_folder
@@ -107,6 +108,19 @@ def expand_active_months(spark: SparkSession, folder: str) -> DataFrame:
     return licences.expand_active_months(licence_operating_intervals(spark, folder))
 
 
+def licence_active_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every food licence's unbroken trading periods of 2016-2021, all its suspensions left out."""
+    reg = Registers(spark, folder)
+    intervals = licences.prepare_intervals(licences.latest_versions(reg.licences), reg.categories, REGISTER_SPAN, DOCUMENTED)
+    return periods.trading_periods(intervals, reg.licences)
+
+
+def premises_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """How long premises stood empty after a food business in 2016-2021, and which still do."""
+    trimmed, cache = _refreshed(*_setup(spark, folder, "premises_vacancies"), REGISTER_SPAN)
+    return periods.vacancies(trimmed, cache, REGISTER_SPAN)
+
+
 # -- addresses -----------------------------------------------------------------
 
 def trim_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,6 +436,11 @@ def build_count_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.build_count_mart(reg, store, PERIOD)
 
 
+def build_detail_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail mart job for 2019-2020: every active licence and month, as stored."""
+    return marts.build_detail_mart(*_setup(spark, folder, "build_detail_mart"), PERIOD)
+
+
 def build_resident_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The resident mart job for 2019-2020: stored rows."""
     reg, store = _setup(spark, folder, "build_resident_mart")
@@ -444,15 +463,17 @@ def build_all_indices(spark: SparkSession, folder: str) -> DataFrame:
     """All indices for 2019-2020 in long form: marts stored for 2019-2020, counts
     built for 2018-2020 for the change index and for 2020 Q4 for the balance index."""
     reg, store = _setup(spark, folder, "build_all_indices")
-    marts.build_all_marts(reg, store, PERIOD)
-    return pipeline.build_all_indices(reg, store, PERIOD, change_counts=_counts(reg, store, HISTORY),
-                                      balance_counts=marts.run_counts(reg, store, QUARTER))
+    latest = checkpointed(marts.newest_food_versions(reg))
+    marts.build_all_marts(reg, store, PERIOD, latest=latest)
+    return pipeline.build_all_indices(reg, store, PERIOD,
+                                      change_counts=marts.period_counts(reg, store, HISTORY, latest=latest),
+                                      balance_counts=marts.run_counts(reg, store, QUARTER, latest=latest))
 
 
 def build_everything(spark: SparkSession, folder: str) -> DataFrame:
     """Marts then indices for 2019-2020, from empty storage."""
     reg, store = _setup(spark, folder, "build_everything")
-    return pipeline.build_everything(reg, store, PERIOD, recount_quarter=True)
+    return pipeline.build_everything(reg, store, PERIOD)
 
 
 class RunStopped(RuntimeError):
@@ -460,21 +481,23 @@ class RunStopped(RuntimeError):
 
 
 class _StoppingStore(Store):
-    """A store whose run stops after a given number of table writes, as a crash would."""
+    """A store whose run stops in the middle of a write of scores, after some whole ones, as a crash would."""
 
     def __init__(self, store: Store, writes: int):
         super().__init__(store.spark, store.root)
         self.remaining = writes
 
-    def _replace(self, df, path, schema, month_col, period):
+    def replace_scores(self, table, df, period):
         if self.remaining <= 0:
-            raise RunStopped(f"run stopped before writing {path}")
+            # All rows are there, but the table does not use them yet.
+            self._table(self.score_path(table), schemas.SCORE_TABLES[table], "BASE_YM").add_rows(df)
+            raise RunStopped(f"run stopped while writing {table}")
         self.remaining -= 1
-        super()._replace(df, path, schema, month_col, period)
+        super().replace_scores(table, df, period)
 
 
 def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
-    """A 2019-2020 end-to-end run stopped after four table writes, then resumed.
+    """All nine stored tables of a 2019-2020 end-to-end run that stopped in its sixth write and was resumed.
 
     The resumed run skips the writes its ledger records as complete and redoes
     the rest; the cache refresh of the stopped run is not repeated because its
@@ -482,10 +505,10 @@ def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
     """
     reg, store = _setup(spark, folder, "resume_interrupted_run")
     try:
-        pipeline.build_everything(reg, _StoppingStore(store, 4), PERIOD, recount_quarter=True)
+        pipeline.build_everything(reg, _StoppingStore(store, 2), PERIOD)
     except RunStopped:
         pass
-    return pipeline.build_everything(reg, store, PERIOD, resume=True, recount_quarter=True)
+    return pipeline.stored_tables(store, PERIOD, pipeline.build_everything(reg, store, PERIOD, resume=True))
 
 
 def backfill_marts_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,6 +585,13 @@ def revise_count_mart(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.revise_count_mart(reg, store, PERIOD)
 
 
+def count_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """District totals of 2019-2020 as known at the start of each month of 2020 and 2021."""
+    reg, store = _setup(spark, folder, "count_vintages")
+    times = [datetime.datetime(month // 100, month % 100, 1) for month in Period(202001, 202112).months()]
+    return upkeep.count_vintages(reg, store, PERIOD, times)
+
+
 def repair_failed_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The count mart of 2019-2020 before and after the gazetteer resolves failed addresses."""
     reg, store = _setup(spark, folder, "repair_failed_addresses")
@@ -569,8 +599,6 @@ def repair_failed_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.repair_failed_addresses(reg, store, PERIOD)
 
 
-
-
 # -- quality ---------------------------------------------------------------------
 
 def validate_licence_dates(spark: SparkSession, folder: str) -> DataFrame:

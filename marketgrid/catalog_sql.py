@@ -595,8 +595,13 @@ INVERSE_VARIATION = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code,
 QUARTERLY_MEAN = (f"{_BALANCE_CTES}\nSELECT ym, year, quarter, district_code, "
                   f"CAST({_as_decimal('balance_h')} AS DECIMAL(10, 2)) AS balance FROM bal")
 
-def _publish_balance(qs: int, qe: int) -> str:
-    return f"""{_balance_ctes(qs, qe)}
+def _publish_balance(qs: int, qe: int, counts: str = "") -> str:
+    """The balance of a quarter, from counts made for it alone or from the table ``counts``."""
+    ctes = _balance_ctes(qs, qe)
+    if counts:
+        ctes = ctes.replace("counts AS (SELECT ym,", f"counts AS (SELECT * FROM ({counts}) WHERE ym BETWEEN {qs} AND {qe}), "
+                            "quarter_counts AS (SELECT ym,", 1)
+    return f"""{ctes}
 SELECT b.ym AS BASE_YM, b.quarter AS BASE_QU_CODE, d.province_code AS CTNP_CODE, b.district_code AS SGGU_CODE,
        d.province_name AS CTNP_NM, d.district_name AS SGGU_NM,
        CAST({_as_decimal('b.balance_h')} AS DECIMAL(10, 2)) AS RBIZ_TOID_BALN_IDEX,
@@ -642,21 +647,26 @@ def _long_form(sql: str, table: str, raw: str, scaled: str, with_categories: boo
             f"CAST({raw} AS DOUBLE) AS raw, CAST({scaled} AS DOUBLE) AS scaled FROM ({sql})")
 
 
-def _all_indices(change_sql: str) -> str:
+def _all_indices(change_sql: str, balance_sql: str = PUBLISH_BALANCE_INDEX) -> str:
     parts = [
         _long_form(PUBLISH_CATCHMENT_INDEX, "TB_TS_RBBPI", "RBIZ_TOID_BHD_PUL_IDEX", "RBIZ_TOID_BHD_PUL_STDZ_IDEX"),
         _long_form(PUBLISH_ACTIVITY_INDEX, "TB_TS_RBAI", "RBIZ_TOID_ACVT_IDEX", "RBIZ_TOID_ACVT_STDZ_IDEX"),
         _long_form(change_sql, "TB_TS_RBCRI", "RBIZ_TOID_CHG_RT_IDEX", "RBIZ_TOID_CHG_RT_STDZ_IDEX"),
         _long_form(PUBLISH_DENSITY_INDEX, "TB_TS_RBDI", "RBIZ_TOID_DST_IDEX", "RBIZ_TOID_DST_STDZ_IDEX", True),
         _long_form(PUBLISH_PURCHASING_POWER_INDEX, "TB_TS_PPI", "PTT_PURCP_IDEX", "PTT_PURCP_STDZ_IDEX"),
-        _long_form(PUBLISH_BALANCE_INDEX, "TB_TS_RBBI", "RBIZ_TOID_BALN_IDEX", "RBIZ_TOID_BALN_STDZ_IDEX"),
+        _long_form(balance_sql, "TB_TS_RBBI", "RBIZ_TOID_BALN_IDEX", "RBIZ_TOID_BALN_STDZ_IDEX"),
     ]
     return "\nUNION ALL\n".join(parts)
 
 
 BUILD_ALL_INDICES = _all_indices(PUBLISH_CHANGE_INDEX)
 
-BUILD_EVERYTHING = _all_indices(_change_index("count(*)", S))
+BUILD_EVERYTHING = _all_indices(_change_index("count(*)", S), _publish_balance(QS, QE, ESTABLISHMENT_COUNTS))
+
+RESUME_INTERRUPTED_RUN = f"""SELECT mart, NULL AS index_name, ym, district_code, {CATS}, value, mean_salary,
+       CAST(NULL AS DOUBLE) AS raw, CAST(NULL AS DOUBLE) AS scaled FROM ({BUILD_ALL_MARTS})
+UNION ALL
+SELECT NULL, index_name, ym, district_code, {CATS}, NULL, NULL, raw, scaled FROM ({BUILD_EVERYTHING})"""
 
 def _months(s: int, e: int) -> list[int]:
     out, m = [], s
@@ -781,6 +791,48 @@ repaired AS (
 detail AS ({_expand('attached', f'{CATS}, district_code')})
 SELECT ym, {CATS}, district_code, count(*) AS establishments FROM detail GROUP BY ALL""")
 
+COUNT_VINTAGES = "\nUNION ALL\n".join(
+    f"""SELECT DATE '{m // 100}-{m % 100:02}-01' AS vintage, ym, district_code, CAST(sum(establishments) AS BIGINT) AS establishments
+FROM ({ESTABLISHMENT_COUNTS.replace("FROM licence_versions", "FROM licence_versions WHERE registered_at IS NULL OR registered_at < "
+                                    f"TIMESTAMP '{m // 100}-{m % 100:02}-01 00:00:00'")})
+WHERE ym < {m} GROUP BY ym, district_code""" for m in _months(202001, 202112))
+
+
+def _month_number(c: str) -> str:
+    return f"({c} // 100 * 12 + {c} % 100 - 1)"
+
+
+def _number_month(c: str) -> str:
+    return f"CAST({c} // 12 * 100 + {c} % 12 + 1 AS INTEGER)"
+
+
+# Month by month: the months traded and not suspended, then runs of successive ones.
+LICENCE_ACTIVE_PERIODS = f"""WITH {_intervals_cte(201601, 202112, True)},
+traded AS (
+  SELECT DISTINCT {KEY}, unnest(range({_month_number("first_ym")}, {_month_number("last_ym")} + 1)) AS o
+  FROM intervals WHERE {_valid("first_ym")} AND {_valid("last_ym")}),
+dated AS (
+  SELECT {KEY}, {_month("susp_start")} AS s, {_month("susp_end")} AS e, {_month("reopen")} AS r FROM licence_versions),
+suspended AS (
+  SELECT {KEY}, s, CASE WHEN {_valid("r")} AND r >= s THEN r WHEN {_valid("e")} AND e >= s THEN e END AS until
+  FROM dated WHERE {_valid("s")}),
+off AS (
+  SELECT DISTINCT {KEY}, unnest(range({_month_number("s")}, {_month_number("until")} + 1)) AS o FROM suspended WHERE until IS NOT NULL),
+live AS (SELECT *, o - row_number() OVER (PARTITION BY {KEY} ORDER BY o) AS run FROM (SELECT * FROM traded EXCEPT SELECT * FROM off))
+SELECT {KEY}, {_number_month("min(o)")} AS start_ym, {_number_month("max(o)")} AS end_ym, CAST(count(*) AS INTEGER) AS months
+FROM live GROUP BY {KEY}, run"""
+
+PREMISES_VACANCIES = f"""WITH {_intervals_cte(201601, 202112)}, {REFRESHED_CTE},
+occupied AS (
+  SELECT DISTINCT road_addr, unnest(range({_month_number("first_ym")}, {_month_number("last_ym")} + 1)) AS o
+  FROM trimmed WHERE road_addr <> '' AND {_valid("first_ym")} AND {_valid("last_ym")}),
+nxt AS (SELECT *, lead(o) OVER (PARTITION BY road_addr ORDER BY o) AS later FROM occupied),
+codes AS (SELECT addr, min(district_code) AS district_code FROM cache_after WHERE district_code <> '' GROUP BY addr)
+SELECT road_addr, {_number_month("(o + 1)")} AS from_ym, CASE WHEN later IS NOT NULL THEN {_number_month("(later - 1)")} END AS to_ym,
+       CAST(coalesce(later, {_month_number("202112")} + 1) - o - 1 AS INTEGER) AS months, district_code
+FROM nxt LEFT JOIN codes ON addr = road_addr
+WHERE coalesce(later, {_month_number("202112")} + 1) > o + 1"""
+
 # Queries stated by reference SQL, by catalog name.
 REFERENCE_SQL = {
     "latest_licence_versions": LATEST_LICENCE_VERSIONS,
@@ -848,7 +900,7 @@ REFERENCE_SQL = {
     "publish_balance_index": PUBLISH_BALANCE_INDEX,
     "build_all_indices": BUILD_ALL_INDICES,
     "build_everything": BUILD_EVERYTHING,
-    "resume_interrupted_run": BUILD_EVERYTHING,
+    "resume_interrupted_run": RESUME_INTERRUPTED_RUN,
     "balance_all_quarters": BALANCE_ALL_QUARTERS,
     "district_scorecard": DISTRICT_SCORECARD,
     "backfill_marts_by_month": BACKFILL_MARTS_BY_MONTH,
@@ -858,4 +910,8 @@ REFERENCE_SQL = {
     "calibrate_baselines": CALIBRATE_BASELINES,
     "revise_count_mart": REVISE_COUNT_MART,
     "repair_failed_addresses": REPAIR_FAILED_ADDRESSES,
+    "build_detail_mart": ESTABLISHMENT_MONTH_DETAIL,
+    "count_vintages": COUNT_VINTAGES,
+    "licence_active_periods": LICENCE_ACTIVE_PERIODS,
+    "premises_vacancies": PREMISES_VACANCIES,
 }

@@ -133,16 +133,16 @@ def interval_bounds(licences: DataFrame, period: Period, suspension: str = CODED
 
 
 def prepare_intervals(latest: DataFrame, categories: DataFrame, period: Period,
-                      suspension: str = CODED) -> DataFrame:
+                      suspension: str = CODED, keep: list[str] | None = None) -> DataFrame:
     """Newest versions -> food licences with their operating interval and gap.
 
     Columns: licence key, three categories, road and lot address, first_ym,
-    last_ym, gap_start_ym, gap_end_ym.
+    last_ym, gap_start_ym, gap_end_ym, and those of the input named in ``keep``.
     """
     _check_suspension(suspension)
     classified = classify(with_months(latest, suspension), categories)
     return (operating_intervals(classified, period, suspension)
-            .select(*LICENCE_KEY, *CATEGORY, "road_addr", "lot_addr", *INTERVAL_COLUMNS))
+            .select(*LICENCE_KEY, *CATEGORY, "road_addr", "lot_addr", *INTERVAL_COLUMNS, *(keep or [])))
 
 
 def monthly_run_intervals(latest: DataFrame, categories: DataFrame, period: Period,

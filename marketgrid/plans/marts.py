@@ -9,8 +9,8 @@ The count mart is the heavy one. Its plan, from the raw licence register:
    stored search responses and appended, failures as null;
 4. identical (categories, addresses, interval) tuples are counted before the
    address joins, so a hot address or authority collapses to a few rows before
-   any shuffle; districts are attached from the re-read cache, tuples are
-   re-counted per district, then expanded to months and summed.
+   any shuffle; districts are attached from the re-read cache, and the ends of
+   intervals are added up per district and turned into monthly totals.
 
 The prepared intervals are checkpointed because steps 3 and 4 both read them.
 """
@@ -22,8 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgrid.functions.months import Period
+from marketgrid.functions.months import Period, ym_from_ordinal
 from marketgrid.operators import addresses, licences
+from marketgrid.operators.changes import month_changes, running_totals
 from marketgrid.operators.licences import CATEGORY, CODED, INTERVAL_COLUMNS, LICENCE_KEY
 from marketgrid.operators.registers import district_residents, wage_mart
 from marketgrid.sources.registers import Registers
@@ -40,9 +41,10 @@ def newest_food_versions(reg: Registers) -> DataFrame:
     return licences.latest_versions(reg.licences).select(*INTERVAL_INPUTS)
 
 
-def licence_intervals(latest: DataFrame, reg: Registers, period: Period, suspension: str = CODED) -> DataFrame:
+def licence_intervals(latest: DataFrame, reg: Registers, period: Period, suspension: str = CODED,
+                      keep: list[str] | None = None) -> DataFrame:
     """Food licences with operating interval, gap and trimmed addresses."""
-    return addresses.trim_addresses(licences.prepare_intervals(latest, reg.categories, period, suspension))
+    return addresses.trim_addresses(licences.prepare_intervals(latest, reg.categories, period, suspension, keep))
 
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -94,21 +96,23 @@ def establishment_detail(trimmed: DataFrame, cache: DataFrame) -> DataFrame:
             .select(*CATEGORY, *LICENCE_KEY, "district_code", "ym"))
 
 
-def establishment_counts(trimmed: DataFrame, cache: DataFrame) -> DataFrame:
+def establishment_counts(trimmed: DataFrame, cache: DataFrame, count: str | None = None) -> DataFrame:
     """Active establishments per (ym, categories, district): the count mart rows.
 
-    Equal to grouping :func:`establishment_detail`, but identical interval
-    tuples are counted first so the address joins and the month expansion run
-    over distinct tuples instead of licences.
+    Equal to grouping :func:`establishment_detail`. But identical interval tuples are counted
+    first, so that the address joins run over distinct tuples instead of licences, and only the
+    ends of intervals are added up, so that long ones cost no more than short ones.
+
+    A row counts as often as its column ``count`` says, once by default. Counts below zero
+    make the result the change that the rows mean to a count mart.
     """
+    rows = F.lit(1) if count is None else F.col(count)
     tuples = (trimmed.groupBy(*CATEGORY, "road_addr", "lot_addr", *INTERVAL_COLUMNS)
-              .agg(F.count(F.lit(1)).alias("_n")))
+              .agg(F.sum(rows).alias("_n")).where("_n != 0"))
     located = addresses.attach_district(tuples, cache)
-    per_district = (located.groupBy(*CATEGORY, "district_code", *INTERVAL_COLUMNS)
-                    .agg(F.sum("_n").alias("_n")))
-    months = licences.expand_active_months(per_district, keep=CATEGORY + ["district_code", "_n"])
-    return (months.groupBy("ym", *CATEGORY, "district_code")
-            .agg(F.sum("_n").cast("long").alias("establishments")))
+    keys = [*CATEGORY, "district_code"]
+    totals = running_totals(month_changes(located, keys, "_n"), keys)
+    return totals.select(ym_from_ordinal(F.col("at")).alias("ym"), *keys, F.col("change").alias("establishments"))
 
 
 def run_intervals(latest: DataFrame, reg: Registers, period: Period, suspension: str = CODED) -> DataFrame:
@@ -136,10 +140,23 @@ def period_counts(reg: Registers, store: Store, period: Period, suspension: str
 def build_count_mart(reg: Registers, store: Store, period: Period, suspension: str = CODED,
                      latest: DataFrame | None = None, separate_runs: bool = False) -> DataFrame:
     """Store the counts of :func:`period_counts`, the period's months replaced, and return the stored rows."""
-    store.replace_mart("count", period_counts(reg, store, period, suspension, latest, separate_runs), period)
+    counts = period_counts(reg, store, period, suspension, latest, separate_runs)
+    store.replace_mart_months("count", counts, period.months(), dict.fromkeys(period.months(), reg.loaded_until()))
     return store.read_mart("count", period)
 
 
+def build_detail_mart(reg: Registers, store: Store, period: Period) -> DataFrame:
+    """Store every active food licence and month with its district, the period's months replaced.
+
+    Grouped by month, categories and district, the stored rows give the count mart.
+    """
+    store.init_cache(reg.address_cache)
+    trimmed = checkpointed(licence_intervals(newest_food_versions(reg), reg, period))
+    refresh_cache(store, trimmed, register_resolver(reg))
+    store.replace_mart("detail", establishment_detail(trimmed, store.read_cache()), period)
+    return store.read_mart("detail", period)
+
+
 def build_resident_mart(reg: Registers, store: Store, period: Period) -> DataFrame:
     store.replace_mart("resident", district_residents(reg.residents, period), period)
     return store.read_mart("resident", period)

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from marketgrid.functions.months import Period, previous_month
 from marketgrid.operators.dimensions import district_month_grid
+from marketgrid.operators.licences import CATEGORY
 from marketgrid.operators.registers import potential_population
 from marketgrid.operators.scaling import (ACTIVITY, BALANCE, CATCHMENT, CHANGE, DENSITY, INDEX_TABLES,
                                           PURCHASING_POWER, require_baselines)
 from marketgrid.plans import indices
-from marketgrid.plans.marts import build_all_marts, newest_food_versions, run_counts
+from marketgrid.plans.marts import build_all_marts, marts_long
 from marketgrid.sources.registers import Registers
-from marketgrid.sources.store import Store, checkpointed
+from marketgrid.sources.store import Store
 
 MONTHLY_INDICES = [CATCHMENT, ACTIVITY, CHANGE, DENSITY, PURCHASING_POWER]
 
@@ -85,28 +86,28 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
     return _union(written)
 
 
-def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False,
-                     recount_quarter: bool = False) -> DataFrame:
+def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False) -> DataFrame:
     """Build the marts for the period, then publish every index from the stored marts.
 
-    With ``recount_quarter``, the balance index counts its quarter from the register as a
-    run for the quarter would (intervals clipped to the quarter) instead of reading the
-    stored count mart. With ``resume``, the latest run is continued if it covered this
-    period and did not finish: writes it completed are skipped, the others redone whole.
+    With ``resume``, the latest run is continued if it covered this period and did not
+    finish: writes it completed are skipped, the others redone whole.
     """
     require_baselines(reg.baselines, MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else []))
     store.begin_run(period, resume)
     done = store.completed()
-    recount = recount_quarter and period.ends_quarter() and f"score.{BALANCE}" not in done
-    # Newest versions feed both the count mart and the quarter's counts: compute them once.
-    latest = checkpointed(newest_food_versions(reg)) if recount and "mart.count" not in done else None
-    build_all_marts(reg, store, period, latest=latest, skip=done)
-    balance_counts = run_counts(reg, store, period.last_quarter(), latest=latest) if recount else None
-    published = build_all_indices(reg, store, period, skip=done, balance_counts=balance_counts)
+    build_all_marts(reg, store, period, skip=done)
+    published = build_all_indices(reg, store, period, skip=done)
     store.finish_run()
     return published
 
 
+def stored_tables(store: Store, period: Period, published: DataFrame) -> DataFrame:
+    """The three marts as stored and published index rows in one long table."""
+    marts = marts_long(*(store.read_mart(name, period) for name in ("count", "resident", "wage")))
+    return marts.unionByName(published, allowMissingColumns=True).select(
+        "mart", "index_name", "ym", "district_code", *CATEGORY, "value", "mean_salary", "raw", "scaled")
+
+
 def monthly_default_run(reg: Registers, store: Store, run_date: str) -> DataFrame:
     """The scheduled default: marts and indices for the month before ``run_date`` (yyyy-MM-dd)."""
     month = previous_month(run_date)

@@ -71,6 +71,8 @@ COUNT_MART = _struct(("ym", I), ("cat_major", S), ("cat_mid", S), ("cat_minor",
                      ("district_code", S), ("establishments", L))
 RESIDENT_MART = _struct(("ym", I), ("district_code", S), ("residents", L))
 WAGE_MART = _struct(("ym", I), ("district_code", S), ("mean_salary", D), ("workers", L))
+DETAIL_MART = _struct(("cat_major", S), ("cat_mid", S), ("cat_minor", S), ("licence_no", S), ("authority_code", S),
+                      ("service_id", S), ("district_code", S), ("ym", I))
 
 # Register values and rows that the jobs cannot use.
 QUARANTINE = {

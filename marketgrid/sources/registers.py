@@ -54,6 +54,11 @@ class Registers:
         registered_at = F.col("registered_at")
         return versions.where(registered_at.isNull() | (registered_at < F.lit(self.loaded_before).cast("timestamp_ntz")))
 
+    def loaded_until(self) -> str:
+        """The newest load time among the licence versions, as text; empty if none has one."""
+        newest = self.licences.agg(F.max("registered_at").cast("string")).first()[0]
+        return newest or ""
+
     @property
     def workplaces(self) -> DataFrame:
         return self.table("pension_workplaces")

@@ -2,18 +2,17 @@
 
 A store is one folder on shared storage:
 
-    <root>/marts/<name>/...     count, resident and wage marts
+    <root>/marts/<name>/...     count, resident, wage and detail marts
     <root>/scores/<table>/...   the six published result tables
     <root>/address_cache/...    address -> district memo
     <root>/baselines/...        the largest value of each index
     <root>/quarantine/<name>/.. register rows and values that the jobs cannot use
     <root>/ledger/<run>/...     completed writes of each run
 
-All tables are versioned (see ``versions``), marts and scores by month.
-``replace_*`` replaces exactly the months of a run's period, including months for
-which the run has no rows, in one step, and leaves every other month untouched.
-Re-running a write gives the same stored table. ``append_scores`` adds rows to
-what is stored.
+Tables change in one step (see ``tables``), marts and scores by month. ``replace_*``
+replaces exactly the months of a run's period, including months for which the run has no
+rows, and leaves every other month untouched. Re-running a write gives the same stored
+table. ``append_scores`` adds rows to what is stored.
 """
 
 from __future__ import annotations
@@ -26,12 +25,13 @@ from pyspark.sql.types import StructType
 
 from marketgrid import schemas
 from marketgrid.functions.months import Period
-from marketgrid.sources.versions import VersionedTable
+from marketgrid.sources.tables import StoredTable
 
 # Marks a run that completed all its writes.
 FINISHED = "finished"
 
-MART_SCHEMAS = {"count": schemas.COUNT_MART, "resident": schemas.RESIDENT_MART, "wage": schemas.WAGE_MART}
+MART_SCHEMAS = {"count": schemas.COUNT_MART, "resident": schemas.RESIDENT_MART, "wage": schemas.WAGE_MART,
+                "detail": schemas.DETAIL_MART}
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ class Store:
         return fs.exists(hpath)
 
     # -- tables by month -----------------------------------------------------
-    def _table(self, path: str, schema: StructType, month_col: str) -> VersionedTable:
-        return VersionedTable(self.spark, path, schema, month_col)
+    def _table(self, path: str, schema: StructType, month_col: str) -> StoredTable:
+        return StoredTable(self.spark, path, schema, month_col)
 
     def _read(self, path: str, schema: StructType, month_col: str, period: Period | None) -> DataFrame:
         df = self._table(path, schema, month_col).read(None if period is None else period.months())
@@ -88,9 +88,16 @@ class Store:
     def read_mart_months(self, name: str, months: list[int]) -> DataFrame:
         return self._table(self.mart_path(name), MART_SCHEMAS[name], "ym").read(months)
 
-    def replace_mart_months(self, name: str, df: DataFrame, months: list[int]) -> None:
-        """Replace the given months, which need not follow each other, in one step."""
-        self._table(self.mart_path(name), MART_SCHEMAS[name], "ym").replace(df, months)
+    def replace_mart_months(self, name: str, df: DataFrame, months: list[int], notes: dict[int, str] | None = None) -> None:
+        """Replace the given months, which need not follow each other, in one step.
+
+        ``notes`` says something about months, those replaced or others; see ``mart_notes``.
+        """
+        self._table(self.mart_path(name), MART_SCHEMAS[name], "ym").replace(df, months, notes)
+
+    def mart_notes(self, name: str) -> dict[int, str]:
+        """The note of each month that has one; replacing a month without a note removes its note."""
+        return self._table(self.mart_path(name), MART_SCHEMAS[name], "ym").notes()
 
     # -- scores --------------------------------------------------------------
     def read_scores(self, table: str, period: Period | None = None) -> DataFrame:
@@ -104,7 +111,7 @@ class Store:
 
     # -- baselines and quarantine ----------------------------------------------
     def _replaced(self, path: str, schema: StructType, rows: DataFrame) -> DataFrame:
-        table = VersionedTable(self.spark, f"{self.root}/{path}", schema)
+        table = StoredTable(self.spark, f"{self.root}/{path}", schema)
         table.replace(rows)
         return table.read()
 
@@ -118,8 +125,8 @@ class Store:
 
     # -- address cache -------------------------------------------------------
     @property
-    def _cache(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.cache_path, schemas.ADDRESS_CACHE)
+    def _cache(self) -> StoredTable:
+        return StoredTable(self.spark, self.cache_path, schemas.ADDRESS_CACHE)
 
     def has_cache(self) -> bool:
         return self._cache.exists()

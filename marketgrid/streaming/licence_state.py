@@ -3,56 +3,42 @@
 Versions arrive in any order and batch split. Each micro-batch is merged into a
 stored current-state table: per licence key the rows of rank 1 (newest update
 time, then newest registration time, nulls last), identical rows kept once.
-The merge is associative, commutative and idempotent, so the final table does
-not depend on arrival order or batch boundaries, and replaying a batch after a
-restart changes nothing. The stream's checkpoint records which input files
-were consumed.
+Taking the newest of the newest gives the same rows in any order and however often, so the
+final table does not depend on arrival order or batch boundaries, and replaying a batch
+after a restart changes nothing. The stream's checkpoint records which input files were
+consumed.
 
-The state table is partitioned into hash buckets of the licence key; a batch
-rewrites only the buckets it touches.
+A batch only adds its own newest versions to the table. Readers pick the newest of all
+batches, and after some batches the table is rewritten as they see it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketgrid import schemas
-from marketgrid.operators.licences import LICENCE_KEY, latest_versions
-from marketgrid.sources.versions import VersionedTable
+from marketgrid.operators.licences import latest_versions
+from marketgrid.sources.tables import StoredTable
 
-# Default number of key buckets; a bucket is the unit a batch rewrites.
-STATE_BUCKETS = 64
+# Batches that are added before the table is rewritten.
+BATCHES = 16
 
 
 class LicenceStateTable:
-    """A stored current-state table of licences, partitioned by key bucket.
+    """A stored current-state table of licences."""
 
-    Choose ``buckets`` so that one bucket of the state stays a comfortable
-    rewrite (the state holds one row per licence, ties aside); it is fixed for
-    the life of the table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
-        self.buckets = buckets
-        self.names = [f.name for f in schemas.LICENCE_VERSIONS.fields]
-        self.table = VersionedTable(spark, path, StructType([*schemas.LICENCE_VERSIONS.fields, StructField("_bucket", IntegerType())]),
-                                    "_bucket")
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*LICENCE_KEY), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, batches: int = BATCHES):
+        self.batches = batches
+        self.table = StoredTable(spark, path, schemas.LICENCE_VERSIONS)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.names)
+        return latest_versions(self.table.read()).dropDuplicates()
 
     def merge(self, versions: DataFrame) -> None:
-        """Upsert a batch of versions (idempotent)."""
-        batch = versions.select(*self.names).withColumn("_bucket", self._bucket())
-        touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-        if touched:
-            current = self.table.read(touched)
-            self.table.replace(latest_versions(current.unionByName(batch)).dropDuplicates(), touched)
+        """Take in a batch of versions; a second time changes nothing."""
+        self.table.append(latest_versions(versions.select(*schemas.LICENCE_VERSIONS.names)).dropDuplicates())
+        if self.table.writes() > self.batches:
+            self.table.replace(self.read())
 
 
 def run_licence_state_stream(spark: SparkSession, source: str, table: LicenceStateTable,

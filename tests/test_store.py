@@ -7,7 +7,7 @@ import pytest
 from marketgrid import schemas
 from marketgrid.functions.months import Period
 from marketgrid.sources.store import Store
-from marketgrid.sources.versions import VersionedTable
+from marketgrid.sources.tables import StoredTable
 
 
 @pytest.fixture()
@@ -85,7 +85,7 @@ def test_a_write_cut_short_changes_nothing(spark, store, monkeypatch):
         raise RuntimeError("stopped before publishing")
 
     with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "_publish", stop)
+        patch.setattr(StoredTable, "_publish", stop)
         with pytest.raises(RuntimeError):
             store.replace_mart("count", _counts(spark, [(201901, "B", 5)]), year)
     assert store.read_mart("count").count() == 2
