@@ -1,50 +1,89 @@
 """Passages that documents share, cut from all but the first by pairwise alignment.
 
-Lines end at a line break or after a sentence: copied passages often stand in the middle of
-a paragraph of their own.
-
-A stretch of successive lines that holds just enough words to matter is rare unless it was
-copied. Its hash leads every document that has it to the first one that does. Each such pair
-is aligned: lines that both have once are the fixed points (patience diff), equal lines
-around them complete the common blocks, and blocks of enough words are deleted from the
-later document.
+Copied passages often begin and end in the middle of a paragraph. Texts are therefore folded
+into lines of about six words by their own words: a line ends where two words, by their
+hash, say so. A passage then has the same lines wherever it stands.
+
+A few lines in a row are rare unless they were copied. Their hash leads every document that
+has them to the first one that does. Each such pair is aligned: lines that both have once are
+the fixed points (patience diff), equal lines around them complete the common blocks. Blocks
+are extended word by word at both ends, and those of enough words are deleted from the later
+document.
 """
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgrid.llm.key_filter import KeyFilter
 from marketgrid.llm.tables import row_key, stored
+from marketgrid.llm.words import SPACES, mixed, word_hashes
 
 BLOCK_WORDS = 25
-# Where a line ends, as a pattern that takes no character: the pieces make up the text again.
-LINE_END = r"(?<=\n)|(?<=[.!?])(?=[ \t])"
-# One such piece with its end: the same cut, found much faster than by looking back from every character.
-LINE = r"[^\n.!?]*+(?:[.!?](?![ \t])[^\n.!?]*+)*+(?:[\n.!?]|\Z)"
-LINES = "struct<lines:array<bigint>,places:array<int>,words:array<int>,seeds:array<bigint>>"
-SPANS = "array<struct<first:int,last:int>>"
-
-
-def stretches(words: list[int], block_words: int) -> list[int]:
-    """For each line the end of the shortest stretch from it that has enough words; lines without one are left out."""
-    ends, end, held = [], 0, 0
-    for start, count in enumerate(words):
-        while held < block_words and end < len(words):
-            held += words[end]
-            end += 1
-        if held < block_words:
-            break
-        ends.append(end)
-        held -= count
-    return ends
+# Successive lines lead to the first document that has them if they hold so many words.
+SEED_WORDS = 12
+LINE_WORDS = 6
+SPANS = "array<struct<first:int,end:int>>"
+_BASE = 0x9E3779B97F4A7C15
+
+
+class _Powers:
+    """Powers of an odd number and of its inverse, modulo 2^64, as many as were ever needed."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def to(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < count:
+            self.up, self.down = (np.multiply.accumulate(np.array([1] + [base] * (2 * count), np.uint64))
+                                  for base in (_BASE, pow(_BASE, -1, 2**64)))
+        return self.up, self.down
+
+
+_powers = _Powers()
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """A 32-bit hash of each word."""
+    return word_hashes((text or "").encode()).astype(np.uint32).view(np.int32)
+
+
+class Lines:
+    """The lines of a text given by its word codes.
+
+    Line ``i`` holds the words from ``starts[i]`` to before ``starts[i + 1]``; ``hashes`` has one
+    entry per line. Hashes of any range of words are alike wherever the words stand.
+    """
+
+    def __init__(self, words: np.ndarray):
+        codes = words.view(np.uint32).astype(np.uint64)
+        self.count = len(codes)
+        up, self._down = _powers.to(self.count + 1)
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(codes + np.uint64(1)) * up[:self.count], dtype=np.uint64)))
+        pairs = mixed(codes[:-1] * np.uint64(3) + codes[1:]) >> np.uint64(40)
+        folds = np.flatnonzero(pairs % np.uint64(LINE_WORDS) == 0) + 2
+        last = self.count if self.count and not (len(folds) and folds[-1] == self.count) else []
+        self.starts = np.hstack(([0], folds, last)).astype(np.int64)
+        self.hashes = self.hash(self.starts[:-1], self.starts[1:])
+
+    def hash(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[end] - self._sums[first]) * self._down[first]).view(np.int64)
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """From each line on, the fewest lines that hold enough words for a seed: first and end line."""
+        end = np.searchsorted(self.starts, self.starts[:-1] + SEED_WORDS)
+        first = np.flatnonzero(end < len(self.starts))
+        return first, end[first]
+
+    def seeds(self) -> np.ndarray:
+        first, end = self.stretches()
+        return np.unique(self.hash(self.starts[first], self.starts[end]))
 
 
 def _fixed_points(early: list[int], late: list[int]) -> list[tuple[int, int]]:
@@ -75,8 +114,8 @@ def _counts(lines: list[int]) -> dict[int, int]:
     return counts
 
 
-def common_blocks(early: list[int], late: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: the aligned common blocks, as ranges (start, end) of ``late``."""
+def common_blocks(early: list[int], late: list[int]) -> list[tuple[int, int, int]]:
+    """Patience diff: the aligned common blocks as (first line of ``early``, first and end line of ``late``)."""
     aligned: dict[int, int] = {}
     gaps = [(0, len(early), 0, len(late))]
     while gaps:
@@ -92,127 +131,164 @@ def common_blocks(early: list[int], late: list[int]) -> list[tuple[int, int]]:
             aligned.update((b, a) for a, b in fixed)
             corners = [(i - 1, j - 1), *fixed, (i_end, j_end)]
             gaps += [(a + 1, c, b + 1, d) for (a, b), (c, d) in zip(corners, corners[1:], strict=False)]
-    blocks: list[tuple[int, int]] = []
+    blocks: list[tuple[int, int, int]] = []
     for j in sorted(aligned):
-        if blocks and blocks[-1][1] == j and aligned[j] == aligned[j - 1] + 1:
-            blocks[-1] = (blocks[-1][0], j + 1)
+        if blocks and blocks[-1][2] == j and aligned[j] == aligned[j - 1] + 1:
+            blocks[-1] = (*blocks[-1][:2], j + 1)
         else:
-            blocks.append((j, j + 1))
+            blocks.append((aligned[j], j, j + 1))
     return blocks
 
 
-def _moved_blocks(known: set[tuple[int, ...]], late: list[int], words: list[int], block_words: int) -> list[tuple[int, int]]:
-    """Stretches that the earlier document has in another place, or more than once."""
-    blocks: list[tuple[int, int]] = []
-    for start, end in enumerate(stretches(words, block_words)):
-        if tuple(late[start:end]) in known:
-            if blocks and start <= blocks[-1][1]:
-                blocks[-1] = (blocks[-1][0], end)
-            else:
-                blocks.append((start, end))
-    return blocks
-
-
-def copied_blocks(early: list[int], early_words: list[int], late: list[int], late_words: list[int],
-                  block_words: int) -> list[tuple[int, int]]:
-    """Ranges of ``late`` that repeat a block of ``early`` with at least ``block_words`` words."""
-    found = [(start, end) for start, end in common_blocks(early, late) if sum(late_words[start:end]) >= block_words]
-    known = {tuple(early[start:end]) for start, end in enumerate(stretches(early_words, block_words))}
-    corners = [(0, 0), *found, (len(late), len(late))]
-    for (_, start), (end, _) in zip(corners, corners[1:], strict=False):
-        found += [(start + a, start + b)
-                  for a, b in _moved_blocks(known, late[start:end], late_words[start:end], block_words)]
-    return sorted(found)
-
+def _equal_words(one: np.ndarray, other: np.ndarray) -> int:
+    """How many words two lists have in common from their beginning on."""
+    size = min(len(one), len(other))
+    different = np.flatnonzero(one[:size] != other[:size])
+    return int(different[0]) if len(different) else size
+
+
+def _extended(early: np.ndarray, late: np.ndarray, i: int, j: int, count: int) -> tuple[int, int]:
+    """The range of ``late`` around ``count`` words from ``j`` that ``early`` has around ``i``."""
+    before = _equal_words(early[:i][::-1], late[:j][::-1])
+    after = _equal_words(early[i + count:], late[j + count:])
+    return j - before, j + count + after
+
+
+def copied_words(early: np.ndarray, late: np.ndarray, block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
+    """Ascending, disjoint word ranges of ``late`` that repeat at least ``block_words`` words of ``early``."""
+    a, b = Lines(early), Lines(late)
+    found = []
+    for i, j, end in common_blocks(a.hashes.tolist(), b.hashes.tolist()):
+        first, last = int(b.starts[j]), int(b.starts[end])
+        if not (found and found[-1][1] >= last):
+            found.append(_extended(early, late, int(a.starts[i]), first, last - first))
+    # Stretches that stand in another order, or more than once, are in no alignment.
+    places: dict[int, int] = {}
+    first, end = a.stretches()
+    for code, start in zip(a.hash(a.starts[first], a.starts[end]).tolist(), a.starts[first].tolist(), strict=True):
+        places.setdefault(code, start)
+    found = _joined([block for block in found if block[1] - block[0] >= block_words])
+    covered = np.zeros(len(late) + 1, bool)
+    for start, stop in found:
+        covered[start:stop] = True
+    first, end = b.stretches()
+    for code, start, stop in zip(b.hash(b.starts[first], b.starts[end]).tolist(), b.starts[first].tolist(),
+                                 b.starts[end].tolist(), strict=True):
+        if code in places and not covered[start:stop].all():
+            start, stop = _extended(early, late, places[code], start, stop - start)
+            if stop - start >= block_words:
+                covered[start:stop] = True
+                found.append((start, stop))
+    return _joined(found)
+
+
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    joined: list[tuple[int, int]] = []
+    for first, end in sorted(ranges):
+        if joined and joined[-1][1] >= first:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], end))
+        else:
+            joined.append((first, end))
+    return joined
 
-def _lists(ends: list[int], values: np.ndarray) -> pa.ListArray:
-    """One list per text, cut from the values of all texts in a row."""
-    return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(values))
 
+def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seeds = [Lines(word_codes(text.as_py())).seeds() for text in batch.column(0)]
+        yield pa.RecordBatch.from_pydict({"seed": pa.array(np.concatenate([np.empty(0, np.int64), *seeds]))})
 
-def _numbers(digests: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(digests), ">i8").astype(np.int64)
 
+def _seeded(repeated: KeyFilter):
+    """The word codes and repeated seeds of each text; nulls for one without such seeds."""
 
-def _read_lines(block_words: int):
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut = re.compile(LINE)
         for texts in batches:
-            lines, places, words, seeds = [], [], [], []
-            line_ends, seed_ends = [], []
+            words, seeds = [], []
             for text in texts:
-                before = len(lines)
-                for place, line in enumerate(cut.findall(text.as_py() or "")):
-                    if count := len(line.split()):
-                        lines.append(xxhash.xxh64_digest(line.strip()))
-                        places.append(place)
-                        words.append(count)
-                own = lines[before:]
-                seeds += {xxhash.xxh64_digest(b"".join(own[start:end]))
-                          for start, end in enumerate(stretches(words[before:], block_words))}
-                line_ends.append(len(lines))
-                seed_ends.append(len(seeds))
-            yield pa.StructArray.from_arrays(
-                [_lists(line_ends, _numbers(lines)), _lists(line_ends, np.array(places, np.int32)),
-                 _lists(line_ends, np.array(words, np.int32)), _lists(seed_ends, _numbers(seeds))],
-                ["lines", "places", "words", "seeds"])
-
-    return F.arrow_udf(read, LINES)
+                codes = word_codes(text.as_py())
+                own = Lines(codes).seeds()
+                own = own[repeated.knows(own)]
+                words.append(codes if len(own) else None)
+                seeds.append(own if len(own) else None)
+            yield pa.StructArray.from_arrays([pa.array(words, pa.list_(pa.int32())), pa.array(seeds, pa.list_(pa.int64()))],
+                                             ["words", "seeds"])
+
+    return F.arrow_udf(read, "struct<words:array<int>,seeds:array<bigint>>")
 
 
 def _align(block_words: int):
-    def align(early: pa.Array, early_words: pa.Array, late: pa.Array, late_words: pa.Array, places: pa.Array) -> pa.Array:
-        found = []
-        for *sides, place in zip(*(column.to_pylist() for column in (early, early_words, late, late_words, places)),
-                                 strict=True):
-            found.append([{"first": place[start], "last": place[end - 1]}
-                          for start, end in copied_blocks(*sides, block_words)])
-        return pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+    def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for early, late in batches:
+            found = [[{"first": first, "end": end} for first, end in copied_words(
+                one.values.to_numpy(), other.values.to_numpy(), block_words)] for one, other in zip(early, late, strict=True)]
+            yield pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
 
     return F.arrow_udf(align, SPANS)
 
 
 def copied_spans(documents: DataFrame, block_words: int = BLOCK_WORDS, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """Per document that repeats an earlier one: key (its ``row_key``) and the line ranges to delete."""
+    """Per document that repeats an earlier one: key (its ``row_key``) and the word ranges to delete."""
     # Documents in order of their ids, unknown ids last; rows equal in id and text are one document.
     order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
                      row_key(id_column, text_column).alias("key"))
-    listed = stored(documents.select(order.alias("doc"), _read_lines(block_words)(text_column).alias("read"))
-                    .select("doc", "read.*").filter(F.size("seeds") > 0), "document-lines")
+    # Nearly all seeds occur once. They are counted as bare numbers, and only documents with others go on.
+    repeated = documents.select(text_column).mapInArrow(_seed_rows, "seed bigint").groupBy("seed").count().filter("count > 1")
+    read = _seeded(KeyFilter(repeated.select("seed")))
+    listed = stored(documents.select(order.alias("doc"), read(text_column).alias("read")).select("doc", "read.*")
+                    .filter("seeds is not null"), "seeded-documents")
     seeds = listed.select("doc", F.explode("seeds").alias("seed"))
     first = (seeds.groupBy("seed").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
              .filter("source != last").select("seed", "source"))
-    pairs = stored(seeds.join(first, "seed").filter("doc != source").select("doc", "source").distinct(), "line-pairs")
-    early = listed.select(F.col("doc").alias("source"), F.col("lines").alias("early"), F.col("words").alias("early_words"))
-    aligned = pairs.join(early, "source").join(listed, "doc").select(
-        "doc.key", _align(block_words)("early", "early_words", "lines", "words", "places").alias("spans"))
+    pairs = seeds.join(first, "seed").filter("doc != source").select("doc", "source").distinct()
+    words = listed.select("doc", "words")
+    early = words.withColumnsRenamed({"doc": "source", "words": "early"})
+    aligned = pairs.join(early, "source").join(words, "doc").select(
+        "doc.key", _align(block_words)("early", "words").alias("spans"))
     return (aligned.filter(F.size("spans") > 0).groupBy("key")
             .agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")))
 
 
+def without_words(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without some ranges of its words, each with the white space behind it, and their number."""
+    data = text.encode()
+    spaces = SPACES[np.frombuffer(data, np.uint8)]
+    starts = np.flatnonzero(~spaces & np.concatenate(([True], spaces[:-1])))
+    starts = np.append(starts, len(data))
+    kept, at, count = [], 0, 0
+    for first, end in _joined(ranges):
+        kept.append(data[at:starts[first]])
+        at, count = int(starts[end]), count + end - first
+    return b"".join([*kept, data[at:]]).decode(), count
+
+
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in batches:
+        found = [without_words(text, [(span["first"], span["end"]) for span in own]) if own else (text, 0)
+                 for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]
+        yield pa.StructArray.from_arrays([pa.array([text for text, _ in found], pa.string()),
+                                          pa.array([count for _, count in found], pa.int32())], ["text", "count"])
+
+
 def cut_copied_lines(documents: DataFrame, block_words: int = BLOCK_WORDS, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """``documents`` with copied passages deleted from all but the first that has them, and
-    the column n_cut_lines.
+    the column n_cut_words.
 
-    A passage is a block of whole lines or sentences with at least ``block_words`` words;
-    white space at their ends and white lines do not count. The first document is the one with the
-    smallest doc_id; null ids come last. Repeated rows are one document: all of them stay as
-    they are, or lose the same lines. A document that is nothing but copied passages keeps
-    its row with an empty text. Null and empty texts, and an empty table, stay as they are.
+    A passage is at least ``block_words`` successive words; white space between words does not
+    count. The first document is the one with the smallest doc_id; null ids come last.
+    Repeated rows are one document: all of them stay as they are, or lose the same words. A
+    document that is nothing but copied passages keeps its row with an empty text. Null and
+    empty texts, and an empty table, stay as they are.
     """
     spans = stored(copied_spans(documents, block_words, id_column, text_column), "copied-spans")
-    joined = documents.drop("n_cut_lines").join(
-        spans.withColumnsRenamed({"key": "_key", "spans": "_spans"}),
-        row_key(id_column, text_column) == F.col("_key"), "left")
-
-    def stays(_, place):
-        return ~F.exists("_spans", lambda span: place.between(span["first"], span["last"]))
-
-    lines = F.split(text_column, LINE_END)
-    kept = F.filter(lines, stays)
-    return (joined.withColumn("_kept", F.when(F.col("_spans").isNotNull(), kept))
-            .withColumn("n_cut_lines", F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")))
-            .withColumn(text_column, F.coalesce(F.array_join("_kept", ""), text_column))
-            .drop("_key", "_spans", "_kept"))
+    spans = spans.withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    documents = documents.drop("n_cut_words")
+    key = row_key(id_column, text_column)
+    # Only documents that may lose something are shuffled to their ranges.
+    loses = KeyFilter(spans.select("_key")).column(key)
+    untouched = documents.filter(~loses).withColumn("n_cut_words", F.lit(0))
+    touched = documents.filter(loses).join(spans, key == F.col("_key"), "left")
+    cut = touched.withColumn("_cut", F.arrow_udf(_cut, "struct<text:string,count:int>")(text_column, "_spans"))
+    return untouched.unionByName(cut.withColumn(text_column, F.col("_cut.text")).withColumn("n_cut_words", F.col("_cut.count"))
+                                 .drop("_key", "_spans", "_cut"))

@@ -85,7 +85,7 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def copied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     cut = alignment.cut_copied_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_cut_lines", "text")
+    return cut.select("doc_id", "n_cut_words", "text")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

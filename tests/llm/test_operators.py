@@ -153,6 +153,49 @@ def test_copied_passages_go_from_the_later_document(documents):
     assert len(texts[32].split()) < 20 and "Other end." in texts[32]
 
 
+def shared_runs(early, late, length):
+    """By brute force: the words of ``late`` in runs of ``length`` words that ``early`` has too."""
+    known = {tuple(early[i:i + length]) for i in range(len(early) - length + 1)}
+    return {place for i in range(len(late) - length + 1) if tuple(late[i:i + length]) in known for place in range(i, i + length)}
+
+
+def test_copied_words_equal_brute_force():
+    rng = random.Random("copies")
+    for _ in range(60):
+        early = [rng.choice(WORDS) for _ in range(rng.randrange(300))]
+        late = [rng.choice(WORDS) for _ in range(rng.randrange(40))]
+        for _ in range(rng.randrange(4)):  # passages of any length, in any order, some with an edit
+            at = rng.randrange(len(early) + 1)
+            passage = early[at:at + rng.choice([10, 60, 90])]
+            if passage and rng.random() < 0.3:
+                passage[len(passage) // 2] = "edited"
+            late += passage + [rng.choice(WORDS) for _ in range(rng.randrange(30))]
+        codes = [alignment.word_codes(" ".join(words)) for words in (early, late)]
+        found = {place for first, end in alignment.copied_words(*codes) for place in range(first, end)}
+        # Everything that is cut was copied, and all long passages are cut.
+        assert shared_runs(early, late, 50) <= found <= shared_runs(early, late, alignment.BLOCK_WORDS)
+
+
+def test_passages_inside_sentences_are_cut(documents):
+    rng = random.Random("inside")
+    words = [rng.choice(WORDS) for _ in range(400)]
+    rows = [(1, " ".join(words))] + [(10 + i, f"Own {i} {' '.join(words[i * 9:i * 9 + 55])}\nend") for i in range(30)]
+    cut = {row.doc_id: (row.text, row.n_cut_words) for row in alignment.cut_copied_lines(documents(*rows)).collect()}
+    assert cut == {1: (rows[0][1], 0)} | {10 + i: (f"Own {i} end", 55) for i in range(30)}
+
+
+def test_copies_of_odd_rows(documents):
+    long = prose("long", 200_000)
+    rows = [*ODD, (6, PASSAGE), (7, f"\t{PASSAGE}\r\n "), (8, long), (9, f"é {long}"), (9, f"é {long}"), (10, "ba " * 500), (11, "ba " * 70)]
+    cut = alignment.cut_copied_lines(documents(*rows)).collect()
+    assert len(cut) == len(rows)
+    texts = {row.doc_id: row.text for row in cut if row.doc_id is not None}
+    assert (texts[1], texts[2], texts[3], texts[6], texts[7], texts[8]) == (None, "", " \n ", PASSAGE, "\t", long)
+    assert [row.text for row in cut if row.doc_id == 9] == ["é "] * 2
+    assert [row.text for row in cut if row.doc_id is None and row.text] == []
+    assert (texts[10], texts[11]) == ("ba " * 500, "")
+
+
 def test_simhash_equals_its_definition():
     text = "One two THREE four five"
     hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in ("one two three", "two three four", "three four five")]
