@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; n_chars follows the text."""
     cut = alignment.cut_copied_lines(docs)
-    n_chars = F.when(F.col("n_cut_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    n_chars = F.when(F.col("n_cut_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
