@@ -7,6 +7,7 @@ found without decoding those before it.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +60,10 @@ class EliasFano:
             low = packed >> (first % 8) & ((1 << self.low_bits) - 1)
         return (place - index) << self.low_bits | low
 
+    def first_not_below(self, value: int) -> int:
+        """The place of the first integer that is at least ``value``, or ``count``."""
+        return bisect_left(range(self.count), value, key=self.__getitem__)
+
     def all(self) -> np.ndarray:
         """All integers, as unsigned 64-bit."""
         if not self.count:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgrid.llm.tables import stored
-from marketgrid.llm.tokens import WordEncoder, tokenizer_text
+from marketgrid.llm.tokens import tokenizer_text, word_encoder
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
@@ -32,7 +32,7 @@ def token_counts(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for texts in batches:
             yield pa.array([encoder.count(text.as_py() or "") + 1 for text in texts], pa.int64())
 

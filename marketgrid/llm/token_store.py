@@ -7,6 +7,7 @@ part     int    range of doc_ids the shard belongs to, ascending
 shard    int    number within the part
 n_nulls  int    leading documents whose doc_id is null
 first_id long   smallest doc_id, from which the others are counted
+last_id  long   largest doc_id
 width    int    bytes per id: 2 or 4
 ids      binary ids of all documents in a row, little-endian
 docs     struct Elias-Fano list of doc_id - first_id
@@ -27,19 +28,20 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketgrid.llm.elias_fano import EliasFano
-from marketgrid.llm.tables import partitions
-from marketgrid.llm.tokens import WordEncoder, tokenizer_text
+from marketgrid.llm.tables import partitions, stored
+from marketgrid.llm.tokens import tokenizer_text, word_encoder
 
 SHARD_IDS = 4_000_000
 _LIST = pa.struct([("count", pa.int64()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()),
                    ("select", pa.binary())])
-_SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_nulls", pa.int64()), ("first_id", pa.int64()),
+_SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_nulls", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()),
                     ("width", pa.int32()), ("n_ids", pa.int64()), ("ids", pa.binary()), ("docs", _LIST),
                     ("ends", _LIST)])
 _LIST_SQL = "struct<count:bigint,low_bits:int,low:binary,high:binary,select:binary>"
-SHARD_SQL = ("part int, shard int, n_nulls bigint, first_id bigint, width int, n_ids bigint, ids binary, "
+SHARD_SQL = ("part int, shard int, n_nulls bigint, first_id bigint, last_id bigint, width int, n_ids bigint, ids binary, "
              f"docs {_LIST_SQL}, ends {_LIST_SQL}")
 
 
@@ -60,31 +62,39 @@ class _Shard:
 
     def row(self, part: int, shard: int) -> pa.RecordBatch:
         known = [doc_id for doc_id in self.doc_ids if doc_id is not None]
-        first = known[0] if known else 0
+        first, last = (known[0], known[-1]) if known else (None, None)
         ids = np.concatenate(self.parts)
-        width = 2 if ids.max() < 65536 else 4
         # Python integers: the distance of two 64-bit ids can exceed 63 bits.
         docs = EliasFano.of(np.array([doc_id - first for doc_id in known], np.uint64))
         row = {"part": part, "shard": shard, "n_nulls": len(self.doc_ids) - len(known), "first_id": first,
-               "width": width, "n_ids": self.size, "ids": ids.astype(f"<u{width}").tobytes(), "docs": vars(docs),
+               "last_id": last, "width": ids.itemsize, "n_ids": self.size, "ids": ids.tobytes(), "docs": vars(docs),
                "ends": vars(EliasFano.of(np.array(self.ends)))}
         return pa.RecordBatch.from_pylist([row], schema=_SHARD)
 
 
-def _encode(definition: str, end_id: int):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number, shard = WordEncoder(definition), TaskContext.get().partitionId(), 0, _Shard()
-        end = np.array([end_id], np.uint32)
+def _encode(definition: str, end_id: int, width: int):
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, end = word_encoder(definition), np.array([end_id], np.uint32)
+        for texts in batches:
+            yield pa.array([np.concatenate([encoder.encode(text.as_py() or ""), end]).astype(f"<u{width}").tobytes()
+                            for text in texts], pa.binary())
+
+    return F.arrow_udf(encode, "binary")
+
+
+def _gather(width: int):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, shard = TaskContext.get().partitionId(), 0, _Shard()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                shard.add(doc_id.as_py(), np.concatenate([encoder.encode(text.as_py() or ""), end]))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
+                shard.add(doc_id, np.frombuffer(ids.as_buffer(), f"<u{width}"))
                 if shard.size >= SHARD_IDS:
                     yield shard.row(part, number)
                     number, shard = number + 1, _Shard()
         if shard.size:
             yield shard.row(part, number)
 
-    return encode
+    return gather
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = 1,
@@ -97,17 +107,22 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     doc_id follow each other in no fixed order; an empty table gives an empty store;
     further columns are ignored.
     """
-    spark = documents.sparkSession
-    (documents.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-     .repartitionByRange(partitions(spark), "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_encode(tokenizer_text(tokenizer), end_id), SHARD_SQL).write.parquet(path))
+    definition = tokenizer_text(tokenizer)
+    width = 2 if max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1) < 65536 else 4
+    # Texts stay where they are; their ids, a third as large, are put in order.
+    encoded = stored(documents.select(F.col(id_column).cast("bigint").alias("doc_id"),
+                                      _encode(definition, end_id, width)(text_column).alias("ids"))
+                     .withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    # The row number deals documents with one doc_id, or none, to several tasks.
+    (encoded.repartitionByRange(partitions(documents.sparkSession), "doc_id", "row").sortWithinPartitions("doc_id", "row")
+     .mapInArrow(_gather(width), SHARD_SQL).write.parquet(path))
 
 
 def shard_documents(row: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """The documents of one shard: doc_id, start within the shard, ids."""
     ids = np.frombuffer(row["ids"], f"<u{row['width']}")
     ends = EliasFano(**row["ends"]).all().astype(np.int64)
-    known = (row["first_id"] + int(offset) for offset in EliasFano(**row["docs"]).all())
+    known = ((row["first_id"] or 0) + int(offset) for offset in EliasFano(**row["docs"]).all())
     start = 0
     for place, end in enumerate(ends.tolist()):
         yield (None if place < row["n_nulls"] else next(known)), start, ids[start:end]
@@ -147,3 +162,37 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     bases = shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     return rows.join(bases, ["part", "shard"]).select(
         "doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
+
+
+def _pick(wanted: list[int]):
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                docs, ends = EliasFano(**row["docs"]), EliasFano(**row["ends"])
+                found: dict[str, list] = {"doc_id": [], "ids": []}
+                for doc_id in wanted:
+                    place = docs.first_not_below(doc_id - row["first_id"]) if row["first_id"] <= doc_id <= row["last_id"] else docs.count
+                    while place < docs.count and docs[place] == doc_id - row["first_id"]:
+                        at = place + row["n_nulls"]
+                        first, end = (ends[at - 1] if at else 0), ends[at]
+                        found["doc_id"].append(doc_id)
+                        found["ids"].append(np.frombuffer(row["ids"], f"<u{row['width']}", end - first, first * row["width"]).astype(np.int64))
+                        place += 1
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(found["doc_id"], pa.int64()),
+                                                  "ids": pa.array(found["ids"], pa.list_(pa.int64()))})
+
+    return pick
+
+
+def fetch_tokens(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The token ids of a few documents: doc_id and ids, a row for each stored document with such an id.
+
+    Only shards whose range holds an id are read, and within them single boundaries are looked up.
+    """
+    wanted = sorted(set(doc_ids))
+    inside = F.exists(F.array(*map(F.lit, wanted)).cast("array<bigint>"), lambda doc_id: doc_id.between(F.col("first_id"), F.col("last_id")))
+    shards = spark.read.schema(SHARD_SQL).parquet(path)
+    # A plain range as well, which reaches the files' own statistics.
+    if wanted:
+        shards = shards.filter((F.col("first_id") <= wanted[-1]) & (F.col("last_id") >= wanted[0]))
+    return shards.filter(inside).mapInArrow(_pick(wanted), "doc_id bigint, ids array<bigint>")

@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Sequence
+from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -49,25 +52,26 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.codes = Codes()
-        self.stems: dict[str, list[int]] = {}
+        self.stems: dict[str, tuple[int, ...]] = {}
         self.ids, self.ends, self.encoded = array("I"), array("q", [0]), 0
 
-    def _model_ids(self, piece: str) -> list[int]:
+    def _model_ids(self, piece: str) -> tuple[int, ...]:
         found = self.stems.get(piece)
         if found is None:
-            found = self.stems[piece] = [token.id for token in self.tokenizer.model.tokenize(piece)]
+            found = self.stems[piece] = tuple([token.id for token in self.tokenizer.model.tokenize(piece)])
         return found
 
     def _encode_new(self) -> None:
-        new = self.codes.new
-        found: list[list[int] | None] = []
+        found: list[Sequence[int] | None] = []
         odd, places = [], []
-        for data in new:
-            word = data.decode()
-            plain = PLAIN_WORD.fullmatch(word)
-            if plain:
+        for word in b" ".join(self.codes.new).decode().split(" "):
+            # Most new words are plain letters; the pattern takes far longer to say so.
+            if word.isalpha() and word.isascii():
+                found.append(self._model_ids(word.lower()))
+            elif plain := PLAIN_WORD.fullmatch(word):
                 stem, marks = plain.groups()
-                ids = self._model_ids(stem.lower().translate(self.letters))
+                stem = stem.lower()
+                ids = self._model_ids(stem if stem.isascii() else stem.translate(self.letters))
                 found.append(ids + self._model_ids(marks) if marks else ids)
             else:
                 odd.append(word)
@@ -77,9 +81,8 @@ class WordEncoder:
             encoded = self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)
             for place, encoding in zip(places, encoded, strict=True):
                 found[place] = encoding.ids
-        for ids in found:
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
+        self.ids.extend(chain.from_iterable(found))
+        self.ends.extend(accumulate(map(len, found[1:]), initial=self.ends[-1] + len(found[0])))
         self.codes.new = []
 
     def _codes_of(self, text: str) -> np.ndarray:
@@ -105,3 +108,9 @@ class WordEncoder:
         codes = self._codes_of(text)
         ends = np.frombuffer(self.ends, np.int64)
         return int((ends[codes + 1] - ends[codes]).sum())
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which goes on with the words of earlier tasks."""
+    return WordEncoder(definition)

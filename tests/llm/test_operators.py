@@ -5,6 +5,7 @@ All texts, pages and insults here are made up for the tests.
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -254,6 +255,8 @@ def test_elias_fano_round_trip():
         coded = EliasFano.of(np.array(values, np.uint64))
         assert coded.all().tolist() == [int(value) for value in values]
         assert [coded[i] for i in range(len(values))] == [int(value) for value in values]
+        for value in (0, 1, 5, 77_777, 2**64 - 1):
+            assert coded.first_not_below(value) == sum(int(other) < value for other in values)
 
 
 def test_token_store_round_trip(spark, documents):
@@ -266,6 +269,10 @@ def test_token_store_round_trip(spark, documents):
     assert sorted(((row.doc_id, row.ids) for row in stored), key=repr) == sorted(expected, key=repr)
     assert [row.doc_id for row in stored if row.doc_id is not None] == sorted(d for d, _ in rows if d is not None)
     assert [row.start for row in stored] == np.cumsum([0, *(row.n_tokens for row in stored[:-1])]).tolist()
+    assert all(row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes()) for row in stored)
+    wanted = [-9, 1, 4, 7, 2**62]
+    fetched = token_store.fetch_tokens(spark, path, wanted).collect()
+    assert sorted((row.doc_id, row.ids) for row in fetched) == sorted((doc_id, ids) for doc_id, ids in expected if doc_id in wanted)
 
 
 def test_longest_url_rule_decides(spark):
