@@ -131,6 +131,37 @@ def test_page_text_keeps_the_article_only():
     assert extraction.main_text("") == "" and extraction.main_text("<p") == ""
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    # A class that says what an element has or lacks, and one around most of the text.
+    ("<div class='content has-sidebar'><article><h1>T</h1><p>{0}</p></article></div>", "T\n\n{0}"),
+    ("<article class='post share-enabled'><p>{0}</p></article>", "{0}"),
+    ("<main class='no-comments'><p>{0}</p></main>", "{0}"),
+    ("<div id='share-wrapper'><p>{0}</p></div><div class='comments'><p>{0} {0}</p></div>", "{0}"),
+    ("<article><p>Short.</p></article><div class='sidebar'><p>{0}</p></div>", "Short."),
+    # End tags that may be missing.
+    ("<article><p>{0}<p class=share>Share it<p>{0}</article>", "{0}\n\n{0}"),
+    ("<article><p>{0}<ul><li class=ad>Buy<li>One<li>Two</ul>End</article>", "{0}\n\nOne\n\nTwo\n\nEnd"),
+    ("<article><table><tr><td class=ad>Buy<td>{0}<tr><td>Two</table></article>", "{0}\n\nTwo"),
+    # End tags without an element, and formatting that ends too late.
+    ("</div></p><article></span><p><b>{0}</p></b></nav><p>End</article>", "{0}\n\nEnd"),
+    ("<article><h1>Heading</h1>" + "<div class=ad>Buy</div>" * 3 + "<p>{0}</p></article>", "Heading\n\n{0}"),
+    ("<article><p>{0} so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "{0} so x=2 holds."),
+])
+def test_common_markup_keeps_its_text(page, text):
+    assert extraction.main_text(page.format(PASSAGE)) == text.format(PASSAGE)
+
+
+def test_pages_of_odd_rows(spark):
+    long = f"<article><p>{PASSAGE}" * 9_000
+    pages = spark.createDataFrame([(1, None, None, "x"), (1, None, None, "x"), (None, "u", "", "x"), (2, "u", long, "x"),
+                                   (3, "u", "<div>" * 90_000 + "</span>" * 9_000 + PASSAGE, "x")],
+                                  "page_id bigint, url string, html string, text string")
+    found = [tuple(row) for row in extraction.extract_pages(pages).collect()]
+    assert found[:3] == [(1, None, "", 0), (1, None, "", 0), (None, "u", "", 0)]
+    assert found[3][2:] == ("\n\n".join([PASSAGE] * 9_000), 9_000 * (len(PASSAGE) + 2) - 2) and found[4][2] == PASSAGE
+    assert extraction.extract_pages(pages.limit(0)).count() == 0
+
+
 def test_article_elements_are_only_a_hint():
     teaser = "<article><h2>Read on</h2><p>A teaser.</p></article>"
     story = f"<div><p>{PASSAGE}</p><p>{PASSAGE[:200]}</p></div>"
