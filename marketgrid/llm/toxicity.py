@@ -1,8 +1,9 @@
 """Toxicity scores from a string-kernel support vector machine.
 
 Two words are alike in the measure of the three-letter subsequences they share. Letters may
-be skipped at a price, so an insult with other endings or characters put in between stays
-close to its plain form. Sentences are compared word by word. The kernel to a few hundred
+be skipped at a price, so an insult with other endings stays close to its plain form. A word
+that resembles an insult is also read with letters left out, those that were put in to hide
+it. Sentences are compared word by word. The kernel to a few hundred
 landmark words (Nystroem's method) turns each sentence into a short vector, on which a
 linear machine is trained; a document is as toxic as its worst sentence.
 
@@ -31,6 +32,8 @@ TRAINING_CHARS = 20_000
 # Sentences of clean texts that the machine learns from; the threshold is set on all of them.
 CLEAN_SENTENCES = 40_000
 LANDMARKS = 128
+# Share of the toxic texts that a landmark must occur in.
+SUPPORT = 0.01
 SHARPNESS = 3
 ROUNDS = 4
 COST = 1.0
@@ -39,6 +42,10 @@ TOXIC_SHARE = 0.3
 # Distances of the second and third letter from the one before, and what skipping costs.
 STEPS = (((1, 1), 1.0), ((1, 2), 0.6), ((2, 1), 0.6), ((2, 2), 0.36))
 BINS = 1 << 16
+# Letters that may be left out of a word; the shares of an insult's score from which that is tried, and counts.
+PUT_IN = 2
+RESEMBLES = 0.1
+CERTAIN = 0.6
 KNOWN_WORDS = 400_000
 STEP = 2048
 
@@ -106,6 +113,26 @@ class Landmarks:
         return np.concatenate([np.empty(0), *(self._kernel(words[at:at + STEP]) @ alphas
                                               for at in range(0, len(words), STEP))])
 
+    def best_scores(self, words: list[str], weights: np.ndarray, insult: float) -> np.ndarray:
+        """As ``scores``, with words read anew that resemble an insult, whose own score is ``insult``.
+
+        Up to ``PUT_IN`` letters are left out, each time the one without which the word scores
+        highest. What is left counts if it is as good as an insult. Long words resemble nothing short.
+        """
+        found = self.scores(words, weights)
+        readings = [(i, words[i], found[i]) for i in np.flatnonzero(found >= RESEMBLES * insult)]
+        for _ in range(PUT_IN):
+            shorter = [(i, word[:k] + word[k + 1:]) for i, word, score in readings if score < insult for k in range(len(word))]
+            best: dict[int, tuple[int, str, float]] = {}
+            for (i, word), score in zip(shorter, self.scores([word for _, word in shorter], weights).tolist(), strict=True):
+                if i not in best or score > best[i][2]:
+                    best[i] = (i, word, score)
+            readings = list(best.values())
+            for i, _, score in readings:
+                if score >= CERTAIN * insult:
+                    found[i] = max(found[i], score)
+        return found
+
     def _kernel(self, words: list[str]) -> np.ndarray:
         owners, bins, weights = subsequences(words)
         length = np.sqrt(np.maximum(np.bincount(owners, weights ** 2, len(words)), 1e-9))
@@ -124,9 +151,10 @@ class ToxicityModel:
     bias: float
     slope: float
     offset: float
+    insult: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        return self.landmarks.scores(words, self.weights)
+        return self.landmarks.best_scores(words, self.weights, self.insult)
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
@@ -167,7 +195,10 @@ def _suspicious(toxic: list, clean: list, landmarks: int) -> dict[str, float]:
         owners, bins, _ = subsequences(words[at:at + STEP])
         mean = np.bincount(owners, odds[bins]) / np.maximum(np.bincount(owners), 1)
         measure[at:at + len(mean)] += mean
-    best = np.argsort(-measure, kind="stable")[:landmarks]
+    # Some labels are wrong: what few toxic texts have is no sign of an insult.
+    common = uses[:, 1] >= SUPPORT * len(toxic)
+    measure = np.where(common, measure, measure - measure.max() - 1)
+    best = np.argsort(-measure, kind="stable")[:min(landmarks, max(1, int(common.sum())))]
     return {words[i]: float(measure[i]) for i in best}
 
 
@@ -206,7 +237,7 @@ def train(toxic_texts: list[str], clean_texts: list[str], landmarks: int = LANDM
     toxic, clean = ([found for text in texts if (found := sentences(text, known))]
                     for texts in (toxic_texts, clean_texts))
     if not toxic or not clean:
-        return ToxicityModel(Landmarks.of(["none"]), np.zeros(1, np.float32), 0.0, 0.0, -30.0)
+        return ToxicityModel(Landmarks.of(["none"]), np.zeros(1, np.float32), 0.0, 0.0, -30.0, np.inf)
     suspicious = _suspicious(toxic, clean, landmarks)
     marks = Landmarks.of(list(suspicious))
 
@@ -229,7 +260,7 @@ def train(toxic_texts: list[str], clean_texts: list[str], landmarks: int = LANDM
         for at in range(0, len(texts), 50):
             some = texts[at:at + 50]
             distinct, words, first = number([sentence for text in some for sentence in text])
-            scores = np.add.reduceat(marks.scores(distinct, weights)[words], first)
+            scores = np.add.reduceat(marks.best_scores(distinct, weights, insult)[words], first)
             yield from np.maximum.reduceat(scores, np.cumsum([0, *map(len, some[:-1])]))
 
     toxic_rows = vectors([sentence for text in toxic for sentence in text])
@@ -243,9 +274,10 @@ def train(toxic_texts: list[str], clean_texts: list[str], landmarks: int = LANDM
         rows = np.vstack([toxic_rows[worst], contrast])
         weights = _machine(rows, np.repeat([1.0, -1.0], [len(worst), len(contrast)]), COST)
         score = toxic_rows @ weights[:-1].astype(np.float32)
+    insult = float(marks.scores(list(suspicious), weights[:-1]).max())
     worst_scores = np.fromiter(chain(peaks(toxic, weights[:-1]), peaks(clean, weights[:-1])), float)
     slope, offset = _calibrate(worst_scores, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
-    return ToxicityModel(marks, weights[:-1].astype(np.float32), float(weights[-1]), slope, offset)
+    return ToxicityModel(marks, weights[:-1].astype(np.float32), float(weights[-1]), slope, offset, insult)
 
 
 def train_on(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -103,6 +103,16 @@ def test_toxicity_tolerates_endings_and_inserted_characters():
     assert (model.probability(scorer.worst(new)) >= 0.5).tolist() == [True, True, False, False]
 
 
+def test_a_letter_put_in_hides_no_insult():
+    insults = ("glorpnik", "zwurbel", "quaxdolf")
+    toxic = [prose(i, 40) + " " + insults[i % 3] + ("", "s")[i % 2] + " " + prose(-i, 30) for i in range(90)]
+    model = toxicity.train(toxic, [prose(1000 + i, 80) for i in range(90)])
+    rng = random.Random("put in")
+    hidden = [f"ko li {word[:at]}{rng.choice('aeixyz')}{word[at:]} mu" for word in insults for at in range(1, len(word)) for _ in range(3)]
+    assert (model.probability(toxicity._Scorer(model).worst(hidden)) >= 0.5).mean() > 0.95
+    assert (model.probability(toxicity._Scorer(model).worst([prose(9000 + i, 60) for i in range(50)])) < 0.5).all()
+
+
 def test_texts_are_scored_by_the_sentences_of_training():
     toxic = [prose(i, 40) + " glorpnik " + prose(-i, 30) for i in range(60)]
     model = toxicity.train(toxic, [prose(1000 + i, 80) for i in range(80)])
@@ -119,6 +129,7 @@ def test_toxicity_of_odd_rows(spark, documents):
     table = documents(*ODD)
     rows = toxicity.judge_toxicity(table, toxicity.train_on(table, labels)).collect()
     assert len(rows) == len(ODD) and all(0 <= row.score <= 1 for row in rows)
+    assert toxicity.judge_toxicity(table.limit(0), toxicity.train_on(table.limit(0), labels)).count() == 0
 
 
 def test_page_text_keeps_the_article_only():
