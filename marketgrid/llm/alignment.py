@@ -1,8 +1,8 @@
 """Passages that documents share, cut from all but the first by pairwise alignment.
 
 Copied passages often begin and end in the middle of a paragraph. Texts are therefore folded
-into lines of about six words by their own words: a line ends where two words, by their
-hash, say so. A passage then has the same lines wherever it stands.
+into lines of about eight words by their own words: a line ends behind the two words whose
+hash is the least around. A passage then has the same lines wherever it stands.
 
 A few lines in a row are rare unless they were copied. Their hash leads every document that
 has them to the first one that does. Each such pair is aligned: lines that both have once are
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from marketgrid.llm.key_filter import KeyFilter
 from marketgrid.llm.tables import row_key, stored
-from marketgrid.llm.words import SPACES, mixed, word_hashes
+from marketgrid.llm.words import SPACES, count_words, in_steps, mixed, word_hashes
 
 BLOCK_WORDS = 25
 # Successive lines lead to the first document that has them if they hold so many words.
 SEED_WORDS = 12
-LINE_WORDS = 6
+# Among so many successive pairs of words, a line ends at least once; lines are about half as long.
+FOLD_PAIRS = 15
 SPANS = "array<struct<first:int,end:int>>"
 _BASE = 0x9E3779B97F4A7C15
 
@@ -55,35 +56,59 @@ def word_codes(text: str | None) -> np.ndarray:
 
 
 class Lines:
-    """The lines of a text given by its word codes.
+    """The lines of one text, or of several in a row, given by its word codes.
 
     Line ``i`` holds the words from ``starts[i]`` to before ``starts[i + 1]``; ``hashes`` has one
-    entry per line. Hashes of any range of words are alike wherever the words stand.
+    entry per line. Hashes of any range of words are alike wherever the words stand. ``ends``
+    are the ends of the texts, which no line crosses.
     """
 
-    def __init__(self, words: np.ndarray):
+    def __init__(self, words: np.ndarray, ends: np.ndarray | None = None):
         codes = words.view(np.uint32).astype(np.uint64)
         self.count = len(codes)
         up, self._down = _powers.to(self.count + 1)
         self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(codes + np.uint64(1)) * up[:self.count], dtype=np.uint64)))
-        pairs = mixed(codes[:-1] * np.uint64(3) + codes[1:]) >> np.uint64(40)
-        folds = np.flatnonzero(pairs % np.uint64(LINE_WORDS) == 0) + 2
-        last = self.count if self.count and not (len(folds) and folds[-1] == self.count) else []
-        self.starts = np.hstack(([0], folds, last)).astype(np.int64)
+        self.ends = np.array([self.count]) if ends is None else ends
+        begins = np.zeros(self.count + 1, bool)
+        begins[self._folds(codes)] = begins[0] = begins[self.ends] = True
+        self.starts = np.flatnonzero(begins)
         self.hashes = self.hash(self.starts[:-1], self.starts[1:])
 
+    def _folds(self, codes: np.ndarray) -> np.ndarray:
+        """The words behind the pair of least hash in each window of pairs within one text."""
+        pairs = mixed(codes[:-1] * np.uint64(3) + codes[1:])
+        if len(pairs) < FOLD_PAIRS:
+            return np.empty(0, np.int64)
+        # The place in the low bits tells equal pairs apart: the first in the window counts.
+        least = pairs & ~np.uint64(0xFFFFFFFF) | np.arange(len(pairs), dtype=np.uint64)
+        span = 1
+        while span < FOLD_PAIRS:
+            step = min(span, FOLD_PAIRS - span)
+            least = np.minimum(least[:-step], least[step:])
+            span += step
+        # Windows that reach into the next text say nothing about either.
+        across = np.zeros(self.count + 1, np.int64)
+        across[self.ends] = 1
+        across = np.cumsum(across)
+        inside = across[:len(least)] == across[FOLD_PAIRS:FOLD_PAIRS + len(least)]
+        return (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64) + 2
+
     def hash(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self._sums[end] - self._sums[first]) * self._down[first]).view(np.int64)
 
     def stretches(self) -> tuple[np.ndarray, np.ndarray]:
-        """From each line on, the fewest lines that hold enough words for a seed: first and end line."""
-        end = np.searchsorted(self.starts, self.starts[:-1] + SEED_WORDS)
-        first = np.flatnonzero(end < len(self.starts))
+        """From each line on, the fewest lines of its text that hold enough words for a seed: first and end line."""
+        starts = self.starts[:-1]
+        end = np.searchsorted(self.starts, starts + SEED_WORDS)
+        text_end = self.ends[np.searchsorted(self.ends, starts, "right").clip(max=len(self.ends) - 1)]
+        first = np.flatnonzero(self.starts[end.clip(max=len(starts))] <= text_end)
+        first = first[end[first] <= len(starts)]
         return first, end[first]
 
-    def seeds(self) -> np.ndarray:
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each stretch, and the word it begins with."""
         first, end = self.stretches()
-        return np.unique(self.hash(self.starts[first], self.starts[end]))
+        return self.hash(self.starts[first], self.starts[end]), self.starts[first]
 
 
 def _fixed_points(early: list[int], late: list[int]) -> list[tuple[int, int]]:
@@ -192,28 +217,22 @@ def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seeds = [Lines(word_codes(text.as_py())).seeds() for text in batch.column(0)]
-        yield pa.RecordBatch.from_pydict({"seed": pa.array(np.concatenate([np.empty(0, np.int64), *seeds]))})
-
-
-def _seeded(repeated: KeyFilter):
-    """The word codes and repeated seeds of each text; nulls for one without such seeds."""
+def _seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The seeds of each text, worked out for many texts at once."""
+    for texts in batches:
+        found = []
+        for some in in_steps([(text or "").encode() for text in texts.to_pylist()]):
+            codes = word_hashes(b"\n".join(some)).astype(np.uint32).view(np.int32)
+            ends = np.cumsum([count_words(data) for data in some])
+            seeds, words = Lines(codes, ends).seeds()
+            offsets = np.concatenate(([0], np.searchsorted(words, ends)))
+            found.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(seeds)))
+        yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            words, seeds = [], []
-            for text in texts:
-                codes = word_codes(text.as_py())
-                own = Lines(codes).seeds()
-                own = own[repeated.knows(own)]
-                words.append(codes if len(own) else None)
-                seeds.append(own if len(own) else None)
-            yield pa.StructArray.from_arrays([pa.array(words, pa.list_(pa.int32())), pa.array(seeds, pa.list_(pa.int64()))],
-                                             ["words", "seeds"])
 
-    return F.arrow_udf(read, "struct<words:array<int>,seeds:array<bigint>>")
+def _word_codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([word_codes(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
 
 def _align(block_words: int):
@@ -232,16 +251,19 @@ def copied_spans(documents: DataFrame, block_words: int = BLOCK_WORDS, id_column
     # Documents in order of their ids, unknown ids last; rows equal in id and text are one document.
     order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
                      row_key(id_column, text_column).alias("key"))
-    # Nearly all seeds occur once. They are counted as bare numbers, and only documents with others go on.
-    repeated = documents.select(text_column).mapInArrow(_seed_rows, "seed bigint").groupBy("seed").count().filter("count > 1")
-    read = _seeded(KeyFilter(repeated.select("seed")))
-    listed = stored(documents.select(order.alias("doc"), read(text_column).alias("read")).select("doc", "read.*")
-                    .filter("seeds is not null"), "seeded-documents")
+    rows = documents.select(order.alias("doc"), F.col(text_column).alias("text"))
+    listed = stored(rows.select("doc", F.array_distinct(F.arrow_udf(_seeds, "array<bigint>")("text")).alias("seeds")), "document-seeds")
     seeds = listed.select("doc", F.explode("seeds").alias("seed"))
+    # Nearly all seeds occur once. They are counted as bare numbers, and only others go on.
+    repeated = KeyFilter(seeds.groupBy("seed").count().filter("count > 1").select("seed"))
+    seeds = stored(seeds.filter(repeated.column("seed")), "repeated-seeds")
     first = (seeds.groupBy("seed").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
              .filter("source != last").select("seed", "source"))
-    pairs = seeds.join(first, "seed").filter("doc != source").select("doc", "source").distinct()
-    words = listed.select("doc", "words")
+    pairs = stored(seeds.join(first, "seed").filter("doc != source").select("doc", "source").distinct(), "document-pairs")
+    # Words are needed of documents in pairs only.
+    paired = KeyFilter(pairs.select("doc.key").union(pairs.select("source.key")))
+    words = stored(rows.filter(paired.column("doc.key")).distinct().select(
+        "doc", F.arrow_udf(_word_codes, "array<int>")("text").alias("words")), "paired-words")
     early = words.withColumnsRenamed({"doc": "source", "words": "early"})
     aligned = pairs.join(early, "source").join(words, "doc").select(
         "doc.key", _align(block_words)("early", "words").alias("spans"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketgrid.llm.tables import stored
 from marketgrid.llm.tokens import tokenizer_text, word_encoder
+from marketgrid.llm.words import in_steps
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
@@ -34,7 +35,9 @@ def token_counts(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(definition)
         for texts in batches:
-            yield pa.array([encoder.count(text.as_py() or "") + 1 for text in texts], pa.int64())
+            counts = [encoder.count_all(some) + 1 for some in in_steps([text or "" for text in texts.to_pylist()])]
+            yield pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
+        encoder.forget()
 
     return documents.select(F.col(id_column).alias("doc_id"), count(text_column).alias("n_tokens"))
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from tokenizers import Tokenizer
 from marketgrid.llm.elias_fano import EliasFano
 from marketgrid.llm.tables import partitions, stored
 from marketgrid.llm.tokens import tokenizer_text, word_encoder
+from marketgrid.llm.words import in_steps
 
 SHARD_IDS = 4_000_000
 _LIST = pa.struct([("count", pa.int64()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()),
@@ -74,10 +76,18 @@ class _Shard:
 
 def _encode(definition: str, end_id: int, width: int):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end = word_encoder(definition), np.array([end_id], np.uint32)
+        encoder = word_encoder(definition)
         for texts in batches:
-            yield pa.array([np.concatenate([encoder.encode(text.as_py() or ""), end]).astype(f"<u{width}").tobytes()
-                            for text in texts], pa.binary())
+            rows = []
+            for some in in_steps([text or "" for text in texts.to_pylist()]):
+                ids, lengths = encoder.encode_all(some)
+                ends = np.cumsum(lengths)
+                # Each document's end id goes behind its last one.
+                data = np.insert(ids.astype(f"<u{width}"), ends, end_id).tobytes()
+                offsets = width * np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))
+                rows += [data[first:last] for first, last in pairwise(offsets.tolist())]
+            yield pa.array(rows, pa.binary())
+        encoder.forget()
 
     return F.arrow_udf(encode, "binary")
 

@@ -26,7 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # needs none of the tokenizer's own rules for other scripts, digits and apostrophes.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _LATIN = "".join(map(chr, range(0xDF, 0x100)))
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 def default_tokenizer() -> str:
@@ -48,9 +48,9 @@ class WordEncoder:
         self.tokenizer.no_padding()
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in _LATIN}
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.codes = Codes()
         self.stems: dict[str, tuple[int, ...]] = {}
         self.ids, self.ends, self.encoded = array("I"), array("q", [0]), 0
@@ -85,32 +85,40 @@ class WordEncoder:
         self.ends.extend(accumulate(map(len, found[1:]), initial=self.ends[-1] + len(found[0])))
         self.codes.new = []
 
-    def _codes_of(self, text: str) -> np.ndarray:
+    def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of the texts in a row, and how many words each text has."""
         if len(self.codes) > KNOWN_WORDS:
-            self._forget()
-        words = text.encode().split()
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+            self.forget()
+        words = [text.encode().split() for text in texts]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         if self.codes.new:
             self._encode_new()
-        return codes
+        return codes, counts
 
-    def encode(self, text: str) -> np.ndarray:
-        codes = self._codes_of(text)
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many ids each text has."""
+        codes, counts = self._look_up(texts)
         ends = np.frombuffer(self.ends, np.int64)
         first = ends[codes]
         lengths = ends[codes + 1] - first
-        before = np.cumsum(lengths) - lengths
-        places = np.repeat(first - before, lengths) + np.arange(int(lengths.sum()))
+        after = np.cumsum(lengths)
+        places = np.repeat(first - (after - lengths), lengths) + np.arange(int(lengths.sum()))
         ids = np.frombuffer(self.ids, np.uint32)[places] if len(places) else np.empty(0, np.uint32)
-        return ids
+        return ids, np.diff(np.concatenate(([0], after))[np.concatenate(([0], np.cumsum(counts)))])
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
-    def count(self, text: str) -> int:
-        codes = self._codes_of(text)
+    def count_all(self, texts: list[str]) -> np.ndarray:
+        """How many ids each text has."""
+        codes, counts = self._look_up(texts)
         ends = np.frombuffer(self.ends, np.int64)
-        return int((ends[codes + 1] - ends[codes]).sum())
+        after = np.concatenate(([0], np.cumsum(ends[codes + 1] - ends[codes])))
+        return np.diff(after[np.concatenate(([0], np.cumsum(counts)))])
 
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of this Python worker, which goes on with the words of earlier tasks."""
+    """The encoder of this Python worker. Tasks should make it forget their words when they end."""
     return WordEncoder(definition)

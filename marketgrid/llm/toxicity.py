@@ -46,7 +46,7 @@ BINS = 1 << 16
 PUT_IN = 2
 RESEMBLES = 0.1
 CERTAIN = 0.6
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 STEP = 2048
 
 # Longer sentences, and text without punctuation, are cut: many faint likenesses are no insult.

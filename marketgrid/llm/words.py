@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SEED = 20240229
@@ -44,6 +46,23 @@ def word_hashes(data: bytes, breaks: np.ndarray = SPACES) -> np.ndarray:
     return mixed(hashes ^ lengths.astype(np.uint64))
 
 
+def count_words(data: bytes) -> int:
+    return len(data.split())
+
+
+def in_steps(texts: list, size: int = 500_000) -> Iterator[list]:
+    """Successive texts of about ``size`` characters or bytes together, the last of which may be longer."""
+    some, held = [], 0
+    for text in texts:
+        some.append(text)
+        held += len(text)
+        if held >= size:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(29))
