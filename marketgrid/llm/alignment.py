@@ -181,29 +181,37 @@ def _extended(early: np.ndarray, late: np.ndarray, i: int, j: int, count: int) -
 
 def copied_words(early: np.ndarray, late: np.ndarray, block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
     """Ascending, disjoint word ranges of ``late`` that repeat at least ``block_words`` words of ``early``."""
+    if np.array_equal(early, late):
+        return [(0, len(late))] if len(late) >= block_words else []
     a, b = Lines(early), Lines(late)
-    found = []
-    for i, j, end in common_blocks(a.hashes.tolist(), b.hashes.tolist()):
-        first, last = int(b.starts[j]), int(b.starts[end])
-        if not (found and found[-1][1] >= last):
-            found.append(_extended(early, late, int(a.starts[i]), first, last - first))
+    # Lines that only one side has align with nothing.
+    in_early, in_late = (np.flatnonzero(np.isin(one.hashes, other.hashes)) for one, other in ((a, b), (b, a)))
+    found: list[tuple[int, int]] = []
+    for i, j, end in common_blocks(a.hashes[in_early].tolist(), b.hashes[in_late].tolist()):
+        for one, other in zip(in_early[i:i + end - j].tolist(), in_late[j:end].tolist(), strict=True):
+            first, last = int(b.starts[other]), int(b.starts[other + 1])
+            if not found or found[-1][1] < last:
+                found.append(_extended(early, late, int(a.starts[one]), first, last - first))
     # Stretches that stand in another order, or more than once, are in no alignment.
-    places: dict[int, int] = {}
-    first, end = a.stretches()
-    for code, start in zip(a.hash(a.starts[first], a.starts[end]).tolist(), a.starts[first].tolist(), strict=True):
-        places.setdefault(code, start)
     found = _joined([block for block in found if block[1] - block[0] >= block_words])
-    covered = np.zeros(len(late) + 1, bool)
+    if len(late) - sum(stop - start for start, stop in found) < SEED_WORDS:
+        return found
+    covered = np.zeros(len(late) + 1, np.int64)
     for start, stop in found:
-        covered[start:stop] = True
+        covered[start + 1:stop + 1] = 1
+    covered = np.cumsum(covered)
     first, end = b.stretches()
-    for code, start, stop in zip(b.hash(b.starts[first], b.starts[end]).tolist(), b.starts[first].tolist(),
-                                 b.starts[end].tolist(), strict=True):
-        if code in places and not covered[start:stop].all():
-            start, stop = _extended(early, late, places[code], start, stop - start)
-            if stop - start >= block_words:
-                covered[start:stop] = True
-                found.append((start, stop))
+    starts, stops = b.starts[first], b.starts[end]
+    codes, (known, places) = b.hash(starts, stops), a.seeds()
+    left = np.flatnonzero((covered[stops] - covered[starts] < stops - starts) & np.isin(codes, known))
+    if len(left):
+        place_of = dict(zip(known[::-1].tolist(), places[::-1].tolist(), strict=True))
+        reached = 0
+        for code, start, stop in zip(codes[left].tolist(), starts[left].tolist(), stops[left].tolist(), strict=True):
+            if stop > reached:
+                start, reached = _extended(early, late, place_of[code], start, stop - start)
+                if reached - start >= block_words:
+                    found.append((start, reached))
     return _joined(found)
 
 

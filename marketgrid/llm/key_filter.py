@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 27
+BITS = 25
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SCHEMA = "bits binary"
 

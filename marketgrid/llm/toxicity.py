@@ -30,7 +30,7 @@ from marketgrid.llm.words import Codes
 TRAINING_TEXTS = 1_500
 TRAINING_CHARS = 20_000
 # Sentences of clean texts that the machine learns from; the threshold is set on all of them.
-CLEAN_SENTENCES = 40_000
+CLEAN_SENTENCES = 20_000
 LANDMARKS = 128
 # Share of the toxic texts that a landmark must occur in.
 SUPPORT = 0.01
