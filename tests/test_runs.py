@@ -49,7 +49,9 @@ def test_resumed_run_equals_clean_run(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     resumed = catalog.resume_interrupted_run(spark, folder)
     clean = catalog.build_everything(spark, folder)
-    assert _rows(resumed) == _rows(clean)
+    assert _rows(resumed.where("mart IS NULL").select(clean.columns)) == _rows(clean)
+    marts_built = catalog.build_all_marts(spark, folder)
+    assert _rows(resumed.where("mart IS NOT NULL").select(marts_built.columns)) == _rows(marts_built)
 
 
 def test_second_refresh_adds_nothing(spark, data_root):
