@@ -1,12 +1,13 @@
 """Text that occurs twice anywhere in a corpus, found by merging Burrows-Wheeler transforms.
 
-Equal strings of ``length`` bytes hold the same 16 bytes of least hash at the same place.
-Documents are therefore cut into overlapping pieces, one per place of least hash, and the
-pieces with equal such bytes meet in one task. There the pieces form shards. Each shard has
-its Burrows-Wheeler transform over symbols of a fifth of ``length``; the transforms are
-merged by refining their interleave, one symbol deeper each round, without sorting the
-suffixes of all shards again. After five rounds, suffixes that no round has told apart have
-a common prefix of ``length`` bytes: they are the repeated strings.
+Equal strings of ``length`` bytes hold the same gram of least hash, half as long, at the same
+place. Documents are therefore cut into overlapping pieces, one per place of least hash. Equal
+pieces are counted where they are cut, and the distinct pieces with equal such grams meet in
+one task. There the pieces form shards. Each shard has
+its Burrows-Wheeler transform over symbols of half of ``length``, or a fifth of an odd one;
+the transforms are merged by refining their interleave, one symbol deeper each round,
+without sorting the suffixes of all shards again. At a depth of ``length`` bytes, suffixes
+that no round has told apart are the repeated strings.
 """
 
 from __future__ import annotations
@@ -15,17 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.llm.tables import partitions, row_key, stored
 
 LENGTH = 200
-SYMBOLS = 5
-GRAM = 16
 SHARD_BYTES = 500_000
 MERGED_BYTES = 2_000_000
-# Keys with more pieces than this are settled string by string instead of in one task.
+# Keys with more distinct pieces than this are settled string by string instead of in one task.
 FULL_KEY = 20_000
 FILTER_BITS = 27
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,10 +56,11 @@ def pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """The pieces of one text: key, first start and number of starts of strings of ``length`` bytes."""
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    grams = _window_hashes(np.frombuffer(data, np.uint8), GRAM)
+    gram = length // 2
+    grams = _window_hashes(np.frombuffer(data, np.uint8), gram)
     # The place in the low bits tells equal hashes apart: the first in the window counts.
     ranked = (grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
-    place = _sliding_least(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)
+    place = _sliding_least(ranked, length - gram + 1) & np.uint64(0xFFFFFFFF)
     first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
     return grams[place[first].astype(np.int64)].view(np.int64), first, np.diff(np.append(first, len(place)))
 
@@ -98,34 +99,51 @@ def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _piece_rows(length: int, repeated, full):
-    """Pieces whose key occurs twice: with their bytes, or for full keys the hash of each string."""
+def _piece_rows(length: int, repeated):
+    """Every place of a piece whose key occurs twice. The first of equal pieces in a batch has
+    their bytes and number."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice, many = np.frombuffer(repeated.value, np.uint8), np.frombuffer(full.value, np.uint8)
+        twice = np.frombuffer(repeated.value, np.uint8)
         for batch in batches:
-            out: dict[str, list] = {"key": [], "doc": [], "start": [], "piece": []}
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            held: dict[tuple[int, int], int] = {}
+            key, digest, doc, start, copies, piece = [], [], [], [], [], []
+            for owner, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = (text.as_py() or "").encode()
                 keys, first, count = pieces(data, length)
-                wanted = np.flatnonzero(_in_filter(twice, keys)) if len(keys) else []
-                hashes = None
-                for i, is_full in zip(wanted, _in_filter(many, keys[wanted]) if len(wanted) else [], strict=True):
-                    start, end = int(first[i]), int(first[i] + count[i])
-                    if is_full:
-                        if hashes is None:
-                            hashes = _window_hashes(np.frombuffer(data, np.uint8), length).view(np.int64)
-                        out["key"] += hashes[start:end].tolist()
-                        out["start"] += range(start, end)
-                        out["piece"] += [None] * (end - start)
-                    else:
-                        out["key"].append(int(keys[i]))
-                        out["start"].append(start)
-                        out["piece"].append(data[start:end + length - 1])
-                    out["doc"] += [doc] * (len(out["key"]) - len(out["doc"]))
+                if not len(keys):
+                    continue
+                wanted = _in_filter(twice, keys)
+                first, end = first[wanted], (first + count)[wanted] + length - 1
+                for name, begin, until in zip(keys[wanted].tolist(), first.tolist(), end.tolist(), strict=True):
+                    part = data[begin:until]
+                    mark = xxhash.xxh3_64_intdigest(part)
+                    at = held.setdefault((name, mark), len(key))
+                    piece.append(part if at == len(key) else None)
+                    copies.append(0)
+                    copies[at] += 1
+                    key.append(name)
+                    digest.append(mark)
+                    start.append(begin)
+                doc += [owner] * (len(key) - len(doc))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["key"], pa.int64()), pa.array(out["doc"], pa.int64()), pa.array(out["start"], pa.int64()),
-                 pa.array(out["piece"], pa.binary())], list(out))
+                [pa.array(key, pa.int64()), pa.array(np.array(digest, np.uint64).view(np.int64)), pa.array(doc, pa.int64()),
+                 pa.array(start, pa.int64()), pa.array(copies, pa.int64()), pa.array(piece, pa.binary())],
+                ["key", "digest", "doc", "start", "copies", "piece"])
+
+    return rows
+
+
+def _string_rows(length: int):
+    """The hash of each string of ``length`` bytes in a piece."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, piece in enumerate(batch.column("piece")):
+                hashes = _window_hashes(np.frombuffer(piece.as_py(), np.uint8), length).view(np.int64)
+                same = [pa.repeat(batch.column(name)[at], len(hashes)) for name in ("key", "digest", "copies")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(hashes))), pa.array(hashes)],
+                                                 ["key", "digest", "copies", "first", "string"])
 
     return rows
 
@@ -180,15 +198,16 @@ def merge(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     symbols begins. Each round reads the transforms in the order found so far and deals the
     suffixes in front to their symbols; order within a symbol is kept.
     """
-    source = np.repeat(np.arange(len(shards)), [len(shard.order) for shard in shards])
+    # Sources of 16 bits, as their stable sorting takes linear time.
+    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(shard.order) for shard in shards])
     group = np.zeros(len(source), np.int64)
     finals = np.concatenate([shard.final for shard in shards])
-    final_source = np.repeat(np.arange(len(shards)), [len(shard.final) for shard in shards])
+    final_source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(shard.final) for shard in shards])
+    transforms = np.concatenate([shard.before for shard in shards])
     begins = np.ones(len(source), bool)
     before = np.empty(len(source), np.int64)
     for level in range(depth):
-        for number, shard in enumerate(shards):
-            before[source == number] = shard.before
+        before[np.argsort(source, kind="stable")] = transforms
         read = before >= 0
         symbols = np.concatenate((finals, before[read]))
         # A final suffix has one symbol: from the second round on it is like no other.
@@ -205,7 +224,8 @@ def merge(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
 def repeated_starts(strings: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
     """For each distinct string, at which places a ``length``-byte string starts that occurs twice
     among all strings, each counted ``copies`` times."""
-    width = length // SYMBOLS
+    depth = 5 if length % 2 else 2
+    width = length // depth
     sizes = np.array([len(string) for string in strings])
     data = np.frombuffer(b"".join(strings), np.uint8)
     hashes = _window_hashes(data, width)
@@ -222,10 +242,10 @@ def repeated_starts(strings: list[bytes], copies: np.ndarray, length: int) -> li
         goes_on = place[member] + width < usable[owner[member]]
         shards.append(Shard(symbols[member], np.where(goes_on, np.arange(len(member)) + width, len(member))))
         members.append(member)
-    source, begins = merge(shards, SYMBOLS)
+    source, begins = merge(shards, depth)
     suffix = np.empty(len(source), np.int64)
-    for number, (shard, member) in enumerate(zip(shards, members, strict=True)):
-        suffix[source == number] = member[shard.order]
+    suffix[np.argsort(source, kind="stable")] = np.concatenate(
+        [member[shard.order] for shard, member in zip(shards, members, strict=True)])
     first = np.flatnonzero(begins)
     times = np.add.reduceat(copies[owner[suffix]], first)
     twice = np.sort(suffix[np.repeat(times >= 2, np.diff(np.append(first, len(suffix))))])
@@ -234,39 +254,37 @@ def repeated_starts(strings: list[bytes], copies: np.ndarray, length: int) -> li
 
 
 def _find_repeats(length: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, int, bytes]] = []
-        size = 0
-
-        def settle(rows: list) -> pa.RecordBatch:
-            distinct: dict[bytes, int] = {}
-            number = [distinct.setdefault(piece, len(distinct)) for _, _, _, piece in rows]
-            docs, firsts, lasts = [], [], []
-            if distinct:
-                runs = []
-                for starts in repeated_starts(list(distinct), np.bincount(number), length):
+    """Where the pieces of a key, sorted by key and digest, hold strings that occur twice."""
+
+    def settle(rows: list[list]) -> pa.RecordBatch:
+        found = []
+        if rows:
+            copies = np.array([row[2] for row in rows])
+            for row, starts in zip(rows, repeated_starts([row[3] for row in rows], copies, length), strict=True):
+                if len(starts):
                     cut = np.flatnonzero(np.diff(starts) > 1)
-                    runs.append(list(zip(starts[np.concatenate(([0], cut + 1))].tolist(),
-                                         starts[np.append(cut, len(starts) - 1)].tolist(), strict=True))
-                                if len(starts) else [])
-                for (_, doc, start, _), i in zip(rows, number, strict=True):
-                    for first, last in runs[i]:
-                        docs.append(doc)
-                        firsts.append(start + first)
-                        lasts.append(start + last + length)
-            return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(firsts, pa.int64()),
-                                               pa.array(lasts, pa.int64())], ["doc", "first", "end"])
+                    found += [(row[0], row[1], first, last + length) for first, last in zip(
+                        starts[np.append(0, cut + 1)].tolist(), starts[np.append(cut, len(starts) - 1)].tolist(), strict=True)]
+        columns = zip(*found, strict=True) if found else [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns],
+                                          ["key", "digest", "first", "end"])
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list] = []
+        size = 0
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if held and row[0] != held[-1][0]:
-                    if len(held) > 1 and held[-2][0] != held[-1][0] or len(held) == 1:
+            for key, digest, copies, piece in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if held and held[-1][:2] == [key, digest]:
+                    held[-1][2] += copies
+                    continue
+                if held and held[-1][0] != key:
+                    if held[-1][2] == 1 and (len(held) == 1 or held[-2][0] != held[-1][0]):
                         size -= len(held.pop()[3])  # a piece alone under its key has no equal
                     if size >= MERGED_BYTES:
                         yield settle(held)
                         held, size = [], 0
-                held.append(row)
-                size += len(row[3])
+                held.append([key, digest, copies, piece])
+                size += len(piece)
         yield settle(held)
 
     return find
@@ -277,17 +295,23 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, id_column: str =
     """Byte ranges covered by strings that occur twice: doc (its ``row_key``) and ascending, disjoint spans."""
     spark = documents.sparkSession
     keys = documents.select(text_column).mapInArrow(_key_rows(length), "key bigint")
-    repeated = stored(keys.groupBy("key").count().filter("count > 1"), "repeat-keys")
+    repeated = stored(keys.groupBy("key").count().filter("count > 1").select("key"), "repeat-keys")
     texts = documents.select(row_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
-    full = repeated.filter(F.col("count") > FULL_KEY).select("key")
-    cut = stored(texts.mapInArrow(_piece_rows(length, _key_filter(repeated.select("key")), _key_filter(full)),
-                                  "key bigint, doc bigint, start bigint, piece binary"), "repeat-pieces")
-    found = (cut.filter("piece is not null").repartition(partitions(spark), "key").sortWithinPartitions("key")
-             .mapInArrow(_find_repeats(length), "doc bigint, first bigint, end bigint"))
-    strings = cut.filter("piece is null").select("key", "doc", "start")
-    twice = strings.groupBy("key").count().filter("count > 1").select("key")
-    found = found.unionByName(strings.join(twice, "key").select(
-        "doc", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
+    cut = stored(texts.mapInArrow(_piece_rows(length, _key_filter(repeated)), "key bigint, digest bigint, doc bigint, "
+                                  "start bigint, copies bigint, piece binary"), "repeat-pieces")
+    distinct = cut.filter("copies > 0").select("key", "digest", "copies", "piece")
+    full = stored(distinct.select("key", "digest").distinct().groupBy("key").count().filter(F.col("count") > FULL_KEY)
+                  .select("key"), "full-keys")
+    # So few keys have so many pieces that each task can hold them all.
+    merged = (distinct.join(F.broadcast(full), "key", "left_anti").repartition(partitions(spark), "key")
+              .sortWithinPartitions("key", "digest")
+              .mapInArrow(_find_repeats(length), "key bigint, digest bigint, first bigint, end bigint"))
+    strings = distinct.join(F.broadcast(full), "key", "left_semi").mapInArrow(
+        _string_rows(length), "key bigint, digest bigint, copies bigint, first bigint, string bigint")
+    twice = strings.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1").select("string")
+    single = strings.join(twice, "string").select("key", "digest", "first", (F.col("first") + length).alias("end")).distinct()
+    found = cut.select("key", "digest", "doc", "start").join(merged.unionByName(single), ["key", "digest"]).select(
+        "doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("end")).alias("end"))
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("first", "end"))),
         F.array().cast("array<struct<first:bigint,end:bigint>>"),
@@ -306,7 +330,7 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH, id_column: str = "do
 
     Removes every byte of the UTF-8 text covered by a string of ``length`` bytes that also
     starts elsewhere, in the same or another document; strings are judged on the whole input
-    and never cross documents. ``length`` is a multiple of five.
+    and never cross documents. ``length`` is even or a multiple of five.
 
     A null text is empty. Repeated rows are documents of their own, so texts of ``length``
     bytes or more in them go. An empty table gives no rows; further columns are ignored.

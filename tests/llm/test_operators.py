@@ -94,6 +94,22 @@ def test_repeats_equal_brute_force(documents, monkeypatch):
         assert [bytes(row.kept) for _, row in sorted(by_id(repeats.cut_repeats(table)).items())] == expected
 
 
+def test_copies_of_a_text_are_stored_as_places_of_its_pieces(documents, monkeypatch):
+    written, stored = {}, repeats.stored
+
+    def noted(df, name):
+        written[name] = stored(df, name)
+        return written[name]
+
+    monkeypatch.setattr(repeats, "stored", noted)
+    monkeypatch.setattr(repeats, "FULL_KEY", 20)
+    cut = repeats.cut_repeats(documents(*[(i, PASSAGE) for i in range(60)]).coalesce(1))
+    assert all(bytes(row.kept) == b"" for row in cut.collect())
+    found = written["repeat-pieces"].toPandas()
+    assert len(found) < 60 * len(PASSAGE) / 10
+    assert 0 < sum(len(piece) for piece in found.piece if piece is not None) < 10 * len(PASSAGE)
+
+
 def test_toxicity_tolerates_endings_and_inserted_characters():
     toxic = [prose(i, 40) + " " + ("glorpnik", "zwurbel")[i % 2] + ("", "s", "ed", "ing")[i % 4] + " " + prose(-i, 30)
              for i in range(60)]
