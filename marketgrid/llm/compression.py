@@ -4,7 +4,7 @@ Text that repeats itself compresses far better than other text of its length, an
 far worse. Each document's ratio (bytes over compressed bytes) and the ratios of its
 fixed-size chunks are held against limits for their length. The limits come from the
 corpus: Tukey fences around the middle half of the distinct texts that pass the base rules,
-per length band for whole texts, and over their first chunks for chunks.
+per length band for whole texts, and over all their chunks for chunks.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ FENCE = 2.0
 LEAST_SPREAD = 0.05
 
 MEASURES = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
-            "n_bytes:bigint,ratio:double,chunk_low:double,chunk_high:double,chunk_first:double>")
+            "n_bytes:bigint,ratio:double,chunk_ratios:array<double>>")
 
 
 def _repeated_words(words: np.ndarray) -> int:
@@ -57,15 +57,14 @@ def _measures(text: str, pack: zstandard.ZstdCompressor, chunk_bytes: int) -> tu
     data = text.encode()
     words = word_hashes(data)
     lines = [line for line in data.split(b"\n") if line.strip(WHITE)]
-    low = high = first = None
+    ratios = []
     if len(data) >= chunk_bytes:
         # The last chunk ends with the text and may overlap the one before.
         starts = [*range(0, len(data) - chunk_bytes, chunk_bytes), len(data) - chunk_bytes]
         ratios = [chunk_bytes / len(pack.compress(data[at:at + chunk_bytes])) for at in starts]
-        low, high, first = min(ratios), max(ratios), ratios[0]
     return (len(words), len(text) - sum(map(text.count, WHITE.decode())), sum(data.count(s) for s in SYMBOLS),
             len(lines) - len(set(lines)), _repeated_words(words), len(data), len(data) / len(pack.compress(data)),
-            low, high, first)
+            ratios)
 
 
 def _measure(chunk_bytes: int):
@@ -74,8 +73,7 @@ def _measure(chunk_bytes: int):
         pack = zstandard.ZstdCompressor(level=LEVEL)
         kind = pa.struct([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
                           ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()), ("n_bytes", pa.int64()),
-                          ("ratio", pa.float64()), ("chunk_low", pa.float64()), ("chunk_high", pa.float64()),
-                          ("chunk_first", pa.float64())])
+                          ("ratio", pa.float64()), ("chunk_ratios", pa.list_(pa.float64()))])
         for texts in batches:
             rows = [_measures(text.as_py() or "", pack, chunk_bytes) for text in texts]
             columns = list(zip(*rows, strict=True)) or [()] * kind.num_fields
@@ -115,12 +113,15 @@ def judge_compression(documents: DataFrame, id_column: str = "doc_id", text_colu
     measured = stored(documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                                        _measure(chunk_bytes)(text_column).alias("m"))
                       .select("doc_id", "text_key", "m.*").withColumn("base_failed", failed)
-                      .withColumn("band", _band(F.col("n_bytes"))), "compression-measures")
-    sound = measured.filter("not base_failed").select("text_key", "band", "ratio", "chunk_first").distinct()
+                      .withColumn("band", _band(F.col("n_bytes")))
+                      .withColumn("chunk_low", F.array_min("chunk_ratios"))
+                      .withColumn("chunk_high", F.array_max("chunk_ratios")), "compression-measures")
+    sound = measured.filter("not base_failed").select("text_key", "band", "ratio", "chunk_ratios").distinct()
+    chunks = sound.select(F.explode("chunk_ratios").alias("ratio"))
     limits = sound.groupBy("band").agg(_limits("ratio").alias("whole"))
     # One row per band, of which 64-bit lengths allow 128.
     judged = (measured.join(F.broadcast(limits), "band", "left")
-              .join(F.broadcast(sound.agg(_limits("chunk_first").alias("chunk")))))
+              .join(F.broadcast(chunks.agg(_limits("ratio").alias("chunk")))))
     within = (F.col("ratio").between(F.col("whole.lowest"), F.col("whole.highest"))
               & F.coalesce(F.col("chunk_low") >= F.col("chunk.lowest"), F.lit(True))
               & F.coalesce(F.col("chunk_high") <= F.col("chunk.highest"), F.lit(True)))

@@ -73,6 +73,21 @@ def test_noise_at_the_end_of_a_text_is_found(documents):
     assert judged[92].chunk_low < 0.8 * judged[90].chunk_low and not judged[92].kept
 
 
+def test_limits_of_chunks_come_from_all_chunks(documents):
+    rng = random.Random("chapters")
+
+    def plain(words):
+        return " ".join(rng.choice(WORDS[:40]) for _ in range(words))
+
+    def rich(words):
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(words))
+
+    # Made-up texts whose second half has far more different words than the first.
+    judged = by_id(compression.judge_compression(documents(*[(i, plain(2_200) + " " + rich(2_200)) for i in range(30)])))
+    assert judged[0].chunk_high > 1.5 * judged[0].chunk_low
+    assert all(row.kept for row in judged.values())
+
+
 def test_repeats_equal_brute_force(documents, monkeypatch):
     texts = [PASSAGE, prose(1, 60) + PASSAGE + prose(2, 60), "x" * 700, prose(3, 100), PASSAGE[50:400], "é" * 150, None, "",
              prose(3, 100)]
