@@ -200,7 +200,7 @@ def build_all_marts(reg: Registers, store: Store, period: Period, latest: DataFr
                       store.read_mart("wage", period))
 
 
-def backfill_marts(reg: Registers, store: Store, period: Period) -> DataFrame:
+def backfill_marts(reg: Registers, store: Store, period: Period, latest: DataFrame | None = None) -> DataFrame:
     """Backfill the marts of every month in the period with the result of
     monthly scheduled runs, each replacing only its month, in one job.
 
@@ -210,7 +210,7 @@ def backfill_marts(reg: Registers, store: Store, period: Period) -> DataFrame:
     and cached addresses are never resolved again, so a single refresh over the
     range leaves the same cache as the sequence of monthly refreshes.
     """
-    build_count_mart(reg, store, period, separate_runs=True)
+    build_count_mart(reg, store, period, latest=latest, separate_runs=True)
     store.replace_mart("resident", district_residents(reg.residents, period), period)
     store.replace_mart("wage", wage_mart(reg.workplaces, period), period)
     return marts_long(store.read_mart("count", period), store.read_mart("resident", period),

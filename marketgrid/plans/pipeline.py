@@ -86,16 +86,18 @@ def build_all_indices(reg: Registers, store: Store, period: Period, skip: set[st
     return _union(written)
 
 
-def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False) -> DataFrame:
+def build_everything(reg: Registers, store: Store, period: Period, resume: bool = False,
+                     latest: DataFrame | None = None) -> DataFrame:
     """Build the marts for the period, then publish every index from the stored marts.
 
     With ``resume``, the latest run is continued if it covered this period and did not
-    finish: writes it completed are skipped, the others redone whole.
+    finish: writes it completed are skipped, the others redone whole. ``latest`` supplies
+    the newest licence versions where they are already at hand.
     """
     require_baselines(reg.baselines, MONTHLY_INDICES + ([BALANCE] if period.ends_quarter() else []))
     store.begin_run(period, resume)
     done = store.completed()
-    build_all_marts(reg, store, period, skip=done)
+    build_all_marts(reg, store, period, latest=latest, skip=done)
     published = build_all_indices(reg, store, period, skip=done)
     store.finish_run()
     return published
@@ -108,10 +110,10 @@ def stored_tables(store: Store, period: Period, published: DataFrame) -> DataFra
         "mart", "index_name", "ym", "district_code", *CATEGORY, "value", "mean_salary", "raw", "scaled")
 
 
-def monthly_default_run(reg: Registers, store: Store, run_date: str) -> DataFrame:
+def monthly_default_run(reg: Registers, store: Store, run_date: str, latest: DataFrame | None = None) -> DataFrame:
     """The scheduled default: marts and indices for the month before ``run_date`` (yyyy-MM-dd)."""
     month = previous_month(run_date)
-    return build_everything(reg, store, Period(month, month))
+    return build_everything(reg, store, Period(month, month), latest=latest)
 
 
 def balance_all_quarters(reg: Registers, store: Store, period: Period) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from marketgrid import catalog
 from marketgrid.functions.months import Period
 from marketgrid.operators import registers
+from marketgrid.plans import marts
 from marketgrid.sources.registers import Registers
 
 
@@ -39,3 +40,12 @@ def test_newest_versions_combine_map_side(spark, data_root):
     df = catalog.latest_licence_versions(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_months_are_worked_out_once_per_newest_version(spark, data_root):
+    reg = Registers(spark, os.path.join(data_root, "sf0.001"))
+    latest = marts.newest_food_versions(reg)
+    for intervals in (marts.run_intervals(latest, reg, Period(201801, 202012)),
+                      marts.licence_intervals(latest, reg, Period(202012, 202012))):
+        filters = [line for line in _plan(intervals).splitlines() if "Filter" in line]
+        assert filters and not any("regexp_extract" in line for line in filters)
