@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ SEED_WORDS = 12
 # Among so many successive pairs of words, a line ends at least once; lines are about half as long.
 FOLD_PAIRS = 15
 SPANS = "array<struct<first:int,end:int>>"
+# So many words are aligned at once.
+STEP_WORDS = 100_000
 _BASE = 0x9E3779B97F4A7C15
+_TEXT_STEP = np.int64(0x2545F4914F6CDD1D)
 
 
 class _Powers:
@@ -96,6 +100,10 @@ class Lines:
     def hash(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self._sums[end] - self._sums[first]) * self._down[first]).view(np.int64)
 
+    def within_text(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The hashes of ranges that begin at ``places``, made different from those of other texts."""
+        return hashes + np.searchsorted(self.ends, places, "right") * _TEXT_STEP
+
     def stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """From each line on, the fewest lines of its text that hold enough words for a seed: first and end line."""
         starts = self.starts[:-1]
@@ -181,38 +189,72 @@ def _extended(early: np.ndarray, late: np.ndarray, i: int, j: int, count: int) -
 
 def copied_words(early: np.ndarray, late: np.ndarray, block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
     """Ascending, disjoint word ranges of ``late`` that repeat at least ``block_words`` words of ``early``."""
-    if np.array_equal(early, late):
-        return [(0, len(late))] if len(late) >= block_words else []
-    a, b = Lines(early), Lines(late)
+    return copied_in_pairs([early], [late], block_words)[0]
+
+
+def copied_in_pairs(early: list[np.ndarray], late: list[np.ndarray], block_words: int = BLOCK_WORDS) -> list[list[tuple[int, int]]]:
+    """``copied_words`` of each pair of texts. Lines are worked out and looked up for all pairs at once."""
+    found: list[list[tuple[int, int]]] = [[] for _ in late]
+    pairs = []
+    for pair, (one, other) in enumerate(zip(early, late, strict=True)):
+        if not np.array_equal(one, other):
+            pairs.append(pair)
+        elif len(other) >= block_words:
+            found[pair] = [(0, len(other))]
+    if pairs:
+        different = _copied([early[pair] for pair in pairs], [late[pair] for pair in pairs], block_words)
+        for pair, ranges in zip(pairs, different, strict=True):
+            found[pair] = ranges
+    return found
+
+
+def _copied(early: list[np.ndarray], late: list[np.ndarray], block_words: int) -> list[list[tuple[int, int]]]:
+    a, b = (Lines(np.concatenate(texts), np.cumsum([len(text) for text in texts])) for texts in (early, late))
+    a_begins, b_begins = ([0, *lines.ends.tolist()] for lines in (a, b))
     # Lines that only one side has align with nothing.
-    in_early, in_late = (np.flatnonzero(np.isin(one.hashes, other.hashes)) for one, other in ((a, b), (b, a)))
-    found: list[tuple[int, int]] = []
-    for i, j, end in common_blocks(a.hashes[in_early].tolist(), b.hashes[in_late].tolist()):
-        for one, other in zip(in_early[i:i + end - j].tolist(), in_late[j:end].tolist(), strict=True):
-            first, last = int(b.starts[other]), int(b.starts[other + 1])
-            if not found or found[-1][1] < last:
-                found.append(_extended(early, late, int(a.starts[one]), first, last - first))
+    a_lines, b_lines = (lines.within_text(lines.hashes, lines.starts[:-1]) for lines in (a, b))
+    in_early, in_late = np.flatnonzero(np.isin(a_lines, b_lines)), np.flatnonzero(np.isin(b_lines, a_lines))
+    a_places, b_places, b_stops = a.starts[in_early].tolist(), b.starts[in_late].tolist(), b.starts[in_late + 1].tolist()
+    a_codes, b_codes = a_lines[in_early].tolist(), b_lines[in_late].tolist()
+    a_cuts, b_cuts = np.searchsorted(a_places, a_begins).tolist(), np.searchsorted(b_places, b_begins).tolist()
+    copied: list[list[tuple[int, int]]] = []
+    covered = np.zeros(b.count + 1, np.int64)
+    for pair, (one, other) in enumerate(zip(early, late, strict=True)):
+        a_begin, b_begin, a_cut, b_cut = a_begins[pair], b_begins[pair], a_cuts[pair], b_cuts[pair]
+        found: list[tuple[int, int]] = []
+        for i, j, end in common_blocks(a_codes[a_cut:a_cuts[pair + 1]], b_codes[b_cut:b_cuts[pair + 1]]):
+            for step in range(end - j):
+                first, last = b_places[b_cut + j + step] - b_begin, b_stops[b_cut + j + step] - b_begin
+                if not found or found[-1][1] < last:
+                    found.append(_extended(one, other, a_places[a_cut + i + step] - a_begin, first, last - first))
+        found = _joined([block for block in found if block[1] - block[0] >= block_words])
+        copied.append(found)
+        # Too few words for a seed may be left.
+        done = len(other) - sum(stop - start for start, stop in found) < SEED_WORDS
+        for start, stop in [(0, len(other))] if done else found:
+            covered[b_begin + start + 1:b_begin + stop + 1] = 1
     # Stretches that stand in another order, or more than once, are in no alignment.
-    found = _joined([block for block in found if block[1] - block[0] >= block_words])
-    if len(late) - sum(stop - start for start, stop in found) < SEED_WORDS:
-        return found
-    covered = np.zeros(len(late) + 1, np.int64)
-    for start, stop in found:
-        covered[start + 1:stop + 1] = 1
     covered = np.cumsum(covered)
     first, end = b.stretches()
     starts, stops = b.starts[first], b.starts[end]
-    codes, (known, places) = b.hash(starts, stops), a.seeds()
-    left = np.flatnonzero((covered[stops] - covered[starts] < stops - starts) & np.isin(codes, known))
-    if len(left):
-        place_of = dict(zip(known[::-1].tolist(), places[::-1].tolist(), strict=True))
-        reached = 0
-        for code, start, stop in zip(codes[left].tolist(), starts[left].tolist(), stops[left].tolist(), strict=True):
-            if stop > reached:
-                start, reached = _extended(early, late, place_of[code], start, stop - start)
-                if reached - start >= block_words:
-                    found.append((start, reached))
-    return _joined(found)
+    left = np.flatnonzero(covered[stops] - covered[starts] < stops - starts)
+    starts, stops = starts[left], stops[left]
+    known, places = a.seeds()
+    if not len(left) or not len(known):
+        return copied
+    known, codes = a.within_text(known, places), b.within_text(b.hash(starts, stops), starts)
+    order = np.argsort(known, kind="stable")
+    at = order[np.searchsorted(known, codes, sorter=order).clip(max=len(order) - 1)]
+    met = np.flatnonzero(known[at] == codes)
+    pairs = np.searchsorted(b.ends, starts[met], "right")
+    reached = [0] * len(late)
+    for pair, place, start, stop in zip(pairs.tolist(), places[at[met]].tolist(), starts[met].tolist(), stops[met].tolist(), strict=True):
+        start, stop = start - b_begins[pair], stop - b_begins[pair]
+        if stop > reached[pair]:
+            start, reached[pair] = _extended(early[pair], late[pair], place - a_begins[pair], start, stop - start)
+            if reached[pair] - start >= block_words:
+                copied[pair].append((start, reached[pair]))
+    return [_joined(ranges) for ranges in copied]
 
 
 def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -225,29 +267,45 @@ def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
+def _in_a_row(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word codes of many texts in a row and where each text ends, some texts at a time."""
+    for some in in_steps([(text or "").encode() for text in texts.to_pylist()]):
+        yield word_hashes(b"\n".join(some)).astype(np.uint32).view(np.int32), np.cumsum([count_words(data) for data in some])
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values))
+
+
 def _seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The seeds of each text, worked out for many texts at once."""
+    """The seeds of each text."""
     for texts in batches:
         found = []
-        for some in in_steps([(text or "").encode() for text in texts.to_pylist()]):
-            codes = word_hashes(b"\n".join(some)).astype(np.uint32).view(np.int32)
-            ends = np.cumsum([count_words(data) for data in some])
+        for codes, ends in _in_a_row(texts):
             seeds, words = Lines(codes, ends).seeds()
-            offsets = np.concatenate(([0], np.searchsorted(words, ends)))
-            found.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(seeds)))
+            found.append(_lists(seeds, np.searchsorted(words, ends)))
         yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
 
 def _word_codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        yield pa.array([word_codes(text.as_py()) for text in texts], pa.list_(pa.int32()))
+        found = [_lists(codes, ends) for codes, ends in _in_a_row(texts)]
+        yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+
+
+def _texts(words: pa.ListArray) -> list[np.ndarray]:
+    codes, offsets = words.values.to_numpy(), words.offsets.to_pylist()
+    return [codes[first:end] for first, end in pairwise(offsets)]
 
 
 def _align(block_words: int):
     def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for early, late in batches:
-            found = [[{"first": first, "end": end} for first, end in copied_words(
-                one.values.to_numpy(), other.values.to_numpy(), block_words)] for one, other in zip(early, late, strict=True)]
+        for batch in batches:
+            early, late = map(_texts, batch)
+            sizes = np.cumsum([len(one) + len(other) for one, other in zip(early, late, strict=True)])
+            steps = [0, *(np.flatnonzero(np.diff(sizes // STEP_WORDS)) + 1).tolist(), len(sizes)]
+            found = [[{"first": first, "end": end} for first, end in ranges] for start, stop in pairwise(steps)
+                     for ranges in copied_in_pairs(early[start:stop], late[start:stop], block_words)]
             yield pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
 
     return F.arrow_udf(align, SPANS)

@@ -250,6 +250,20 @@ def test_copied_words_equal_brute_force():
         assert shared_runs(early, late, 50) <= found <= shared_runs(early, late, alignment.BLOCK_WORDS)
 
 
+def test_pairs_aligned_together_do_not_mix():
+    rng = random.Random("pairs")
+    texts = [[rng.choice(WORDS) for _ in range(rng.choice([0, 3, 40, 300]))] for _ in range(80)]
+    # The late text repeats its own early one, one of another pair, or nothing; passages may change their order.
+    late = [text[60:130] + rng.choice(texts)[:70] + text[:rng.choice([0, 20, 50])] for text in texts]
+    late[5], late[6] = texts[5], []
+    codes = [[alignment.word_codes(" ".join(words)) for words in side] for side in (texts, late)]
+    together = alignment.copied_in_pairs(*codes)
+    assert together == [alignment.copied_words(one, other) for one, other in zip(*codes, strict=True)]
+    for one, other, ranges in zip(texts, late, together, strict=True):
+        found = {place for first, end in ranges for place in range(first, end)}
+        assert shared_runs(one, other, 50) <= found <= shared_runs(one, other, alignment.BLOCK_WORDS)
+
+
 def test_passages_inside_sentences_are_cut(documents):
     rng = random.Random("inside")
     words = [rng.choice(WORDS) for _ in range(400)]
