@@ -79,7 +79,7 @@ def _encode(definition: str, end_id: int, width: int):
         encoder = word_encoder(definition)
         for texts in batches:
             rows = []
-            for some in in_steps([text or "" for text in texts.to_pylist()]):
+            for some in in_steps(text.as_py() or "" for text in texts):
                 ids, lengths = encoder.encode_all(some)
                 ends = np.cumsum(lengths)
                 # Each document's end id goes behind its last one.

@@ -10,9 +10,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,7 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # needs none of the tokenizer's own rules for other scripts, digits and apostrophes.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _LATIN = "".join(map(chr, range(0xDF, 0x100)))
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
@@ -46,23 +45,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in _LATIN}
         self.forget()
 
     def forget(self) -> None:
         self.codes = Codes()
-        self.stems: dict[str, tuple[int, ...]] = {}
-        self.ids, self.ends, self.encoded = array("I"), array("q", [0]), 0
+        # Ids are kept as bytes, which take a quarter of the memory of a tuple.
+        self.stems: dict[str, bytes] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
 
-    def _model_ids(self, piece: str) -> tuple[int, ...]:
+    def _model_ids(self, piece: str) -> bytes:
         found = self.stems.get(piece)
         if found is None:
-            found = self.stems[piece] = tuple([token.id for token in self.tokenizer.model.tokenize(piece)])
+            found = self.stems[piece] = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
         return found
 
     def _encode_new(self) -> None:
-        found: list[Sequence[int] | None] = []
+        found: list[bytes] = []
         odd, places = [], []
         for word in b" ".join(self.codes.new).decode().split(" "):
             # Most new words are plain letters; the pattern takes far longer to say so.
@@ -76,13 +77,14 @@ class WordEncoder:
             else:
                 odd.append(word)
                 places.append(len(found))
-                found.append(None)
+                found.append(b"")
         if odd:
             encoded = self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)
             for place, encoding in zip(places, encoded, strict=True):
-                found[place] = encoding.ids
-        self.ids.extend(chain.from_iterable(found))
-        self.ends.extend(accumulate(map(len, found[1:]), initial=self.ends[-1] + len(found[0])))
+                found[place] = array("I", encoding.ids).tobytes()
+        self.ids.frombytes(b"".join(found))
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // self.ids.itemsize
+        self.ends.frombytes((self.ends[-1] + np.cumsum(lengths)).tobytes())
         self.codes.new = []
 
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

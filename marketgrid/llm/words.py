@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -50,7 +50,7 @@ def count_words(data: bytes) -> int:
     return len(data.split())
 
 
-def in_steps(texts: list, size: int = 500_000) -> Iterator[list]:
+def in_steps(texts: Iterable, size: int = 500_000) -> Iterator[list]:
     """Successive texts of about ``size`` characters or bytes together, the last of which may be longer."""
     some, held = [], 0
     for text in texts:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from marketgrid.llm import (alignment, compression, decontamination, extraction, packing, repeats, simhash, token_store,
                             toxicity, url_rules)
 from marketgrid.llm.elias_fano import EliasFano
-from marketgrid.llm.tokens import default_tokenizer
+from marketgrid.llm.tokens import WordEncoder, default_tokenizer
 from marketgrid.session import run_folder
 
 WORDS = [a + b + c for a in ("ba", "ko", "li", "mu", "re") for b in ("na", "so", "ti", "ve") for c in ("", "n", "sh", "rt")]
@@ -346,6 +346,19 @@ def test_elias_fano_round_trip():
             assert coded.first_not_below(value) == sum(int(other) < value for other in values)
 
 
+def test_words_of_a_large_text_are_encoded_once(monkeypatch):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    encoder = WordEncoder(tokenizer.to_str())
+    letters = "abcdefghijklmnopqrstuvwxy"
+    # Invented words, all different.
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters[:16]]
+    text = " ".join([*words, "Été,", "it's", "42"])
+    ids = encoder.encode(text)
+    assert len(words) == 250_000 and ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "_encode_new", lambda: pytest.fail("a known word was encoded again"))
+    assert np.array_equal(encoder.encode(text), ids)
+
+
 def test_token_store_round_trip(spark, documents):
     rows = [*ODD, (-9, "It's 3 o'clock, Σίσυφος! <|endoftext|> naïve"), (2**62, PASSAGE)]
     path = run_folder(spark, "token-test")
