@@ -35,7 +35,7 @@ def token_counts(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(definition)
         for texts in batches:
-            counts = [encoder.count_all(some) + 1 for some in in_steps([text or "" for text in texts.to_pylist()])]
+            counts = [encoder.count_all(some) + 1 for some in in_steps(text.as_py() or "" for text in texts)]
             yield pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
         encoder.forget()
 
