@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from marketgrid.llm import (alignment, compression, decontamination, extraction, packing, repeats, simhash, token_store,
                             toxicity, url_rules)
+from marketgrid.llm.components import components
 from marketgrid.llm.elias_fano import EliasFano
 from marketgrid.llm.tokens import WordEncoder, default_tokenizer
 from marketgrid.session import run_folder
@@ -319,6 +320,15 @@ def test_near_links_connect_what_brute_force_connects(spark, monkeypatch, block)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_chains_of_links_need_few_tables(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr("marketgrid.llm.components.stored", lambda df, name: tables.append(df.localCheckpoint()) or tables[-1])
+    links = [(i + 1, i) for i in range(200) if i != 120] + [(500, 500), (-3, 700)]
+    found = components(spark.createDataFrame(links, "a bigint, b bigint").coalesce(1)).collect()
+    assert sorted(map(tuple, found)) == [(-3, -3), *((i, 0 if i <= 120 else 121) for i in range(201)), (700, -3)]
+    assert len(tables) == 1
+
+
 def test_one_of_each_near_duplicate_stays(documents):
     rows = [(7, PASSAGE), (3, PASSAGE), (3, PASSAGE), (8, prose(8, 90)), *ODD]
     kept = simhash.keep_one_of_each(documents(*rows)).collect()
