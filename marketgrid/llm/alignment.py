@@ -32,8 +32,11 @@ SEED_WORDS = 12
 # Among so many successive pairs of words, a line ends at least once; lines are about half as long.
 FOLD_PAIRS = 15
 SPANS = "array<struct<first:int,end:int>>"
-# So many words are aligned at once.
+# So many words are aligned at once, and so many bytes of text cut into words.
 STEP_WORDS = 100_000
+STEP_BYTES = 200_000
+# So many texts lose their copied passages at once.
+STEP_TEXTS = 256
 _BASE = 0x9E3779B97F4A7C15
 _TEXT_STEP = np.int64(0x2545F4914F6CDD1D)
 
@@ -269,7 +272,7 @@ def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _in_a_row(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The word codes of many texts in a row and where each text ends, some texts at a time."""
-    for some in in_steps([(text or "").encode() for text in texts.to_pylist()]):
+    for some in in_steps(((text.as_py() or "").encode() for text in texts), STEP_BYTES):
         yield word_hashes(b"\n".join(some)).astype(np.uint32).view(np.int32), np.cumsum([count_words(data) for data in some])
 
 
@@ -351,11 +354,14 @@ def without_words(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int]:
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    fields = pa.struct([("text", pa.string()), ("count", pa.int32())])
     for texts, spans in batches:
-        found = [without_words(text, [(span["first"], span["end"]) for span in own]) if own else (text, 0)
-                 for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]
-        yield pa.StructArray.from_arrays([pa.array([text for text, _ in found], pa.string()),
-                                          pa.array([count for _, count in found], pa.int32())], ["text", "count"])
+        found = [pa.array([], fields)]
+        for at in range(0, len(texts), STEP_TEXTS):
+            some = zip(texts[at:at + STEP_TEXTS].to_pylist(), spans[at:at + STEP_TEXTS].to_pylist(), strict=True)
+            cut = [without_words(text, [(span["first"], span["end"]) for span in own]) if own else (text, 0) for text, own in some]
+            found.append(pa.array([{"text": text, "count": count} for text, count in cut], fields))
+        yield pa.concat_arrays(found)
 
 
 def cut_copied_lines(documents: DataFrame, block_words: int = BLOCK_WORDS, id_column: str = "doc_id",

@@ -5,9 +5,11 @@ All texts, pages and insults here are made up for the tests.
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -285,6 +287,17 @@ def test_copies_of_odd_rows(documents):
     assert (texts[10], texts[11]) == ("ba " * 500, "")
 
 
+@pytest.mark.parametrize("step", [alignment._seeds, alignment._word_codes])
+def test_a_batch_of_texts_is_not_held_twice(step):
+    texts = pa.array([prose("batch", 1_000)] * 4_000)
+    tracemalloc.start()
+    try:
+        assert [len(found) for found in step(iter([texts]))] == [len(texts)]
+        assert tracemalloc.get_traced_memory()[1] < texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_simhash_equals_its_definition():
     text = "One two THREE four five"
     hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in ("one two three", "two three four", "three four five")]
